@@ -15,11 +15,11 @@ from tarmac.sources.weather_answers import HOURLY_VARIABLES
 NAN, INF = float("nan"), float("inf")
 
 # The last two sort differently by code point than by UTF-16 unit.
-AIRPORTS = ["HUBA", "HUBB", "PEND", "WAIT", "huba", " HUBA", "A-B", "", "OVERLONGCODE", "ＡX", "\U0001d400X"]
+AIRPORTS = ["HUBA", "HUBB", "PEND", "WAIT", "huba", " HUBA", "A-B", "", "OVERLONGCODE", "\uff21X", "\U0001d400X"]
 AIRLINES = {
     "A1": "Plain Air Inc.",
-    "a1": ' Comma, "Quote" Air. ',
-    "B2": "\tMüller Flug..",
+    "a1": '\u00a0Comma, "Quote" Air. ',
+    "B2": "\tM\u00fcller Flug..",
     "C3": "None",
     "": ".",
     "D4": "Two\nLines\\",
@@ -99,7 +99,7 @@ def _airports(rng: random.Random) -> list[dict]:
             "iso_country": _mostly(rng, "US", ["CA", "us", None], 0.2),
             "iso_region": rng.choice(["US-QA", "US-U-A", "US-", "US", None]),
             "municipality": _mostly(rng, " Town ", [None, ""], 0.3),
-            "iata_code": rng.choice([*AIRPORTS[4:], None, " ", " \t"]),
+            "iata_code": rng.choice([*AIRPORTS[4:], None, " ", "\u2003\t"]),
         }
         for row_id in rng.sample(range(10, 200), 30)
     ]
@@ -208,7 +208,7 @@ def _csv_file(rng: random.Random, names: list[str], lines: int) -> str:
         line = ",".join(_csv_field(rng, record.get(name, "extra")) for name in names)
         rows.append(_mostly(rng, line, ["", " ", line + ",", line[:40], '"' + line, line + '"', 'x"y' + line], 0.15))
     ending = rng.choice(["\n", "\r\n"])
-    return rng.choice(["", "﻿"]) + ending.join(rows) + rng.choice(["", ending])
+    return rng.choice(["", "\ufeff"]) + ending.join(rows) + rng.choice(["", ending])
 
 
 def _files(rng: random.Random) -> list[dict]:
@@ -216,7 +216,7 @@ def _files(rng: random.Random) -> list[dict]:
     contents = [
         _csv_file(rng, names, 1100),
         *(_csv_file(rng, rng.sample([*names, "remark", "remark"], 34), 40) for _ in range(6)),
-        *("", "﻿", "\n\r\n", "just text", _csv_file(rng, names, 0)),
+        *("", "\ufeff", "\n\r\n", "just text", _csv_file(rng, names, 0)),
         _csv_file(rng, names[2:], 5),
         _csv_file(rng, [*names, "origin"], 5),
         _csv_file(rng, [*names[1:], "origin"], 5),
