@@ -39,6 +39,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def is_among(sql: str, integers: Sequence[int]) -> Column:
+    """``isin`` for long lists. As SQL text it takes one call to the JVM, and not several per value."""
+    return F.expr(f"{sql} IN ({', '.join(map(str, integers))})") if integers else F.lit(False)
+
+
 def bin_right_closed(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the bin ``(low, high]`` that holds the value; null outside the edges."""
     bins = zip(pairwise(edges), labels, strict=True)

@@ -44,7 +44,8 @@ def nan_to_null(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    return F.when(F.abs(value) < float("inf"), value)
+    """Modulo infinity, a finite number is itself and any other is NaN. The value is so computed only once."""
+    return nan_to_null(value % float("inf"))
 
 
 def token_to_null(text: Column) -> Column:
@@ -53,12 +54,14 @@ def token_to_null(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove surrounding Unicode white space; ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all text begins and ends in visible ASCII, which is far cheaper to test for than to trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_airline_name(name: Column) -> Column:
     """Drop one final dot, then the surrounding white space."""
-    return strip(F.when(name.endswith("."), F.left(name, F.length(name) - 1)).otherwise(name))
+    return strip(F.left(name, F.length(name) - name.endswith(".").cast("int")))
 
 
 def region_to_state(iso_region: Column) -> Column:

@@ -14,7 +14,8 @@ from tarmac.functions.delays import BRACKETS, delay_bracket, is_delayed
 from tarmac.functions.numeric import arg_max, flag, ratio, ratio_or_zero
 from tarmac.functions.parsing import nan_to_null
 from tarmac.ml.tree_math import SMALLEST_PROBABILITY
-from tarmac.operators.relational import attach, running_totals, stack
+from tarmac.operators.joins import attach
+from tarmac.operators.relational import running_totals, stack
 from tarmac.storage import materialize
 
 DECISION_THRESHOLD = 0.5

@@ -58,10 +58,12 @@ class SavedModel:
 
     @classmethod
     def load(cls, folder: Folder) -> SavedModel:
-        manifest = (folder / "model.json").read_json()
+        manifest, lookups = (folder / "model.json").read_json(), Lookups.load(folder / "lookups")
+        if manifest["lookups"] != lookups.version:
+            raise ValueError(f"the lookups in {folder.path} are not those that its model was trained with")
         ensembles = load_ensembles((folder / "trees").read(ddl(MODEL_TREES)), manifest["inputs"])
         trained = {name: ensembles[name] for name in manifest["models"]}
-        return cls(trained, Lookups.load(folder / "lookups"), BoostingSettings(**manifest["settings"]))
+        return cls(trained, lookups, BoostingSettings(**manifest["settings"]))
 
     def inputs_for(self, flights: DataFrame, holidays: DataFrame) -> DataFrame:
         """Flights that carry their weather, with the features that the saved lookups give them."""
@@ -86,7 +88,12 @@ def train(
 ) -> SavedModel:
     """Fit ``models`` on the rows, save them beside the lookups in ``folder`` and return them as reloaded."""
     (folder / "trees").write(TrainingSet.of(rows, inputs).fit(models, settings))
-    manifest = {"models": list(models), "inputs": list(inputs), "settings": asdict(settings)}
+    manifest = {
+        "models": list(models),
+        "inputs": list(inputs),
+        "settings": asdict(settings),
+        "lookups": Lookups.load(folder / "lookups").version,
+    }
     (folder / "model.json").write_json(manifest)
     return SavedModel.load(folder)
 

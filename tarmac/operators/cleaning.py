@@ -127,13 +127,13 @@ def undated_flights(raw: DataFrame) -> DataFrame:
 
 
 def parse_departures(raw: DataFrame) -> DataFrame:
-    """Type the ``DEPARTURE_FIELDS`` and add the calendar columns and delay labels. No row is dropped.
+    """Type the ``DEPARTURE_FIELDS`` and add the calendar columns and delay labels, for records with a valid date.
 
     A flight without a readable delay counts as on time.
     """
     parsed = raw.withColumns(
         {
-            "fl_date": parsing.to_date(F.col("fl_date")),
+            "fl_date": F.col("fl_date").try_cast("date"),
             "crs_dep_time": parsing.to_number(F.col("crs_dep_time")),
             "dep_delay": delay_or_zero("dep_delay"),
         }

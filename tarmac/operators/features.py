@@ -1,12 +1,13 @@
 """Model features: statistics learned from flights, stored as lookups and joined back to flights.
 
 Windows over an airline or a hub would push most flights through a few tasks. Instead, one pass counts
-flights under all keys at once, and the resulting lookups are written out. That freezes them for later
-flights, and it tells Spark their true size, on which it decides whether to broadcast each.
+flights under all keys at once. The resulting lookups are stored with their sizes, which freezes them for
+later flights and decides whether each is broadcast.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,10 @@ from tarmac.functions.clock import time_of_day
 from tarmac.functions.numeric import map_labels, ratio, ratio_or_zero
 from tarmac.operators.cleaning import STUDY_COLUMNS
 from tarmac.operators.holidays import holiday_flag
-from tarmac.operators.relational import attach, running_totals, stack
+from tarmac.operators.joins import Lookup, attach_to_flights
+from tarmac.operators.relational import running_totals, stack
 from tarmac.schemas import ROUTE, ddl
-from tarmac.storage import Folder, checkpoint
+from tarmac.storage import Folder, checkpoint, empty_table
 
 CATEGORICALS = ("airline_code", "origin", "dest")
 UNSEEN_CODE = -1
@@ -60,11 +62,13 @@ _STORED = {**_KEYS, "flights": "bigint", "delay_rate": "double", "congestion": "
 
 @dataclass(frozen=True)
 class Lookups:
-    """Delay rates, traffic counts and category codes, as stored in ``folder``."""
+    """Delay rates, traffic counts and category codes, as stored in ``folder``. Each fit has its own ``version``."""
 
     folder: Folder
+    version: str
     overall_rate: float | None
     years: list[int]
+    sizes: dict[str, int]
 
     @classmethod
     def fit(cls, flights: DataFrame, folder: Folder, labelled: Column | None = None) -> Lookups:
@@ -78,11 +82,12 @@ class Lookups:
         def of(lookup: str, name: str) -> Column:
             return F.when(F.col("lookup") == lookup, F.col(name))
 
-        overall_rate, years, quietest, busiest = counts.agg(
+        overall_rate, years, quietest, busiest, *sizes = counts.agg(
             ratio(F.sum(of("year", "delayed")), F.sum(of("year", "labelled"))),
             F.sort_array(F.collect_set(of("year", "year"))),
             F.min(of("airport_hour", "flights")),
             F.max(of("airport_hour", "flights")),
+            *[F.count_if(F.col("lookup") == name) for name in _LOOKUPS],
         ).first()
 
         categories = counts.where(F.col("lookup").isin(*CATEGORICALS))
@@ -95,8 +100,14 @@ class Lookups:
             }
         )
         (folder / "tables").write(rows.select("lookup", *_STORED), partition_by=["lookup"])
-        (folder / "summary.json").write_json({"overall_rate": overall_rate, "years": years})
-        return cls(folder, overall_rate, years)
+        summary = {
+            "version": uuid.uuid4().hex,
+            "overall_rate": overall_rate,
+            "years": years,
+            "sizes": dict(zip(_LOOKUPS, sizes)),
+        }
+        (folder / "summary.json").write_json(summary)
+        return cls(folder, **summary)
 
     @classmethod
     def load(cls, folder: Folder) -> Lookups:
@@ -107,10 +118,7 @@ class Lookups:
 
         An unseen key gets the overall delay rate, no traffic and the code -1.
         """
-        for name, (keys, features) in _LOOKUPS.items():
-            stored = (self.folder / "tables" / f"lookup={name}").read(ddl(_STORED))
-            lookup = stored.select(*keys, *[F.col(source).alias(new) for source, new in features.items()])
-            flights = attach(flights, lookup, keys)
+        joined = attach_to_flights(flights, *map(self._lookup, _LOOKUPS))
         unseen = {
             "airline_delay_rate": self.overall_rate,
             "route_delay_rate": self.overall_rate,
@@ -118,12 +126,19 @@ class Lookups:
             "route_frequency": 0,
             **{f"{name}_enc": UNSEEN_CODE for name in CATEGORICALS},
         }
-        return flights.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in unseen.items()})
+        return joined.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in unseen.items()})
 
     def own_holidays(self, calendar: DataFrame) -> DataFrame:
         """The calendar's holidays in the years that the lookups were learned from."""
         return calendar.where(F.year("holiday_date").isin(self.years))
 
+    def _lookup(self, name: str) -> Lookup:
+        keys, features = _LOOKUPS[name]
+        table, schema = self.folder / "tables" / f"lookup={name}", ddl(_STORED)
+        stored = table.read(schema) if self.sizes[name] else empty_table(table.spark, schema)
+        renamed = [f"{column} AS {feature}" for column, feature in features.items()]
+        return Lookup(stored.selectExpr(*keys, *renamed), keys, self.sizes[name])
+
 
 def derive_features(flights: DataFrame, lookups: Lookups, holidays: DataFrame) -> DataFrame:
     """Add the ``DERIVED_FEATURES`` to flights, in place of any that they have already."""

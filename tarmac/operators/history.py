@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tarmac.functions import clock
 from tarmac.functions.delays import delay_bracket
 from tarmac.functions.numeric import or_zero, ratio
-from tarmac.operators.relational import attach, stack, sum_before
+from tarmac.operators.joins import Lookup, attach, attach_to_flights
+from tarmac.operators.relational import stack, sum_before
 from tarmac.operators.reports import delay_counts, delay_tallies
 from tarmac.schemas import ROUTE
-from tarmac.storage import materialize
+from tarmac.storage import checkpoint, materialize
 
 CONGESTION_WINDOW_MINUTES = 120
 DRIFT_BASE_YEAR = 2019
@@ -26,15 +27,15 @@ def point_in_time_delay_rates(flights: DataFrame) -> DataFrame:
 
     An airline or route without a past gets the rate of all earlier flights.
     """
-    airline_days = delay_counts(flights, ["airline_code", "fl_date"])
+    airline_days = checkpoint(delay_counts(flights, ["airline_code", "fl_date"]))
     all_days = airline_days.groupBy("fl_date").agg(
         F.sum("total_flights").alias("total_flights"), F.sum("delayed_flights").alias("delayed_flights")
     )
     airlines = _past(airline_days, ["airline_code"], "airline").join(_past(all_days, [], "overall"), "fl_date")
     routes = _past(delay_counts(flights, [*ROUTE, "fl_date"]), ROUTE, "route")
 
-    with_route = attach(flights, routes, [*ROUTE, "fl_date"])
-    return attach(with_route, materialize(airlines), ["airline_code", "fl_date"]).select(
+    pasts = [Lookup(airlines, ["airline_code", "fl_date"], airline_days.count()), Lookup(routes, [*ROUTE, "fl_date"])]
+    return attach_to_flights(flights, *pasts).select(
         "row_id",
         "airline_past_flights",
         F.coalesce("airline_delay_rate", "overall_delay_rate").alias("airline_delay_rate"),
@@ -85,7 +86,7 @@ def recent_airport_congestion(flights: DataFrame, minutes: int = CONGESTION_WIND
         )
         .where(F.col("block") == own_block)
     )
-    return attach(timed, prior, ["origin", "minute"]).select(
+    return attach_to_flights(timed, Lookup(prior, ["origin", "minute"])).select(
         "row_id",
         "origin",
         clock.minute_to_timestamp(F.col("minute")).alias("scheduled_at"),

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.numeric import or_zero, ratio
-from tarmac.operators.relational import attach, stack
+from tarmac.functions.numeric import flag, is_among, or_zero, ratio
+from tarmac.operators.relational import collect_at_most, stack
 from tarmac.operators.reports import delay_counts, delay_rate
 from tarmac.storage import checkpoint, materialize
 
 HOLIDAY_WINDOW_DAYS = 2
 
+# A calendar has about fifteen holidays a year, whatever the number of flights.
+MAX_HOLIDAYS = 100_000
+
 # Federal holidays: month, day and, for a movable one, the weekday on or after that day.
 FEDERAL_HOLIDAYS = {
     "New Year's Day": (1, 1, None),
@@ -68,8 +71,9 @@ def holiday_windows(holidays: DataFrame, days: int = HOLIDAY_WINDOW_DAYS) -> Dat
 
 def holiday_flag(flights: DataFrame, holidays: DataFrame, days: int = HOLIDAY_WINDOW_DAYS) -> DataFrame:
     """Add ``is_holiday``: 1 if ``fl_date`` is at most ``days`` from one of the holidays."""
-    busy_days = holiday_windows(holidays, days).groupBy("fl_date").agg(F.lit(1).alias("is_holiday"))
-    return attach(flights, busy_days, ["fl_date"]).fillna({"is_holiday": 0})
+    dates = collect_at_most(holidays.select(F.unix_date("holiday_date")), MAX_HOLIDAYS, "holidays")
+    busy_days = sorted({date + offset for (date,) in dates for offset in range(-days, days + 1)})
+    return flights.withColumn("is_holiday", flag(is_among("unix_date(fl_date)", busy_days)))
 
 
 def holiday_impact(flights: DataFrame, calendar: DataFrame, days: int = HOLIDAY_WINDOW_DAYS) -> DataFrame:

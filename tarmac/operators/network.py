@@ -7,11 +7,12 @@ aggregate that absorbs the hubs. Lineage is cut with reliable checkpoints.
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import ratio
-from tarmac.operators.relational import attach, union_all
+from tarmac.operators.joins import attach
+from tarmac.operators.relational import union_all
 from tarmac.schemas import ROUTE
 from tarmac.storage import checkpoint, materialize
 
@@ -71,7 +72,7 @@ def _add_next_score(scores: DataFrame, shares: DataFrame) -> DataFrame:
     known = scores.columns[1:]
     carried = [f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in known]
     following = f"1 + coalesce(sum(share * {known[-1]}), 0) AS score_{len(known)}"
-    flows = shares.join(scores, "node")
+    flows = attach(shares, scores, ["node"], "inner")
     return flows.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, following]))
 
 
@@ -134,12 +135,10 @@ def shortest_paths(routes: DataFrame, start: str) -> DataFrame:
             (F.col("least_minutes") + F.col("minutes")).alias("least_minutes"),
             F.lit(False).alias("known"),
         )
-        progress = Observation()
         best = checkpoint(
             union_all(best.select("airport_code", *measures, F.lit(True).alias("known")), onward)
             .groupBy("airport_code")
             .agg(*[F.min(name).alias(name) for name in measures], (now != before).alias("improved"))
-            .observe(progress, F.count_if("improved").alias("improved"))
         )
-        if not progress.get["improved"]:
+        if best.where("improved").isEmpty():
             return best.drop("improved")

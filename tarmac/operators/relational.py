@@ -14,20 +14,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Give each row the columns of its one matching ``lookup`` row.
-
-    There is no broadcast hint, because lookups grow with the route network. Spark broadcasts one whose
-    size is under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution
-    splits the partitions of hot keys. It can do so only if both sides come straight from a shuffle,
-    which a lookup just grouped on the same keys would not. Null-safe keys hash differently from plain
-    ones, so they give the join its own two shuffles.
-    """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the lowest ``order`` per key. An aggregate, so copies collapse before the shuffle."""
     return _one_row_per_key(df, keys, order, F.min_by)

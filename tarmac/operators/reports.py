@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.clock import DAY_NAMES, MONTH_NAMES, SEASON_NAMES
 from tarmac.functions.numeric import bin_right_closed, map_labels, ratio, round_half_even
-from tarmac.operators.relational import attach, stack
+from tarmac.operators.joins import attach
+from tarmac.operators.relational import stack
 from tarmac.schemas import ROUTE
 
 MIN_ROUTE_FLIGHTS = 50

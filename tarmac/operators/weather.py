@@ -1,7 +1,7 @@
 """Hourly weather, and matching it to flights.
 
-Weather grows with the network just as flights do, so it is never hinted for broadcast. The windows
-here run over one row per airport hour, so their size depends on the calendar and not on the traffic.
+Weather grows with the network just as flights do, so it is broadcast only after counting it. The
+windows here run over one row per airport hour, so their size depends on the calendar and not on traffic.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from tarmac.functions.clock import hour_number, hour_to_timestamp
 from tarmac.functions.delays import delay_bracket, is_severe_weather
 from tarmac.functions.numeric import flag, or_zero, percent, ratio
 from tarmac.functions.parsing import nan_to_null
-from tarmac.operators.relational import attach, top_k_by_count
+from tarmac.operators.joins import Lookup, attach_to_flights
+from tarmac.operators.relational import top_k_by_count
 from tarmac.operators.reports import delay_tallies
 from tarmac.schemas import AIRPORT_HOUR, WEATHER_MEASURES
-from tarmac.storage import materialize
+from tarmac.storage import checkpoint
 
 WEATHER_AIRPORTS = 150
 
@@ -57,25 +58,31 @@ def weather_hourly(readings: DataFrame, keys: Sequence[str] = AIRPORT_HOUR) -> D
     return hourly.withColumn("is_severe_weather", is_severe_weather(F.col("weathercode")))
 
 
-def join_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
+def join_weather(flights: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the weather of each flight's origin, date and hour, and ``has_weather``. Gaps get the defaults."""
-    return _fill_defaults(attach(flights, _at_origin(hourly), _DEPARTURE_HOUR))
+    hourly = Lookup(_hourly_at_origin(readings), _DEPARTURE_HOUR, readings.count())
+    return _fill_defaults(attach_to_flights(flights, hourly))
 
 
 def features_with_weather(features: DataFrame, readings: DataFrame) -> DataFrame:
     """The feature matrix with the six weather inputs and the ``delay_bracket`` label."""
-    enriched = join_weather(features, weather_hourly(readings)).drop("has_weather")
+    enriched = join_weather(features, readings).drop("has_weather")
     return enriched.withColumn("delay_bracket", delay_bracket(F.col("delay_minutes")))
 
 
-def weather_tallies(flights: DataFrame, hourly: DataFrame) -> DataFrame:
+def weather_tallies(flights: DataFrame, readings: DataFrame) -> DataFrame:
     """``join_weather`` for reports: flights are tallied per airport hour, so the join is one to one."""
-    tallies = delay_tallies(flights, _DEPARTURE_HOUR)
-    return _fill_defaults(tallies.join(_at_origin(hourly), _DEPARTURE_HOUR, "left"))
+    return _fill_defaults(_join_tallies(flights, readings, "left"))
 
 
-def _at_origin(hourly: DataFrame) -> DataFrame:
-    return hourly.withColumnRenamed("airport_code", "origin")
+def _join_tallies(flights: DataFrame, readings: DataFrame, how: str) -> DataFrame:
+    """Both sides have just been grouped by airport hour, so merging them needs no further shuffle."""
+    hourly = _hourly_at_origin(readings).hint("merge")
+    return delay_tallies(flights, _DEPARTURE_HOUR).join(hourly, _DEPARTURE_HOUR, how)
+
+
+def _hourly_at_origin(readings: DataFrame) -> DataFrame:
+    return weather_hourly(readings).withColumnRenamed("airport_code", "origin")
 
 
 def _fill_defaults(joined: DataFrame) -> DataFrame:
@@ -113,8 +120,7 @@ def pending_airports(wanted: DataFrame, readings: DataFrame) -> DataFrame:
 
 def weather_coverage(flights: DataFrame, readings: DataFrame) -> DataFrame:
     """One row: how many flights have a reading, how many a non-zero code, and the airports with weather."""
-    hourly = _at_origin(weather_hourly(readings))
-    hours = delay_tallies(flights, _DEPARTURE_HOUR).join(hourly, _DEPARTURE_HOUR, "full")
+    hours = _join_tallies(flights, readings, "full")
     has_reading = F.isnotnull("is_severe_weather")
 
     def flights_where(condition: Column) -> Column:
@@ -179,7 +185,7 @@ def weather_gaps(readings: DataFrame) -> DataFrame:
 
 
 def join_weather_asof(
-    flights: DataFrame, airports: DataFrame, hourly: DataFrame, max_age_hours: int = 3
+    flights: DataFrame, airports: DataFrame, readings: DataFrame, max_age_hours: int = 3
 ) -> DataFrame:
     """Add the latest coded weather at most ``max_age_hours`` before each departure, in New York time.
 
@@ -189,16 +195,18 @@ def join_weather_asof(
     hour = F.col("hour")
     next_reading = F.lead("hour").over(Window.partitionBy("origin").orderBy("hour"))
     in_force = (
-        _at_origin(hourly)
+        _hourly_at_origin(readings)
         .where(F.isnotnull("weathercode"))
         .select("origin", _hour().alias("hour"), *WEATHER_MEASURES)
         .withColumn("last_age", F.least(next_reading - hour - 1, F.lit(max_age_hours)).cast("int"))
         .withColumn("age_hours", F.explode(F.sequence(F.lit(0), "last_age")))
         .select("origin", (hour + F.col("age_hours")).alias("hour"), "age_hours", *WEATHER_MEASURES)
     )
-    shifted = attach(flights, materialize(_hour_shifts(airports)), ["origin"]).fillna({"hour_shift": 0})
+    shifts = checkpoint(_hour_shifts(airports))
+    shifted = attach_to_flights(flights, Lookup(shifts, ["origin"], shifts.count())).fillna({"hour_shift": 0})
     timed = shifted.withColumn("hour", _hour() + F.col("hour_shift"))
-    return attach(timed, in_force, ["origin", "hour"]).drop("hour")
+    latest = Lookup(in_force, ["origin", "hour"], readings.count() * (max_age_hours + 1))
+    return attach_to_flights(timed, latest).drop("hour")
 
 
 def _hour_shifts(airports: DataFrame) -> DataFrame:

@@ -5,24 +5,30 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.ml.scoring import Ensemble, load_ensembles
+from tarmac.ml.training import SavedModel
 from tarmac.operators import cleaning
 from tarmac.operators.features import feature_matrix
-from tarmac.operators.holidays import federal_holidays
+from tarmac.operators.holidays import federal_holidays, holidays_in_years
 from tarmac.operators.sampling import in_sample
-from tarmac.operators.weather import features_with_weather, weather_hourly
+from tarmac.operators.weather import features_with_weather
 from tarmac.sources.tables import has_table, read_optional_table, read_table
-from tarmac.storage import scratch_folder
+from tarmac.storage import Folder, scratch_folder
 
 # Jobs that rehearse a deployment learn from the years before this one and treat the rest as new flights.
 FIRST_NEW_YEAR = 2023
 
 
 class Inputs:
-    """One job's view of ``data_dir``. Each view is planned when it is first used."""
+    """One job's view of ``data_dir``. Each view is planned when it is first used.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Models come from the ``model_trees`` table and lookups from the flights themselves, unless ``model_dir``
+    names a folder that training wrote. Then both are those saved there.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._saved = SavedModel.load(Folder(spark, str(model_dir))) if model_dir else None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -53,10 +59,6 @@ class Inputs:
         """The cached weather readings; none if nothing has been downloaded yet."""
         return read_optional_table(self.spark, self.data_dir, "weather_cache")
 
-    @cached_property
-    def hourly_weather(self) -> DataFrame:
-        return weather_hourly(self.readings)
-
     @cached_property
     def calendar(self) -> DataFrame:
         """The ``holiday_dates`` table, or else the US federal holidays of the years with flights."""
@@ -66,6 +68,8 @@ class Inputs:
 
     @cached_property
     def features(self) -> DataFrame:
+        if self._saved:
+            return self._saved.inputs_for(self.study_flights, holidays_in_years(self.calendar, self.study_flights))
         return feature_matrix(self.study_flights, self.calendar, scratch_folder(self.spark))
 
     @cached_property
@@ -79,4 +83,4 @@ class Inputs:
 
     @cached_property
     def models(self) -> dict[str, Ensemble]:
-        return load_ensembles(self.table("model_trees"))
+        return self._saved.ensembles if self._saved else load_ensembles(self.table("model_trees"))

@@ -1,6 +1,10 @@
-"""Jobs that apply the models saved in the ``model_trees`` table, and that explain their scores."""
+"""Jobs that apply saved models and explain their scores.
+
+The models are those in the ``model_trees`` table or, with ``model_dir``, those that a training saved there.
+"""
 
 import logging
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,64 +20,75 @@ from tarmac.storage import Folder, output_folder
 log = logging.getLogger(__name__)
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every study flight's chance of a delay and of each delay bracket."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return scoring.batch_score(inputs.enriched, inputs.models).select(
         "row_id", "margin", "delay_prob", "is_delayed_predicted", *scoring.BRACKET_PROBS, "bracket_predicted"
     )
 
 
-def model_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Publish predicted beside actual outcomes for every study flight, to the warehouse and as CSV."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     predictions = scoring.model_predictions(inputs.enriched, inputs.models)
     return publish_predictions(predictions, output_folder(spark, output_dir))
 
 
 def sampled_model_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = SAMPLE_SIZE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    size: int = SAMPLE_SIZE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Publish the predictions for a repeatable sample of flights, small enough for a desktop dashboard."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     predictions = scoring.model_predictions(inputs.enriched_sample(size, seed), inputs.models)
     return publish_predictions(predictions, output_folder(spark, output_dir))
 
 
-def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_by_round(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The log loss of both models after each boosting round, to see how many rounds still help."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return scoring.loss_by_round(inputs.enriched, inputs.models)
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_values(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """What each of the 23 inputs adds to each flight's log-odds of a delay."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return explain.shap_values(inputs.enriched, inputs.models["binary"])
 
 
-def shap_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shap_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rank the inputs by their mean effect on the delay model, and publish that to the warehouse and as CSV."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     importance = explain.shap_importance(inputs.enriched, inputs.models["binary"])
     return publish_importance(importance, output_folder(spark, output_dir))
 
 
-def sampled_shap_importance(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """Each input's mean effect, estimated from a repeatable sample at a cost that does not grow with the data."""
-    inputs = Inputs(spark, data_dir)
+def sampled_shap_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = SAMPLE_SIZE, seed: int = SEED
+) -> DataFrame:
+    """Each input's mean effect, estimated by explaining only a repeatable sample of the flights."""
+    inputs = Inputs(spark, data_dir, model_dir)
     return explain.mean_attributions(inputs.enriched_sample(size, seed), inputs.models["binary"])
 
 
-def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_dependence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Which hours, weekdays, months, holidays and weather codes push the delay score up or down."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return explain.shap_dependence(inputs.enriched, inputs.models["binary"])
 
 
-def flight_top_drivers(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def flight_top_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 3) -> DataFrame:
     """The main reasons for each flight that is predicted to leave late."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return explain.top_reasons(inputs.enriched, inputs.models["binary"], top)
 
 
@@ -84,7 +99,7 @@ def publish_predictions(predictions: DataFrame, output: Folder) -> DataFrame:
         lambda: open_warehouse(output).replace("flight_predictions", prediction_rows(stored)),
         lambda: csv_sink(stored.drop("row_id"), output / "exports" / "model_predictions"),
     ]
-    run_together(output.spark, lambda write: write(), copies)
+    run_together(output.spark, call, copies)
     return stored
 
 

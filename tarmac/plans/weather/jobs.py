@@ -1,6 +1,8 @@
 """Jobs that plan and resume the weather download, and that give flights their weather."""
 
 import logging
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import weather
 from tarmac.plans.inputs import Inputs
 from tarmac.schemas import WEATHER_MEASURES
+from tarmac.session import run_together
 from tarmac.sources import weather_answers
 from tarmac.sources.weather_archive import HttpTransport, WeatherArchive
 from tarmac.sources.weather_cache import Fetch, WeatherCache, recorded_archive
@@ -73,26 +76,27 @@ def weather_enrichment(
     """Resume the download, then store the feature matrix with each flight's weather and delay bracket."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     fetch = choose_archive(inputs, archive_url)
-    cache = resume_download(inputs.study_flights, inputs.airports, inputs.readings, fetch, output)
-    return (output / "weather_enrichment").store(weather.features_with_weather(inputs.features, cache.readings()))
+    download = partial(resume_download, inputs.study_flights, inputs.airports, inputs.readings, fetch, output)
+    cache, features = run_together(spark, call, [download, lambda: inputs.features])
+    return (output / "weather_enrichment").store(weather.features_with_weather(features, cache.readings()))
 
 
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached readings reduced to one per airport and hour, with a flag for severe weather."""
-    return Inputs(spark, data_dir).hourly_weather
+    return weather.weather_hourly(Inputs(spark, data_dir).readings)
 
 
 def flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study flight's weather at its origin and departure hour, with mild defaults for gaps."""
     inputs = Inputs(spark, data_dir)
-    matched = weather.join_weather(inputs.study_flights, inputs.hourly_weather)
+    matched = weather.join_weather(inputs.study_flights, inputs.readings)
     return matched.select("row_id", "has_weather", *weather.WEATHER_DEFAULTS)
 
 
 def flight_weather_asof(spark: SparkSession, data_dir: str, max_age_hours: int = 3) -> DataFrame:
     """Each study flight's latest weather, after correcting for its airport's time zone and bridging short gaps."""
     inputs = Inputs(spark, data_dir)
-    matched = weather.join_weather_asof(inputs.study_flights, inputs.airports, inputs.hourly_weather, max_age_hours)
+    matched = weather.join_weather_asof(inputs.study_flights, inputs.airports, inputs.readings, max_age_hours)
     return matched.select("row_id", "hour_shift", "age_hours", *WEATHER_MEASURES)
 
 
@@ -110,7 +114,7 @@ def weather_cache_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport, how much more often flights leave late in severe weather than in calm weather."""
     inputs = Inputs(spark, data_dir)
-    return weather.airport_weather_sensitivity(weather.weather_tallies(inputs.study_flights, inputs.hourly_weather))
+    return weather.airport_weather_sensitivity(weather.weather_tallies(inputs.study_flights, inputs.readings))
 
 
 def choose_archive(inputs: Inputs, archive_url: str | None) -> Fetch:

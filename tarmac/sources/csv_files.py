@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.functions.parsing import to_date, to_number, token_to_null
-from tarmac.operators.relational import attach, running_totals
+from tarmac.operators.relational import running_totals
 from tarmac.schemas import Columns, require_columns
 from tarmac.storage import Folder, materialize
 
@@ -85,4 +85,4 @@ def _number_in_file_order(text: DataFrame, columns: list) -> DataFrame:
     shifts = running_totals(blocks, [], block, ["_rows"]).select(
         *block, (F.col("_rows_before") + 1 - F.col("_first")).alias("_shift")
     )
-    return attach(rows, materialize(shifts), block).withColumn("row_id", F.col("_place") + F.col("_shift"))
+    return rows.join(materialize(shifts), block).withColumn("row_id", F.col("_place") + F.col("_shift"))

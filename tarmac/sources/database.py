@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -13,9 +12,12 @@ from tarmac.functions.parsing import finite_or_null
 from tarmac.schemas import require_columns
 from tarmac.session import runs_in_one_process
 from tarmac.sources.warehouse import TABLES, fits, text_limits
+from tarmac.storage import materialize, scratch_folder, shared_folder
 
 URL_SETTING = "spark.tarmac.jdbc.url"
 
+_LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -31,26 +33,29 @@ class Database:
     def from_session(cls, spark: SparkSession) -> Database:
         """The database named in ``spark.tarmac.jdbc.url``.
 
-        A local session without that setting gets an embedded Derby database, which opens no port and
-        which only this process can see.
+        A local session without that setting gets an embedded Derby database in a scratch folder. That
+        opens no port, and only this process can see it.
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if not runs_in_one_process(spark):
+        if not (runs_in_one_process(spark) and shared_folder(spark).absolute().startswith("file:")):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:tarmac_{uuid.uuid4().hex};create=true", batch_rows=1_000)
+        files = (scratch_folder(spark) / "database").absolute().removeprefix("file:")
+        return cls(spark, f"jdbc:derby:{files};create=true", batch_rows=1_000)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Empty the table, creating it if need be, and insert the rows that fit it in batches.
 
-        An existing table is truncated and not dropped, so its indexes and grants stay.
+        An existing table is truncated and not dropped, so its indexes and grants stay. A task that is
+        lost just after its commit is run again and doubles its rows, so the load is counted and, if the
+        count is off, repeated.
         """
         require_columns(rows, TABLES[table], f"the load of {table}")
         rows = rows.where(fits(table)).select(*TABLES[table])
-        options = {"truncate": "true", "batchsize": self.batch_rows, "numPartitions": self.connections}
+        options = {"truncate": "true", "batchsize": self.batch_rows}
         if self.url.startswith("jdbc:derby:"):
             # Derby has no infinity, and takes Spark's null text only in columns of Spark's own choice.
             doubles = [name for name, kind in TABLES[table].items() if kind == "double"]
@@ -58,7 +63,18 @@ class Database:
         else:
             limits = text_limits(table).items()
             options["createTableColumnTypes"] = ", ".join(f"{name} varchar({limit})" for name, limit in limits)
-        rows.write.options(**options).jdbc(self.url, table, "overwrite", dict(self.properties))
+        # The rows are computed by the whole cluster first; only the inserts are narrowed to a few connections.
+        rows = materialize(rows)
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            writer = rows.repartition(self.connections).write.options(**options)
+            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+            if self.count(table) == expected:
+                return
+        raise RuntimeError(f"{table} holds {self.count(table)} rows after a load of {expected}")
+
+    def count(self, table: str) -> int:
+        return int(self.query(f"SELECT count(*) AS row_count FROM {table}").first()[0])
 
     def table(self, table: str) -> DataFrame:
         """Read a table. One that has ``row_id`` is read in ranges of it, over several connections."""

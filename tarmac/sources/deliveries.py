@@ -4,18 +4,25 @@ Every file has its own header, and every rejected line must be reported with its
 reader offers neither, so files are exploded into lines and fields are bound with built-in expressions.
 """
 
+import string
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import or_zero
 from tarmac.functions.parsing import to_integer, to_number, token_to_null
-from tarmac.operators.relational import attach, with_costly_column
+from tarmac.operators.joins import attach
+from tarmac.operators.relational import with_costly_column
 from tarmac.schemas import FLIGHT_RECORD
 
 # One field and its comma, directly after the one before: quoted, or free of quotes.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _BYTE_ORDER_MARK = "\ufeff"
 _NUMBER_PARSERS = {"int": to_integer, "double": to_number}
+_FIELDS_BY_TYPE = {
+    kind: [name for name in FLIGHT_RECORD if FLIGHT_RECORD[name] == kind] for kind in ("string", "int", "double")
+}
 _LINES_PER_CHUNK = 500
 
 
@@ -34,10 +41,9 @@ def inspect_files(files: DataFrame, known_names: DataFrame | None = None) -> Dat
     split = with_costly_column(marked, "lines", F.when(F.col("is_first"), F.split(text, "\r?\n")))
     header_line = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
     split = with_costly_column(split, "header_line", header_line)
-    names = F.transform(_raw_fields(F.get("lines", F.col("header_line") - 1)), lambda f: F.lower(_unquote(f)))
-    split = with_costly_column(split, "header", names)
+    split = with_costly_column(split, "header", _header_names(F.get("lines", F.col("header_line") - 1)))
 
-    declared = F.split(F.lit(",".join(FLIGHT_RECORD)), ",")
+    declared = _name_array(FLIGHT_RECORD)
     missing = F.array_sort(F.array_except(declared, "header"))
     named_once = F.size(F.filter("header", lambda name: F.array_contains(declared, name))) == len(FLIGHT_RECORD)
     status = (
@@ -54,7 +60,7 @@ def inspect_files(files: DataFrame, known_names: DataFrame | None = None) -> Dat
         "lines",
         "header_line",
         F.size("header").alias("width"),
-        F.transform(declared, lambda name: F.array_position("header", name).cast("int")).alias("positions"),
+        F.struct(*[_positions(names).alias(kind) for kind, names in _FIELDS_BY_TYPE.items()]).alias("positions"),
     )
 
 
@@ -79,24 +85,28 @@ def parse_lines(inspected: DataFrame) -> DataFrame:
         .where((F.col("line_no") > F.col("header_line")) & (F.col("line") != ""))
     )
     lines = with_costly_column(lines, "fields", _raw_fields(F.col("line")))
-    texts = [_unquote(F.expr(f"try_element_at(fields, positions[{i}])")) for i in range(len(FLIGHT_RECORD))]
-    lines = with_costly_column(lines, "texts", F.array(*texts))
-
-    values, unreadable = [], []
-    for position, (name, data_type) in enumerate(FLIGHT_RECORD.items()):
-        text = token_to_null(F.col("texts")[position])
-        parse = _NUMBER_PARSERS.get(data_type)
-        values.append((parse(text) if parse else text).alias(name))
-        if parse:
-            unreadable.append(text.isNotNull() & F.isnull(f"record.{name}"))
+
+    # Fields are handled as one array per type. Code generated for each of the 32 would be too long to compile.
+    def texts_of(kind: str) -> Column:
+        bound = F.transform(f"positions.{kind}", lambda position: F.try_element_at("fields", position))
+        return F.transform(F.transform(bound, _unquote), token_to_null)
+
+    lines = with_costly_column(lines, "texts", F.struct(*[texts_of(kind).alias(kind) for kind in _FIELDS_BY_TYPE]))
+    numbers = [F.transform(f"texts.{kind}", parse).alias(kind) for kind, parse in _NUMBER_PARSERS.items()]
+    lines = with_costly_column(lines, "values", F.struct("texts.string", *numbers))
+
+    def known(arrays: str) -> Column:
+        return sum(F.size(F.array_compact(f"{arrays}.{kind}")) for kind in _NUMBER_PARSERS)
+
     problem = (
         F.when(F.array_join("fields", ",") != F.col("line"), "broken_quoting")
         .when(F.size("fields") != F.col("width"), "field_count")
-        .when(F.greatest(*unreadable), "bad_number")
+        .when(known("values") < known("texts"), "bad_number")
+    )
+    return with_costly_column(lines, "problem", problem).selectExpr(
+        *("file_id", "file_name", "line_no", "problem", "if(problem IS NULL, NULL, line) AS line"),
+        *[f"values.{kind}[{_FIELDS_BY_TYPE[kind].index(name)}] AS {name}" for name, kind in FLIGHT_RECORD.items()],
     )
-    lines = with_costly_column(with_costly_column(lines, "record", F.struct(*values)), "problem", problem)
-    kept_text = F.when(F.isnotnull("problem"), F.col("line")).alias("line")
-    return lines.select("file_id", "file_name", "line_no", "problem", kept_text, "record.*")
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -127,6 +137,21 @@ def _parse_tasks(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _header_names(line: Column) -> Column:
+    """The names in lower case; none if the quoting is broken. Declared names are ASCII, so only that is folded."""
+    folded = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    fields = _raw_fields(folded)
+    return F.when(F.array_join(fields, ",") == folded, F.transform(fields, _unquote)).otherwise(F.array())
+
+
+def _name_array(names: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(names)), ",")
+
+
+def _positions(names: Iterable[str]) -> Column:
+    return F.transform(_name_array(names), lambda name: F.array_position("header", name).cast("int"))
+
+
 def _raw_fields(line: Column) -> Column:
     """The line's fields, still quoted, up to the first one whose quoting is broken."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)

@@ -66,12 +66,8 @@ class Folder:
         run_together(self.spark, lambda name: (self / name).write(tables[name]), tables)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The folder's table. With a schema, a folder that was never written is an empty table."""
-        if schema is None:
-            return self.spark.read.parquet(self.path)
-        if not self.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path)
 
     def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` and return it as read back."""

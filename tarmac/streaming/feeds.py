@@ -5,6 +5,7 @@ the same for a table that is already stored, which is how history is backfilled.
 they got, so a later run delivers only the rows that have been added since.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from itertools import zip_longest
 from typing import NamedTuple
@@ -26,6 +27,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 class Feed(NamedTuple):
     """A table whose integer ``position`` rises with the time of a row's arrival and is never null."""
@@ -53,7 +57,7 @@ def read_landing(landing: Folder, schema) -> DataFrame:
 
 def start(writer: DataStreamWriter, folder: Folder) -> StreamingQuery:
     """Start a streaming query that keeps its progress in ``folder``, and goes on from there after a stop."""
-    with session_settings(folder.spark, _STATE_ON_DISK):
+    with _STARTING, session_settings(folder.spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
 
 

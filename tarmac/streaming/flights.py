@@ -19,7 +19,7 @@ from tarmac.session import run_together
 from tarmac.sources import deliveries, warehouse
 from tarmac.sources.batch_tables import BatchTable, KeyedTable
 from tarmac.storage import Folder, checkpoint
-from tarmac.streaming.increments import current_flights, flight_changes, within_range_of
+from tarmac.streaming.increments import current_flights, flight_changes, on_dates_of
 
 EPISODE_GAP_MINUTES = 60
 
@@ -113,7 +113,7 @@ class RouteDelayRates:
     def apply(self, raw: DataFrame, batch: int) -> None:
         """Each newer record adds its own contribution and takes back that of the record it replaces."""
         changes = self.flights.merge(flight_changes(raw.where(cleaning.dated_outside())), batch)
-        history = self.flights.versions(before=batch).where(within_range_of(changes, "fl_date"))
+        history = self.flights.versions(before=batch).where(on_dates_of(changes, "fl_date"))
         versions = union_all(changes, history.join(changes, list(FLIGHT_KEY), "left_semi"))
 
         def change_in(amount: Column) -> Column:

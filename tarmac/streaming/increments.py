@@ -1,6 +1,7 @@
 """Tables that take flight records batch by batch, at a cost that follows the batch and not the history."""
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tarmac.operators.relational import dedupe_keep_last
 from tarmac.operators.reports import add_tallies, delay_rate, delay_tallies
 from tarmac.schemas import FLIGHT_KEY, ddl
 from tarmac.sources.batch_tables import BatchTable, KeyedTable
-from tarmac.storage import Folder
+from tarmac.storage import Folder, empty_table
 
 # The raw fields that a revision of a flight needs.
 REVISION_FIELDS = ("row_id", "fl_number", "arr_delay", *cleaning.DEPARTURE_FIELDS)
@@ -39,11 +40,30 @@ MONTHLY_REPORT = {
     "total_delay_minutes": "double",
 }
 
+_DAYS_PER_PERIOD = 30
+_MAX_PERIODS = 120
 
-def within_range_of(batch: DataFrame, column: str, slack: Sequence[int] = (0, 0)) -> Column:
-    """A test of ``column`` against its range in the batch, which lets a scan of the history skip row groups."""
-    low, high = batch.agg(F.min(column) + slack[0], F.max(column) + slack[1]).first()
-    return F.col(column).between(low, high)
+
+def in_periods_of(batch: DataFrame, column: str, day: Column, slack: tuple[int, int] = (0, 0)) -> Column:
+    """A test that ``column`` lies in a stretch of time that the batch touches, widened by ``slack``.
+
+    It lets a scan of the history skip all other row groups, even if one record of the batch is years
+    late. ``day`` is a row's day as a number. A batch that is scattered too widely just skips nothing.
+    """
+    periods = batch.groupBy(F.floor(day / _DAYS_PER_PERIOD)).agg(F.min(column) + slack[0], F.max(column) + slack[1])
+    touched = sorted(periods.head(_MAX_PERIODS + 1))
+    if len(touched) > _MAX_PERIODS:
+        return F.lit(True)
+    stretches = []
+    for period, low, high in touched:
+        if stretches and stretches[-1][0] == period - 1:
+            _, low, _ = stretches.pop()
+        stretches.append((period, low, high))
+    return reduce(or_, [F.col(column).between(low, high) for _, low, high in stretches], F.lit(False))
+
+
+def on_dates_of(batch: DataFrame, column: str) -> Column:
+    return in_periods_of(batch, column, F.unix_date(column))
 
 
 def current_flights(folder: Folder) -> KeyedTable:
@@ -53,8 +73,9 @@ def current_flights(folder: Folder) -> KeyedTable:
 
 def flight_changes(raw: DataFrame) -> DataFrame:
     """The batch's last record of each flight. One that cleaning would drop deletes the flight."""
-    is_kept = cleaning.passes_all(cleaning.flight_rules()).eqNullSafe(True)
-    records = cleaning.parse_departures(raw.withColumn("is_deleted", ~is_kept))
+    rules = cleaning.flight_rules()
+    is_kept = rules["operated"].eqNullSafe(True)
+    records = cleaning.parse_departures(raw.where(rules["valid_date"]).withColumn("is_deleted", ~is_kept))
     records = records.withColumn("arr_delay", cleaning.delay_or_zero("arr_delay"))
     identified = records.select(*CURRENT_FLIGHTS, "is_deleted").dropna(subset=list(FLIGHT_KEY))
     return dedupe_keep_last(identified, FLIGHT_KEY, "row_id")
@@ -86,6 +107,8 @@ class MonthlyReport:
         self._publish(batch)
 
     def read(self) -> DataFrame:
+        if not self._report.exists():
+            return empty_table(self._report.spark, ddl(MONTHLY_REPORT))
         return self._report.read(ddl(MONTHLY_REPORT)).select(*MONTHLY_REPORT)
 
     def _publish(self, batch: int) -> None:

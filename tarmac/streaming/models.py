@@ -10,11 +10,11 @@ from tarmac.ml.metrics import is_correct, label_scores
 from tarmac.ml.scoring import load_ensembles, score_delay
 from tarmac.operators import cleaning
 from tarmac.operators.features import Lookups, derive_features
-from tarmac.operators.weather import join_weather, weather_hourly
+from tarmac.operators.weather import join_weather
 from tarmac.schemas import MODEL_TREES, ddl
 from tarmac.sources.batch_tables import BatchTable, KeyedTable
 from tarmac.storage import Folder
-from tarmac.streaming.increments import within_range_of
+from tarmac.streaming.increments import on_dates_of
 
 # The columns of the score log that monitoring needs.
 MONITORED_FIELDS = ("score_id", "model_version", "fl_date", "actual_delay", "delay_prob")
@@ -43,8 +43,8 @@ class DelayScoring:
 
         def score(flights: DataFrame, batch: int) -> None:
             # A stream-static join would read all weather for every batch; this reads only the batch's days.
-            hourly = weather_hourly(self._readings.where(within_range_of(flights, "fl_date")))
-            inputs = derive_features(join_weather(flights, hourly), lookups, self._holidays)
+            readings = self._readings.where(on_dates_of(flights, "fl_date"))
+            inputs = derive_features(join_weather(flights, readings), lookups, self._holidays)
             self.scores.append(score_delay(inputs, model), batch)
 
         return cleaning.study_flights_from_raw(raw, excluded_years=()).writeStream.foreachBatch(score)
@@ -60,7 +60,7 @@ class ModelMonitor:
         week = {"model_version": "string", "week_start": "date"}
         score = {**week, "score_id": "bigint", "is_delayed": "int", "delay_prob": "double"}
         counts = dict.fromkeys(("scores", "usable_scores", "delayed", "correct"), "bigint")
-        self.scores = BatchTable(folder / "scores", score, sort_by=["score_id"])
+        self.scores = BatchTable(folder / "scores", score, sort_by=["week_start"])
         self.weeks = KeyedTable(folder / "weeks", {**week, **counts, "prob_sum": "double"}, list(week))
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -69,7 +69,8 @@ class ModelMonitor:
 
     def apply(self, scores: DataFrame, batch: int) -> None:
         # Unlike a streaming dropDuplicates, this collapses the copies of a score before they are shuffled.
-        seen = self.scores.read(before=batch).where(within_range_of(scores, "score_id"))
+        # Copies are equal, so an earlier one can only be among the scores of the same week.
+        seen = self.scores.read(before=batch).where(on_dates_of(scores, "week_start"))
         new = self.scores.append(scores.distinct().join(seen, "score_id", "left_anti"), batch)
         usable = is_correct().isNotNull()
         amounts = new.groupBy(*self.weeks.keys).agg(

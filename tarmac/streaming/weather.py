@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tarmac.functions.clock import hour_number, hour_to_timestamp
 from tarmac.functions.delays import is_severe_weather
-from tarmac.operators.relational import attach, dedupe_keep_last, union_all
+from tarmac.operators.joins import Lookup, attach_to_flights
+from tarmac.operators.relational import dedupe_keep_last, union_all
 from tarmac.operators.weather import weather_hourly
 from tarmac.schemas import AIRPORT_HOUR, WEATHER_MEASURES, WEATHER_READINGS, WEATHER_RESPONSES
 from tarmac.session import run_together
@@ -14,7 +15,7 @@ from tarmac.sources.batch_tables import BatchTable, KeyedTable
 from tarmac.sources.weather_answers import flatten_answers, judge_answers
 from tarmac.storage import Folder
 from tarmac.streaming.flights import scheduled_departures
-from tarmac.streaming.increments import within_range_of
+from tarmac.streaming.increments import in_periods_of
 
 ALERT_LOOKBACK_HOURS = 2
 
@@ -53,7 +54,7 @@ class SevereWeatherAlerts:
 
     Either side may come first and however late, so a stream-stream join would keep every flight in its
     state for ever, each airport hour in a single task. Both sides are stored as tables instead. A batch
-    joins its new rows to the other side's rows of the same hours, where Spark can split a hot key.
+    joins its new rows to the other side's rows of the same hours, and a hot airport hour is spread out.
     """
 
     def __init__(self, folder: Folder, lookback_hours: int = ALERT_LOOKBACK_HOURS):
@@ -84,22 +85,24 @@ class SevereWeatherAlerts:
         sides = {self.flights: events.where(~is_reading), self.storms: _worst_per_hour(events.where(is_reading))}
         flights, storms = run_together(events.sparkSession, lambda side: side.append(sides[side], batch), sides)
 
-        all_storms = self.storms.read(before=batch + 1).where(within_range_of(flights, "hour", (-self._lookback, 0)))
-        old_flights = self.flights.read(before=batch).where(within_range_of(storms, "hour", (0, self._lookback)))
-        alerts = union_all(self._match(flights, _worst_per_hour(all_storms)), self._match(old_flights, storms))
+        day = F.col("hour") / 24
+        all_storms = self.storms.read(before=batch + 1).where(in_periods_of(flights, "hour", day, (-self._lookback, 0)))
+        old_flights = self.flights.read(before=batch).where(in_periods_of(storms, "hour", day, (0, self._lookback)))
+        alerts = union_all(self._match(flights, all_storms), self._match(old_flights, storms))
         self.alerts.merge(alerts, batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _match(self, flights: DataFrame, storms: DataFrame) -> DataFrame:
-        affected = storms.select(
+        affected = _worst_per_hour(storms).select(
             "origin",
             hour_to_timestamp(F.col("hour")).alias("weather_time"),
             "weathercode",
             F.explode(F.sequence("hour", F.col("hour") + self._lookback)).alias("hour"),
         )
-        matched = attach(flights, affected, ["origin", "hour"], "inner")
+        hours = Lookup(affected, ["origin", "hour"], storms.count() * (self._lookback + 1))
+        matched = attach_to_flights(flights, hours, how="inner")
         return matched.withColumn("flight_time", hour_to_timestamp(F.col("hour")))
 
 

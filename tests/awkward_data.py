@@ -217,6 +217,7 @@ def _files(rng: random.Random) -> list[dict]:
         _csv_file(rng, names, 1100),
         *(_csv_file(rng, rng.sample([*names, "remark", "remark"], 34), 40) for _ in range(6)),
         *("", "\ufeff", "\n\r\n", "just text", _csv_file(rng, names, 0)),
+        ",".join(names) + ',"open quote\n',
         _csv_file(rng, names[2:], 5),
         _csv_file(rng, [*names, "origin"], 5),
         _csv_file(rng, [*names[1:], "origin"], 5),

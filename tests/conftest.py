@@ -41,8 +41,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    tables = {**dict.fromkeys(INPUT_TABLES, []), "model_trees": awkward_data.tables()["model_trees"]}
-    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

@@ -61,9 +61,8 @@ def test_delay_classifier_ranks_held_out_flights_and_scores_alike_when_reloaded(
     assert measured["auc"] >= 0.6 and measured["recall"] >= 0.35
     assert (folder / "delay_classifier/delay_metrics.json").read_json() == [pytest.approx(measured)]
 
-    inputs, model = Inputs(spark, sample_dir), SavedModel.load(folder / "delay_classifier")
-    rows = model.inputs_for(inputs.enriched, model.lookups.own_holidays(inputs.calendar))
-    rescored = scoring.score_delay(rows, model.ensembles["binary"])
+    reloaded = Inputs(spark, sample_dir, model_dir=(folder / "delay_classifier").path)
+    rescored = scoring.score_delay(reloaded.enriched, reloaded.models["binary"])
     assert_same_rows(rescored.select("row_id", "delay_prob"), scored.select("row_id", "delay_prob"))
 
 
