@@ -65,10 +65,6 @@ class SavedModel:
         trained = {name: ensembles[name] for name in manifest["models"]}
         return cls(trained, lookups, BoostingSettings(**manifest["settings"]))
 
-    def inputs_for(self, flights: DataFrame, holidays: DataFrame) -> DataFrame:
-        """Flights that carry their weather, with the features that the saved lookups give them."""
-        return derive_features(flights, self.lookups, holidays)
-
 
 def fit_features(flights: DataFrame, calendar: DataFrame, folder: Folder) -> DataFrame:
     """Features for flights that have a ``split``, with delay rates learned from the 'train' rows alone.

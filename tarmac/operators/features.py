@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.clock import time_of_day
 from tarmac.functions.numeric import map_labels, ratio, ratio_or_zero
-from tarmac.operators.cleaning import STUDY_COLUMNS
 from tarmac.operators.holidays import holiday_flag
 from tarmac.operators.joins import Lookup, attach_to_flights
 from tarmac.operators.relational import running_totals, stack
+from tarmac.operators.weather import finish_enrichment, weather_lookup
 from tarmac.schemas import ROUTE, ddl
 from tarmac.storage import Folder, checkpoint, empty_table
 
@@ -113,12 +113,12 @@ class Lookups:
     def load(cls, folder: Folder) -> Lookups:
         return cls(folder, **(folder / "summary.json").read_json())
 
-    def apply(self, flights: DataFrame) -> DataFrame:
-        """Add the ``LOOKUP_FEATURES`` to flights.
+    def apply(self, flights: DataFrame, *others: Lookup) -> DataFrame:
+        """Add the ``LOOKUP_FEATURES`` to flights, and the columns of any other lookups.
 
         An unseen key gets the overall delay rate, no traffic and the code -1.
         """
-        joined = attach_to_flights(flights, *map(self._lookup, _LOOKUPS))
+        joined = attach_to_flights(flights, *map(self._lookup, _LOOKUPS), *others)
         unseen = {
             "airline_delay_rate": self.overall_rate,
             "route_delay_rate": self.overall_rate,
@@ -140,17 +140,24 @@ class Lookups:
         return Lookup(stored.selectExpr(*keys, *renamed), keys, self.sizes[name])
 
 
-def derive_features(flights: DataFrame, lookups: Lookups, holidays: DataFrame) -> DataFrame:
+def derive_features(flights: DataFrame, lookups: Lookups, holidays: DataFrame, *others: Lookup) -> DataFrame:
     """Add the ``DERIVED_FEATURES`` to flights, in place of any that they have already."""
-    flagged = holiday_flag(lookups.apply(flights.drop(*DERIVED_FEATURES)), holidays)
-    return flagged.withColumn("time_of_day", time_of_day(F.col("dep_hour")))
+    bare = flights.drop(*DERIVED_FEATURES)
+    derived = holiday_flag(lookups.apply(bare, *others), holidays)
+    derived = derived.withColumn("time_of_day", time_of_day(F.col("dep_hour")))
+    leading = [*bare.columns, *DERIVED_FEATURES]
+    return derived.selectExpr(*leading, *[name for name in derived.columns if name not in leading])
+
+
+def enrich(flights: DataFrame, lookups: Lookups, holidays: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add features, weather and the delay bracket in one go, so that a single pass finds all hot keys."""
+    return finish_enrichment(derive_features(flights, lookups, holidays, weather_lookup(readings)))
 
 
 def feature_matrix(flights: DataFrame, calendar: DataFrame, lookup_folder: Folder) -> DataFrame:
     """Study flights with features learned from those same flights."""
     lookups = Lookups.fit(flights, lookup_folder)
-    features = derive_features(flights, lookups, lookups.own_holidays(calendar))
-    return features.select(*STUDY_COLUMNS, *DERIVED_FEATURES)
+    return derive_features(flights, lookups, lookups.own_holidays(calendar))
 
 
 def category_dictionaries(flights: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tarmac.operators import cleaning
 from tarmac.operators.holidays import holiday_flag, holidays_in_years
 from tarmac.operators.relational import stack, union_all
 from tarmac.schemas import DELAY_CAUSES, FLIGHT_KEY
+from tarmac.storage import checkpoint
 
 # Minutes by which parts may differ from their reported total.
 MINUTES_TOLERANCE = 0.5
@@ -57,37 +58,38 @@ def _funnel_steps(dataset: str, counts: DataFrame) -> DataFrame:
 
 
 def stage_profiles(flights: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The profiles of clean flights and of their feature matrix, which adds only the holiday flag to it."""
-    study = cleaning.study_flights(flights)
-    flagged = holiday_flag(study, holidays_in_years(calendar, study))
-    return union_all(stage_profile(flights, "clean"), stage_profile(flagged, "features"))
+    """One row that sums up the clean flights, and one for their feature matrix.
 
-
-def stage_profile(flights: DataFrame, stage: str) -> DataFrame:
-    """One row that sums up a table of flights. ``holiday_flights`` is null if it has no holiday flag.
-
-    The flights are first reduced to one row per airline, origin and year, so the exact distinct counts
-    expand only those few rows.
+    A single pass reduces the flights to their days, and to each year's airlines and origins. Both
+    profiles, with their exact distinct counts, follow from those few rows.
     """
-    flagged = "is_holiday" in flights.columns
-    cells = flights.groupBy("airline", "origin", "year").agg(
-        F.count("*").alias("flights"),
-        F.sum("is_delayed").alias("delayed"),
-        F.min("fl_date").alias("first_date"),
-        F.max("fl_date").alias("last_date"),
-        F.sum("is_holiday" if flagged else F.lit(0)).alias("on_holiday"),
+    sets = [["year", name] for name in ("fl_date", "airline", "origin")]
+    cells = checkpoint(
+        flights.groupingSets(sets, "year", "fl_date", "airline", "origin").agg(
+            F.count("*").alias("flights"), F.sum("is_delayed").alias("delayed")
+        )
+    )
+    study = cleaning.exclude_years(cells)
+    features = holiday_flag(study, holidays_in_years(calendar, study))
+    return union_all(
+        _profile(cells, "clean", F.lit(None).cast("bigint")),
+        _profile(features, "features", or_zero(F.sum(F.col("flights") * F.col("is_holiday")))),
     )
+
+
+def _profile(cells: DataFrame, stage: str, holiday_flights: Column) -> DataFrame:
+    flights, delayed = (or_zero(F.sum(F.when(F.isnotnull("fl_date"), F.col(n)))) for n in ("flights", "delayed"))
     return cells.agg(
         F.lit(stage).alias("stage"),
-        or_zero(F.sum("flights")).alias("total_flights"),
-        or_zero(F.sum("delayed")).alias("delayed_flights"),
-        percent(F.sum("delayed"), F.sum("flights")).alias("delayed_pct"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        flights.alias("total_flights"),
+        delayed.alias("delayed_flights"),
+        percent(delayed, flights).alias("delayed_pct"),
+        F.min("fl_date").alias("first_date"),
+        F.max("fl_date").alias("last_date"),
         F.count_distinct("airline").alias("airlines"),
         F.count_distinct("origin").alias("origins"),
         F.array_join(F.sort_array(F.collect_set("year")).cast("array<string>"), ",").alias("years"),
-        F.when(F.lit(flagged), or_zero(F.sum("on_holiday"))).alias("holiday_flights"),
+        holiday_flights.alias("holiday_flights"),
     )
 
 

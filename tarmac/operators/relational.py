@@ -1,9 +1,9 @@
 """General building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.storage import checkpoint
@@ -24,10 +24,10 @@ def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: Column | str) ->
     return _one_row_per_key(df, keys, order, F.max_by)
 
 
-def _one_row_per_key(df, keys, order, choose) -> DataFrame:
-    values = F.struct(*[name for name in df.columns if name not in keys])
-    chosen = df.groupBy(*keys).agg(choose(values, order).alias("_row"))
-    return chosen.select(*[name if name in keys else f"_row.{name}" for name in df.columns])
+def _one_row_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, choose: Callable) -> DataFrame:
+    """Choosing column by column, and not one struct, lets numeric rows be aggregated without a sort."""
+    chosen = [choose(name, order).alias(name) for name in df.columns if name not in keys]
+    return df.groupBy(*keys).agg(*chosen).select(*df.columns)
 
 
 def top_k_by_count(df: DataFrame, key: str, k: int) -> DataFrame:
@@ -92,7 +92,7 @@ def running_totals(
     )
 
 
-def sum_before(count: str, ordered_window) -> Column:
+def sum_before(count: str, ordered_window: WindowSpec) -> Column:
     """The sum of an integer column over the window's earlier rows; 0 on its first."""
     so_far = ordered_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(count).over(so_far) - F.col(count)

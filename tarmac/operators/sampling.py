@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import flag
 from tarmac.operators.relational import collect_at_most, running_totals
+from tarmac.storage import checkpoint
 
 SEED = 42
 SAMPLE_SIZE = 50_000
@@ -39,17 +40,12 @@ class _Cut(NamedTuple):
 
 def sample_exact(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement, or all rows if there are fewer."""
-    return df.where(in_sample(df, n, seed))
-
-
-def in_sample(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> Column:
-    """The test behind ``sample_exact``. It reads only ``row_id``, so it also fits tables derived from ``df``."""
-    return _part_number(df, F.lit("all"), _draw_key("sample", seed), lambda size: [n]) == 0
+    return df.where(_part_number(df, F.lit("all"), _draw_key("sample", seed), lambda size: [n]) < 1)
 
 
 def number_draws(sample: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``draw_no``, from 1. The first m draws of a sample are the sample of size m."""
-    drawn = sample.withColumns({"_key": _draw_key("sample", seed), "_draws": F.lit(1)})
+    drawn = checkpoint(sample).withColumns({"_key": _draw_key("sample", seed), "_draws": F.lit(1)})
     numbered = running_totals(drawn, [], ["_key"], ["_draws"])
     return numbered.select(*sample.columns, (F.col("_draws_before") + 1).cast("int").alias("draw_no"))
 

@@ -58,15 +58,24 @@ def weather_hourly(readings: DataFrame, keys: Sequence[str] = AIRPORT_HOUR) -> D
     return hourly.withColumn("is_severe_weather", is_severe_weather(F.col("weathercode")))
 
 
+def weather_lookup(readings: DataFrame) -> Lookup:
+    """Hourly weather under a flight's origin, date and hour. There are no more hours than readings."""
+    return Lookup(_hourly_at_origin(readings), _DEPARTURE_HOUR, readings.count())
+
+
 def join_weather(flights: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the weather of each flight's origin, date and hour, and ``has_weather``. Gaps get the defaults."""
-    hourly = Lookup(_hourly_at_origin(readings), _DEPARTURE_HOUR, readings.count())
-    return _fill_defaults(attach_to_flights(flights, hourly))
+    return _fill_defaults(attach_to_flights(flights, weather_lookup(readings)))
 
 
 def features_with_weather(features: DataFrame, readings: DataFrame) -> DataFrame:
-    """The feature matrix with the six weather inputs and the ``delay_bracket`` label."""
-    enriched = join_weather(features, readings).drop("has_weather")
+    """Add the six weather inputs and the ``delay_bracket`` label."""
+    return finish_enrichment(attach_to_flights(features, weather_lookup(readings)))
+
+
+def finish_enrichment(joined: DataFrame) -> DataFrame:
+    """``features_with_weather`` for flights that are joined to the ``weather_lookup`` already."""
+    enriched = _fill_defaults(joined).drop("has_weather")
     return enriched.withColumn("delay_bracket", delay_bracket(F.col("delay_minutes")))
 
 

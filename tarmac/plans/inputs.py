@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.ml.scoring import Ensemble, load_ensembles
 from tarmac.ml.training import SavedModel
 from tarmac.operators import cleaning
-from tarmac.operators.features import feature_matrix
+from tarmac.operators.features import Lookups, enrich
 from tarmac.operators.holidays import federal_holidays, holidays_in_years
-from tarmac.operators.sampling import in_sample
-from tarmac.operators.weather import features_with_weather
+from tarmac.operators.sampling import sample_exact
 from tarmac.sources.tables import has_table, read_optional_table, read_table
 from tarmac.storage import Folder, scratch_folder
 
@@ -67,19 +66,24 @@ class Inputs:
         return federal_holidays(self.clean_flights)
 
     @cached_property
-    def features(self) -> DataFrame:
+    def lookups(self) -> Lookups:
+        return self._saved.lookups if self._saved else Lookups.fit(self.study_flights, scratch_folder(self.spark))
+
+    @cached_property
+    def holidays(self) -> DataFrame:
+        """The calendar's holidays in the years of the study flights."""
         if self._saved:
-            return self._saved.inputs_for(self.study_flights, holidays_in_years(self.calendar, self.study_flights))
-        return feature_matrix(self.study_flights, self.calendar, scratch_folder(self.spark))
+            return holidays_in_years(self.calendar, self.study_flights)
+        return self.lookups.own_holidays(self.calendar)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """The feature matrix with cached weather and both labels."""
-        return features_with_weather(self.features, self.readings)
+        return enrich(self.study_flights, self.lookups, self.holidays, self.readings)
 
     def enriched_sample(self, size: int, seed: int) -> DataFrame:
         """A sample of ``enriched``. It is drawn before the joins, but its statistics cover all flights."""
-        return self.enriched.where(in_sample(self.study_flights, size, seed))
+        return enrich(sample_exact(self.study_flights, size, seed), self.lookups, self.holidays, self.readings)
 
     @cached_property
     def models(self) -> dict[str, Ensemble]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import weather
+from tarmac.operators.features import enrich
 from tarmac.plans.inputs import Inputs
 from tarmac.schemas import WEATHER_MEASURES
 from tarmac.session import run_together
@@ -77,8 +78,9 @@ def weather_enrichment(
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     fetch = choose_archive(inputs, archive_url)
     download = partial(resume_download, inputs.study_flights, inputs.airports, inputs.readings, fetch, output)
-    cache, features = run_together(spark, call, [download, lambda: inputs.features])
-    return (output / "weather_enrichment").store(weather.features_with_weather(features, cache.readings()))
+    cache, lookups = run_together(spark, call, [download, lambda: inputs.lookups])
+    enriched = enrich(inputs.study_flights, lookups, inputs.holidays, cache.readings())
+    return (output / "weather_enrichment").store(enriched)
 
 
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

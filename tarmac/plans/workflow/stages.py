@@ -4,6 +4,7 @@ import json
 import logging
 import uuid
 from dataclasses import asdict
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.ml import explain, scoring
 from tarmac.ml.training import BoostingSettings, SavedModel
 from tarmac.operators.cleaning import study_flights
-from tarmac.operators.features import feature_matrix
+from tarmac.operators.features import derive_features, feature_matrix
 from tarmac.operators.relational import union_all
 from tarmac.operators.reports import delay_tallies
 from tarmac.operators.sampling import sample_exact, stratified_split
@@ -112,8 +113,13 @@ class Workflow:
         flights = stratified_split(training.own_columns(self._stored("weather_enrichment")))
         folder, calendar = self.output / "models", self._stored("holiday_dates")
         rows, model = training.train_on_split(flights, calendar, ["binary", "bracket"], folder, self.settings)
-        training.report_delay_model(training.delay_scores(rows, model, "split"), folder)
-        training.report_bracket_model(training.bracket_scores(rows, model), folder)
+        losses = scoring.loss_by_round(training.held_out(rows), model.ensembles)
+        reports = [
+            lambda: training.report_delay_model(training.delay_scores(rows, model, "split"), folder),
+            lambda: training.report_bracket_model(training.bracket_scores(rows, model), folder),
+            lambda: (folder / "test_loss_by_round").write(losses),
+        ]
+        run_together(self.output.spark, call, reports)
 
     def explain(self) -> None:
         rows, model = self._rows_to_score()
@@ -151,7 +157,8 @@ class Workflow:
         model, flights = SavedModel.load(self.output / "models"), self._stored("weather_enrichment")
         if self.sample_size is not None:
             flights = sample_exact(flights, self.sample_size)
-        return model.inputs_for(flights, model.lookups.own_holidays(self._stored("holiday_dates"))), model
+        holidays = model.lookups.own_holidays(self._stored("holiday_dates"))
+        return derive_features(flights, model.lookups, holidays), model
 
     def _made_from(self, stage: str) -> dict:
         position = STAGES.index(stage)

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MOST_THREADS = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They also run on any session with Spark's own defaults."""
@@ -60,7 +62,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` on all items at once, so that their independent Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

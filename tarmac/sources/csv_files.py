@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.functions.parsing import to_date, to_number, token_to_null
+from tarmac.functions.parsing import finite_or_null, to_date, token_to_null
 from tarmac.operators.relational import running_totals
 from tarmac.schemas import Columns, require_columns
 from tarmac.storage import Folder, materialize
@@ -27,7 +27,7 @@ _NULL_STAND_IN = "\uffff"
 def csv_scan(spark: SparkSession, path: str, columns: Columns, multi_line: bool = False) -> DataFrame:
     """Read the named columns of headed CSV, whatever their case and order in the file.
 
-    Other columns are ignored, a missing one stops the job, and text that does not fit its type is null.
+    Other columns are ignored, a missing one stops the job, and text that cannot be cast is null.
     If ``row_id`` is wanted and the file has none, rows are numbered from 1 in file order. ``multi_line``
     allows line breaks inside quotes, but then Spark cannot split a large file among tasks.
     """
@@ -53,24 +53,21 @@ def read_export(folder: Folder, schema: StructType | None = None) -> DataFrame:
     return folder.spark.read.options(**options).csv(folder.path, schema=schema)
 
 
-def _typed_columns(text: DataFrame, columns: Columns, path: str) -> list:
+def _typed_columns(text: DataFrame, columns: Columns, path: str) -> list[Column]:
     require_columns(text, columns, path)
     return [_parse(F.col(name), data_type).alias(name) for name, data_type in columns.items()]
 
 
-def _parse(text, data_type: str):
-    if data_type == "double":
-        return to_number(text)
-    if data_type == "int":
-        # Tools without nullable integers write 1234 as 1234.0.
-        number = to_number(text)
-        return F.when(number == F.rint(number), number.try_cast("int"))
+def _parse(text: Column, data_type: str) -> Column:
+    if data_type in ("double", "int"):
+        # Tools without nullable integers write 1234 as 1234.0, so an int is read as a double first.
+        return finite_or_null(text.try_cast("double")).try_cast(data_type)
     if data_type == "date":
         return to_date(text)
     return token_to_null(text).try_cast(data_type)
 
 
-def _number_in_file_order(text: DataFrame, columns: list) -> DataFrame:
+def _number_in_file_order(text: DataFrame, columns: list[Column]) -> DataFrame:
     """A task reads each block of a file in order, so a row's number is its block's offset plus its place."""
     block = ["_file", "_block"]
     rows = materialize(

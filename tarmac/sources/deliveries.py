@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import or_zero
 from tarmac.functions.parsing import to_integer, to_number, token_to_null
-from tarmac.operators.joins import attach
 from tarmac.operators.relational import with_costly_column
 from tarmac.schemas import FLIGHT_RECORD
+from tarmac.storage import materialize
 
 # One field and its comma, directly after the one before: quoted, or free of quotes.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
@@ -34,11 +34,13 @@ def inspect_files(files: DataFrame, known_names: DataFrame | None = None) -> Dat
     firsts = files.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
     if known_names is not None:
         firsts = firsts.join(known_names, "file_name", "left_anti")
-    marked = attach(files, firsts.select("file_id", F.lit(True).alias("is_first")), ["file_id"])
+    # Repeats are rare. Once Spark has measured their list it can broadcast it, and the contents stay put.
+    repeats = materialize(files.select("file_id").join(firsts, "file_id", "left_anti"))
+    marked = files.join(repeats.withColumn("is_repeat", F.lit(True)), "file_id", "left")
 
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    split = with_costly_column(marked, "lines", F.when(F.col("is_first"), F.split(text, "\r?\n")))
+    split = with_costly_column(marked, "lines", F.when(F.isnull("is_repeat"), F.split(text, "\r?\n")))
     header_line = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
     split = with_costly_column(split, "header_line", header_line)
     split = with_costly_column(split, "header", _header_names(F.get("lines", F.col("header_line") - 1)))
@@ -47,7 +49,7 @@ def inspect_files(files: DataFrame, known_names: DataFrame | None = None) -> Dat
     missing = F.array_sort(F.array_except(declared, "header"))
     named_once = F.size(F.filter("header", lambda name: F.array_contains(declared, name))) == len(FLIGHT_RECORD)
     status = (
-        F.when(F.isnull("is_first"), "repeat")
+        F.when(F.col("is_repeat"), "repeat")
         .when(F.col("header_line") == 0, "empty")
         .when((F.size(missing) > 0) | ~named_once, "bad_header")
         .otherwise("loaded")

@@ -90,14 +90,24 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, df: DataFrame, name: str) -> None:
-        """Add ``df`` as the new subfolder ``name`` in one step, as a file stream that watches here needs."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+    def draft(self, df: DataFrame) -> Folder:
+        """Write ``df`` to a hidden subfolder, which a file stream on this folder ignores until ``publish_as``."""
+        draft = self.temporary("_draft")
         draft.write(df)
-        file_system, source = draft._resolve()
-        _, target = (self / name)._resolve()
-        if file_system.exists(target) or not file_system.rename(source, target):
-            raise OSError(f"could not publish {name} in {self.path}")
+        return draft
+
+    def publish_as(self, target: Folder) -> None:
+        """Move a draft to its final place in one step."""
+        file_system, source = self._resolve()
+        if target.exists() or not file_system.rename(source, target._resolve()[1]):
+            raise OSError(f"could not publish {target.path}")
+
+    def temporary(self, prefix: str) -> Folder:
+        """Make a new, uniquely named subfolder. It, and nothing else, is removed when the application ends."""
+        folder = (self / f"{prefix}-{uuid.uuid4().hex}").create()
+        file_system, path = folder._resolve()
+        file_system.deleteOnExit(path)
+        return folder
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -128,11 +138,8 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new, uniquely named folder in the shared one. It is removed when the application ends."""
-    folder = (shared_folder(spark) / f"tarmac-{uuid.uuid4().hex}").create()
-    file_system, path = folder._resolve()
-    file_system.deleteOnExit(path)
-    return folder
+    """A new folder in the shared one, which lasts as long as the application."""
+    return shared_folder(spark).temporary("tarmac")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarmac.session import session_settings
+from tarmac.session import run_together, session_settings
 from tarmac.storage import Folder
 
 DEFAULT_BATCHES = 3
@@ -81,13 +81,22 @@ def backfill(
     delivered = [_last_delivered(landing) for landing in landings]
     if any(position is not None for position in delivered):
         catch_up()
-    for delivery in zip_longest(*[feed.batches(batches, after) for feed, after in zip(feeds.values(), delivered)]):
-        for landing, batch in zip(landings, delivery):
-            if batch:
-                last_position, rows = batch
-                landing.publish(rows, f"upto_{last_position}")
+    drafts = [_drafts(*each, batches) for each in zip(feeds.values(), landings, delivered)]
+    for delivery in zip_longest(*drafts):
+        for draft, target in filter(None, delivery):
+            draft.publish_as(target)
         catch_up()
 
 
+def _drafts(feed: Feed, landing: Folder, after: int | None, batches: int) -> list[tuple[Folder, Folder]]:
+    """The feed's waiting batches, all written at once, each with the place at which it is to be published."""
+
+    def write(batch: tuple[int, DataFrame]) -> tuple[Folder, Folder]:
+        last_position, rows = batch
+        return landing.draft(rows), landing / f"upto_{last_position}"
+
+    return run_together(landing.spark, write, feed.batches(batches, after))
+
+
 def _last_delivered(landing: Folder) -> int | None:
     return max((int(name[len("upto_") :]) for name in landing.names() if name.startswith("upto_")), default=None)

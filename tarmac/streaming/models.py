@@ -9,8 +9,7 @@ from tarmac.functions.numeric import ratio
 from tarmac.ml.metrics import is_correct, label_scores
 from tarmac.ml.scoring import load_ensembles, score_delay
 from tarmac.operators import cleaning
-from tarmac.operators.features import Lookups, derive_features
-from tarmac.operators.weather import join_weather
+from tarmac.operators.features import Lookups, enrich
 from tarmac.schemas import MODEL_TREES, ddl
 from tarmac.sources.batch_tables import BatchTable, KeyedTable
 from tarmac.storage import Folder
@@ -44,8 +43,7 @@ class DelayScoring:
         def score(flights: DataFrame, batch: int) -> None:
             # A stream-static join would read all weather for every batch; this reads only the batch's days.
             readings = self._readings.where(on_dates_of(flights, "fl_date"))
-            inputs = derive_features(join_weather(flights, readings), lookups, self._holidays)
-            self.scores.append(score_delay(inputs, model), batch)
+            self.scores.append(score_delay(enrich(flights, lookups, self._holidays, readings), model), batch)
 
         return cleaning.study_flights_from_raw(raw, excluded_years=()).writeStream.foreachBatch(score)
 

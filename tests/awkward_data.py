@@ -29,6 +29,8 @@ DAYS = [
     *("2019-03-10", "2019-07-02", "2019-11-03", "2019-12-31", "2020-02-29", "2021-12-31", "2022-01-01"),
     *("2022-01-02", "2022-02-01", "2022-12-30", "2022-12-31", "2023-01-01", "2023-02-01", "2024-02-29"),
 ]
+HOURS = [0, 1, 2, 8, 9, 22, 23]
+HOT_FLIGHT = {"fl_date": "2022-01-01", "airline_code": "A1", "origin": "HUBA", "dest": "HUBB", "crs_dep_time": "830"}
 ODD_DATES = [None, "", "2022-02-30", "2022-1-1", " 2022-01-01", "2022-01-01\n", "2022-01-01T08", "0000-01-01"]
 ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x1p4", " 7 ", "+15", "4.5e1", ".5", "15.", "-0.0"]
 ODD_TIMES = [None, "8:05", "0835", "2400", "2399", "2500", "-5", "835.5", "1e12", "1.4e3"]
@@ -59,7 +61,7 @@ def _mostly(rng: random.Random, usual, odd: list, share: float = 0.08):
 def _flight(rng: random.Random) -> dict:
     code = rng.choice(list(AIRLINES))
     record = {
-        **{name: _mostly(rng, float(rng.randint(0, 40)), [None, NAN]) for name, kind in FLIGHT_RECORD.items()},
+        **{name: _mostly(rng, float(rng.randint(0, 40)), [None, NAN]) for name in FLIGHT_RECORD},
         **{cause: _mostly(rng, None, [0.0, 5.0, 22.5, NAN], 0.6) for cause in DELAY_CAUSES},
         "fl_date": _mostly(rng, rng.choice(DAYS), ODD_DATES),
         "airline": _mostly(rng, AIRLINES[code], [None, "x" * 101]),
@@ -71,7 +73,7 @@ def _flight(rng: random.Random) -> dict:
         "origin_city": _mostly(rng, "Town, ST", [None, "\U0001d400" * 100, "y" * 101], 0.04),
         "dest": _mostly(rng, rng.choice(AIRPORTS[:4]), [*AIRPORTS, None, "SINK"], 0.3),
         "dest_city": "City, ST",
-        "crs_dep_time": _mostly(rng, str(rng.choice([0, 1, 2, 8, 9, 22, 23]) * 100 + rng.choice([0, 1, 30])), ODD_TIMES),
+        "crs_dep_time": _mostly(rng, str(rng.choice(HOURS) * 100 + rng.choice([0, 1, 30])), ODD_TIMES),
         "dep_delay": _mostly(rng, f"{rng.choice([-9, 0, 14, 15, 44, 45, 119, 120, 1500])}.0", ODD_NUMBERS),
         "arr_delay": _mostly(rng, f"{rng.choice([-3, 15, 45])}.0", ODD_NUMBERS),
         "cancelled": _mostly(rng, 0.0, [1.0, 1.0, None, NAN, -0.0]),
@@ -83,7 +85,7 @@ def _flight(rng: random.Random) -> dict:
     if record["origin"] == "A-B":
         record["distance"] = rng.choice([INF, -INF])
     if rng.random() < 1 / 3:
-        record |= {"fl_date": "2022-01-01", "airline_code": "A1", "origin": "HUBA", "dest": "HUBB", "crs_dep_time": "830"}
+        record |= HOT_FLIGHT
     return record
 
 
@@ -224,7 +226,10 @@ def _files(rng: random.Random) -> list[dict]:
     ]
     rng.shuffle(contents)
     files = [{"file_id": 3 * n, "file_name": f"part {n}.csv", "content": text} for n, text in enumerate(contents)]
-    resent = [{**file, "file_id": file["file_id"] + gap, "content": _csv_file(rng, names, 5)} for file, gap in zip(files, (1, 100, 200))]
+    resent = [
+        {**file, "file_id": file["file_id"] + gap, "content": _csv_file(rng, names, 5)}
+        for file, gap in zip(files, (1, 100, 200))
+    ]
     return files + resent
 
 

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -80,6 +82,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def side_by_side(action: Callable, cases: Iterable) -> dict[object, Future]:
+    """The outcome of each case. A job on small tables leaves most cores idle, so a few run at a time."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as it stands: planned before an action on ``df``, and as adapted after ``df.collect()``."""
     return df._jdf.queryExecution().executedPlan().treeString(True, False, 1000, False, False)

@@ -5,14 +5,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tarmac.plans.catalog import sql_files
 from tarmac.plans.live import jobs
 from tarmac.sources.batch_tables import BatchTable
+from tarmac.storage import Folder
 from tarmac.streaming import feeds, flights, models, weather
 from tests import awkward_data
-from tests.support import assert_same_rows, by_sql, flight_records, input_table, rows_of, write_tables
+from tests.support import assert_same_rows, by_sql, flight_records, input_table, rows_of, side_by_side, write_tables
 
 STREAMS = {
     "stream_airport_hourly_delays": (flights.AirportHourlyDelays, ["raw_flights"]),
@@ -22,50 +23,66 @@ STREAMS = {
     "stream_severe_weather_alerts": (weather.SevereWeatherAlerts, ["raw_flights", "weather_cache"]),
     "stream_model_monitor": (models.ModelMonitor, ["score_log"]),
 }
+RESUMABLE = [*STREAMS, "stream_delay_scoring", "stream_flight_file_load", "flight_upsert", "monthly_report_refresh"]
+
+
+@pytest.fixture(scope="module")
+def after_shuffled_arrival(spark, tmp_path_factory):
+    """Each stream's result when it keeps running while its rows are dropped off in random order."""
+    root = Folder(spark, str(tmp_path_factory.mktemp("shuffled")))
+
+    def run(name: str):
+        (kind, sources), folder, rows = STREAMS[name], root / name, awkward_data.tables()
+        for source in sources:
+            random.Random(1).shuffle(rows[source])
+        table = kind(folder)
+        streams = [feeds.read_landing(folder / source, input_table(spark, source, []).schema) for source in sources]
+        query = feeds.start(table.writer(*streams), folder)
+        try:
+            for delivery in range(3):
+                for source in sources:
+                    draft = (folder / source).draft(input_table(spark, source, rows[source][delivery::3]))
+                    draft.publish_as(folder / source / f"drop_{delivery}")
+                # The first wait may end with a look at the folder that began just before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert query.lastProgress["batchId"] >= 2
+        return rows_of(table.read())
+
+    return side_by_side(run, STREAMS)
+
+
+@pytest.fixture(scope="module")
+def stopped_and_resumed(spark, awkward_dir, tmp_path_factory):
+    """The outcomes of a run that is stopped just after a write of its second batch, and of the next run."""
+    output, append = str(tmp_path_factory.mktemp("resumed")), BatchTable.append
+
+    def append_then_stop(table, rows, batch):
+        stored = append(table, rows, batch)
+        if len(table.batches()) == 2:
+            raise OSError("stopped on purpose")
+        return stored
 
-
-class Stopped(Exception):
-    pass
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "append", append_then_stop)
+        stopped = side_by_side(lambda name: getattr(jobs, name)(spark, awkward_dir, output), RESUMABLE)
+    resumed = side_by_side(lambda name: getattr(jobs, name)(spark, awkward_dir, output, batches=1), RESUMABLE)
+    return stopped, resumed
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_running_stream_takes_rows_in_any_order(spark, awkward_dir, folder, name):
-    kind, sources = STREAMS[name]
-    table, rows = kind(folder), awkward_data.tables()
-    for source in sources:
-        random.Random(1).shuffle(rows[source])
-    streams = [feeds.read_landing(folder / source, input_table(spark, source, []).schema) for source in sources]
-
-    query = feeds.start(table.writer(*streams), folder)
-    try:
-        for delivery in range(3):
-            for source in sources:
-                (folder / source).publish(input_table(spark, source, rows[source][delivery::3]), f"drop_{delivery}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    assert query.lastProgress["batchId"] >= 2
-    assert_same_rows(table.read(), by_sql(awkward_dir, name))
-
-
-@pytest.mark.parametrize(
-    "name", [*STREAMS, "stream_delay_scoring", "stream_flight_file_load", "flight_upsert", "monthly_report_refresh"]
-)
-def test_a_job_that_stops_in_the_middle_of_a_batch_resumes(spark, awkward_dir, folder, monkeypatch, name):
-    job, append = getattr(jobs, name), BatchTable.append
-
-    def stop_after_writing_a_second_batch(table, rows, batch):
-        stored = append(table, rows, batch)
-        if len(table.batches()) == 2:
-            raise Stopped
-        return stored
+def test_a_running_stream_takes_rows_in_any_order(after_shuffled_arrival, awkward_dir, name):
+    assert_same_rows(after_shuffled_arrival[name].result(), by_sql(awkward_dir, name))
 
-    with monkeypatch.context() as patch, pytest.raises((Stopped, StreamingQueryException)):
-        patch.setattr(BatchTable, "append", stop_after_writing_a_second_batch)
-        job(spark, awkward_dir, folder.path)
 
-    unbroken = job(spark, awkward_dir, batches=1) if name == "stream_flight_file_load" else by_sql(awkward_dir, name)
-    assert_same_rows(job(spark, awkward_dir, folder.path, batches=1), unbroken)
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_a_job_that_stops_in_the_middle_of_a_batch_resumes(spark, stopped_and_resumed, awkward_dir, name):
+    stopped, resumed = stopped_and_resumed
+    assert "stopped on purpose" in str(stopped[name].exception())
+    unbroken = by_sql(awkward_dir, name) if name in sql_files() else getattr(jobs, name)(spark, awkward_dir, batches=1)
+    assert_same_rows(resumed[name].result(), unbroken)
 
 
 def test_a_feed_delivers_every_row_once_even_with_sparse_ids(spark):
@@ -89,7 +106,8 @@ def test_a_refresh_rewrites_only_the_months_of_new_records(spark, tmp_path, fold
 
 
 def test_a_cancellation_withdraws_a_flight_and_its_route(spark, tmp_path):
-    records = flight_records({"dep_delay": "90"}, {"dest": "CCCC"}, {"cancelled": 1.0}, {"dest": "CCCC", "dep_delay": "15"})
+    revisions = [{"cancelled": 1.0}, {"dest": "CCCC", "dep_delay": "15"}]
+    records = flight_records({"dep_delay": "90"}, {"dest": "CCCC"}, *revisions)
     routes = jobs.stream_route_delay_rates(spark, write_tables(tmp_path, raw_flights=records), batches=2)
     assert [tuple(row) for row in routes.collect()] == [("AAAA", "CCCC", 1, 1, 1.0)]
 

@@ -38,9 +38,10 @@ def airports_of(flights: list[dict]) -> list[str]:
 
 def test_delay_influence_solves_the_page_rank_equation(spark, data_dir):
     flights = rows_of(by_sql(data_dir, "study_flights"))
-    links = Counter((row["dest"], row["origin"]) for row in flights if row["is_delayed"] and row["dest"] != row["origin"])
+    delayed = [row for row in flights if row["is_delayed"] and row["dest"] != row["origin"]]
     airports = airports_of(flights)
-    expected = [{"airport_code": code, "influence": rank} for code, rank in zip(airports, solve_page_rank(airports, links))]
+    ranks = solve_page_rank(airports, Counter((row["dest"], row["origin"]) for row in delayed))
+    expected = [{"airport_code": code, "influence": rank} for code, rank in zip(airports, ranks)]
     assert_same_rows(jobs.airport_delay_influence(spark, data_dir), expected, tolerance=1e-8)
 
 

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tarmac.ml import scoring
 from tarmac.ml.inputs import INPUTS
 from tarmac.ml.training import BoostingSettings, SavedModel, TrainingSet, fit_features
+from tarmac.operators.features import Lookups
+from tarmac.plans.catalog import jobs_by_subject
 from tarmac.plans.inputs import Inputs
 from tarmac.plans.training import jobs
 from tarmac.schemas import MissingColumnsError
+from tarmac.storage import Folder
 from tests import awkward_data
-from tests.support import assert_same_rows, by_sql, column, rows_of, write_tables
+from tests.support import assert_same_rows, by_sql, column, rows_of, side_by_side, write_tables
 
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
@@ -32,6 +35,18 @@ def frame(table) -> pd.DataFrame:
     return result
 
 
+@pytest.fixture(scope="module")
+def output(spark, tmp_path_factory) -> Folder:
+    return Folder(spark, str(tmp_path_factory.mktemp("models")))
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, output):
+    """Gives a training job's result on the sample tables, with its default settings."""
+    outcomes = side_by_side(lambda job: job(spark, sample_dir, output.path), jobs_by_subject()["training"].values())
+    return lambda job: outcomes[job].result()
+
+
 @pytest.fixture(scope="module")
 def study(sample_dir) -> pd.DataFrame:
     return by_sql(sample_dir, "study_flights").to_pandas()
@@ -42,8 +57,8 @@ def test_rows(study) -> int:
     return sum(math.ceil(size / 5) for size in study.is_delayed.value_counts())
 
 
-def test_delay_classifier_ranks_held_out_flights_and_scores_alike_when_reloaded(spark, sample_dir, study, folder):
-    scored = jobs.train_delay_classifier(spark, sample_dir, folder.path)
+def test_delay_classifier_ranks_well_and_scores_alike_when_reloaded(spark, sample_dir, study, trained, output):
+    scored = trained(jobs.train_delay_classifier)
     scores = frame(scored)
     test = scores[scores.split == "test"]
     assert sorted(scores.row_id) == sorted(study.row_id)
@@ -59,15 +74,15 @@ def test_delay_classifier_ranks_held_out_flights_and_scores_alike_when_reloaded(
         "log_loss": -np.log(np.where(test.is_delayed, test.delay_prob, 1 - test.delay_prob)).mean(),
     }
     assert measured["auc"] >= 0.6 and measured["recall"] >= 0.35
-    assert (folder / "delay_classifier/delay_metrics.json").read_json() == [pytest.approx(measured)]
+    assert (output / "delay_classifier/delay_metrics.json").read_json() == [pytest.approx(measured)]
 
-    reloaded = Inputs(spark, sample_dir, model_dir=(folder / "delay_classifier").path)
+    reloaded = Inputs(spark, sample_dir, model_dir=(output / "delay_classifier").path)
     rescored = scoring.score_delay(reloaded.enriched, reloaded.models["binary"])
     assert_same_rows(rescored.select("row_id", "delay_prob"), scored.select("row_id", "delay_prob"))
 
 
-def test_bracket_classifier_recalls_the_brackets_better_than_chance(spark, sample_dir, study, folder):
-    scores = frame(jobs.train_bracket_classifier(spark, sample_dir, folder.path))
+def test_bracket_classifier_recalls_the_brackets_better_than_chance(study, trained, output):
+    scores = frame(trained(jobs.train_bracket_classifier))
     probabilities = scores[list(scoring.BRACKET_PROBS)].to_numpy()
     assert len(scores) == len(study)
     assert np.allclose(probabilities.sum(axis=1), 1)
@@ -76,33 +91,34 @@ def test_bracket_classifier_recalls_the_brackets_better_than_chance(spark, sampl
     test = scores[scores.split == "test"]
     recall = mean((rows.bracket_predicted == bracket).mean() for bracket, rows in test.groupby("delay_bracket"))
     assert recall >= 0.27
-    report = {line["label"]: line for line in (folder / "bracket_classifier/bracket_metrics.json").read_json()}
+    report = {line["label"]: line for line in (output / "bracket_classifier/bracket_metrics.json").read_json()}
     assert len(report) == 7 and report["macro avg"]["recall"] == pytest.approx(recall)
 
 
-def test_minutes_regressor_is_unbiased_and_ranks_held_out_flights(spark, sample_dir, folder):
-    scores = frame(jobs.train_delay_minutes_regressor(spark, sample_dir, folder.path))
+def test_minutes_regressor_is_unbiased_and_ranks_held_out_flights(trained, output):
+    scores = frame(trained(jobs.train_delay_minutes_regressor))
     train, test = scores[scores.split == "train"], scores[scores.split == "test"]
     assert scores.predicted_minutes.min() >= 0
     assert train.predicted_minutes.mean() == pytest.approx(train.delay_minutes.mean(), rel=0.1)
     assert auc(test.predicted_minutes, test.delay_minutes >= 15) >= 0.59
 
-    report = (folder / "delay_minutes_regressor/minutes_metrics.json").read_json()
+    report = (output / "delay_minutes_regressor/minutes_metrics.json").read_json()
     predictions = {"model": test.predicted_minutes, "training mean": train.delay_minutes.mean()}
     errors = {name: ((value - test.delay_minutes) ** 2).mean() ** 0.5 for name, value in predictions.items()}
     assert {line["predictor"]: line["rmse"] for line in report} == pytest.approx(errors)
 
 
-def test_attributions_of_a_trained_model_add_up_to_its_log_odds(spark, sample_dir):
-    scores = frame(jobs.explain_trained_classifier(spark, sample_dir))
+def test_attributions_of_a_trained_model_add_up_to_its_log_odds(trained):
+    scores = frame(trained(jobs.explain_trained_classifier))
     attributions = np.stack(scores.attributions)
-    assert np.allclose(scores.base_value + attributions.sum(axis=1), np.log(scores.delay_prob / (1 - scores.delay_prob)))
+    log_odds = np.log(scores.delay_prob / (1 - scores.delay_prob))
+    assert np.allclose(scores.base_value + attributions.sum(axis=1), log_odds)
     strongest = {INPUTS[position] for position in np.abs(attributions).mean(axis=0).argsort()[-6:]}
     assert strongest & {"dep_hour", "time_of_day"}
 
 
-def test_a_later_year_is_scored_with_its_new_routes(spark, sample_dir, study):
-    scores = frame(jobs.score_new_flights(spark, sample_dir)).sort_values("row_id")
+def test_a_later_year_is_scored_with_its_new_routes(study, trained):
+    scores = frame(trained(jobs.score_new_flights)).sort_values("row_id")
     past, new = study[study.year < 2023], study[study.year >= 2023].sort_values("row_id")
     known = set(zip(past.origin, past.dest))
     assert list(scores.row_id) == list(new.row_id)
@@ -130,33 +146,43 @@ def test_held_out_labels_do_not_influence_the_features(spark, awkward_dir, folde
     )
 
 
-def test_weather_gain_compares_two_models_on_one_split(spark, sample_dir, study, test_rows, folder):
-    results = {row["variant"]: row for row in rows_of(jobs.weather_feature_gain(spark, sample_dir, folder.path))}
+def test_weather_gain_compares_two_models_on_one_split(study, test_rows, trained, output):
+    results = {row["variant"]: row for row in rows_of(trained(jobs.weather_feature_gain))}
     for variant, input_count in (("with_weather", 23), ("without_weather", 17)):
-        result, stored = results[variant], frame((folder / f"weather_feature_gain/{variant}/test_scores").read())
+        result, stored = results[variant], frame((output / f"weather_feature_gain/{variant}/test_scores").read())
         assert (result["input_count"], result["test_rows"]) == (input_count, test_rows)
         assert result["train_rows"] == len(study) - test_rows
         assert 0.59 <= result["auc"] == pytest.approx(auc(stored.delay_prob, stored.is_delayed))
         assert result["auc_gain"] == pytest.approx(result["auc"] - results["without_weather"]["auc"])
 
 
-def test_tuning_retrains_and_saves_the_best_depth(spark, sample_dir, study, test_rows, folder):
-    results = rows_of(jobs.tune_delay_classifier(spark, sample_dir, folder.path))
+def test_tuning_retrains_and_saves_the_best_depth(study, test_rows, trained, output):
+    results = rows_of(trained(jobs.tune_delay_classifier))
     best, *others = sorted(results, key=lambda row: (-row["mean_auc"], row["max_depth"]))
     assert sorted(column(results, "max_depth")) == [3, 6, 8]
     assert all(row["min_auc"] <= row["mean_auc"] <= row["max_auc"] for row in results)
     assert set(column(results, "validated_rows")) == {len(study) - test_rows}
     assert best["is_best"] == 1 and all((row["is_best"], row["test_auc"]) == (0, None) for row in others)
 
-    stored = frame((folder / "tuned_classifier/test_scores").read())
+    stored = frame((output / "tuned_classifier/test_scores").read())
     assert 0.6 <= best["test_auc"] == pytest.approx(auc(stored.delay_prob, stored.is_delayed))
-    assert SavedModel.load(folder / "tuned_classifier").settings.max_depth == best["max_depth"]
+    assert SavedModel.load(output / "tuned_classifier").settings.max_depth == best["max_depth"]
+
+
+def test_a_model_is_not_loaded_with_the_lookups_of_another_training(spark, tiny_dir, folder):
+    jobs.score_new_flights(spark, tiny_dir, folder.path, rounds=1)
+    Lookups.fit(Inputs(spark, tiny_dir).study_flights, folder / "deployed_classifier/lookups")
+    with pytest.raises(ValueError, match="not those that its model was trained with"):
+        SavedModel.load(folder / "deployed_classifier")
 
 
 def toy_rows(spark, brackets: list[int]):
     rng = random.Random(5)
     values = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 0.5, 3.0]
-    rows = [(n, rng.choice(values), float(bracket + n % 3), bracket, 20.0 * bracket) for n, bracket in enumerate(brackets)]
+    rows = [
+        (row_id, rng.choice(values), float(bracket + row_id % 3), bracket, 20.0 * bracket)
+        for row_id, bracket in enumerate(brackets)
+    ]
     return spark.createDataFrame(rows, "row_id bigint, x double, y double, delay_bracket int, delay_minutes double")
 
 

@@ -1,6 +1,7 @@
 """The warehouse in Spark's catalog, and its copy behind JDBC."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarmac.plans.ingest.jobs import load_warehouse, open_warehouse
@@ -27,8 +28,9 @@ def test_a_load_replaces_every_year_and_is_found_again_by_a_new_catalog(spark, a
 def test_a_load_with_a_bad_airport_key_leaves_the_old_contents(spark, tiny_dir, folder, code):
     before = rows_of(load_warehouse(spark, tiny_dir, folder.path))
     inputs, warehouse = Inputs(spark, tiny_dir), open_warehouse(folder)
+    airports = inputs.airports.withColumn("airport_code", F.lit(code).cast("string"))
     with pytest.raises(InvalidLoadError):
-        warehouse.load(inputs.airports.withColumn("airport_code", F.lit(code).cast("string")), inputs.clean_flights.limit(1))
+        warehouse.load(airports, inputs.clean_flights.limit(1))
     assert_same_rows(warehouse.audit(), before)
 
 
@@ -42,6 +44,22 @@ def test_database_tables_come_back_unchanged_over_several_connections(spark, tin
     assert column(database.query('SELECT count(*) AS "n" FROM flights'), "n") == [expected.num_rows]
 
 
+def test_a_database_load_is_repeated_when_a_task_ran_twice(spark, tiny_dir, monkeypatch):
+    write, loads = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not loads:
+            write(writer, url, table, "append", properties)
+        loads.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = Database.from_session(spark)
+    database.replace("airports", Inputs(spark, tiny_dir).airports)
+    assert len(loads) == 2
+    assert_same_rows(database.table("airports"), by_sql(tiny_dir, "loaded_airports"))
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=URL_SETTING):
