@@ -65,10 +65,11 @@ def load_ensembles(model_trees: DataFrame, inputs: Sequence[str] = INPUTS) -> di
 
     trees = {name: [] for name in MODEL_CLASSES}
     for row in sorted(rows, key=lambda row: (row.round_no, row.tree_id)):
-        if not 0 <= row.class_no < MODEL_CLASSES[row.model_name]:
-            raise ValueError(f"tree {row.tree_id} votes for class {row.class_no} of the {row.model_name} model")
-        nodes = tuple(tree_math.Node(position[feature], *rest) for feature, *rest in row.nodes)
-        trees[row.model_name].append(tree_math.Tree(row.round_no, row.class_no, nodes))
+        classes = MODEL_CLASSES[row.model_name]
+        class_no = row.class_no if classes > 1 else 0
+        if class_no in range(classes):
+            nodes = tuple(tree_math.Node(position[feature], *rest) for feature, *rest in row.nodes)
+            trees[row.model_name].append(tree_math.Tree(row.round_no, class_no, nodes))
     return {name: Ensemble(tuple(inputs), MODEL_CLASSES[name], tuple(trees[name])) for name in trees}
 
 

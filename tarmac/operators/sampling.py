@@ -40,7 +40,9 @@ class _Cut(NamedTuple):
 
 def sample_exact(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement, or all rows if there are fewer."""
-    return df.where(_part_number(df, F.lit("all"), _draw_key("sample", seed), lambda size: [n]) < 1)
+    pool = df.withColumn("_stratum", F.lit(0))
+    part = _part_number(pool, F.col("_stratum"), _draw_key("sample", seed), lambda size: [n])
+    return pool.where(part < 1).drop("_stratum")
 
 
 def number_draws(sample: DataFrame, seed: int = SEED) -> DataFrame:

@@ -79,12 +79,12 @@ def export_dashboard_reports(spark: SparkSession, data_dir: str, output_dir: str
     exported = export_reports(tables, output_folder(spark, output_dir))
 
     def listing(name: str, rows: DataFrame) -> DataFrame:
-        flight_count = F.col("total_flights") if "total_flights" in rows.columns else F.lit(None).cast("bigint")
+        flight_count = F.col("total_flights") if "total_flights" in rows.columns else F.lit(None)
         return rows.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
-            F.sum(flight_count).alias("total_flights"),
+            F.sum(flight_count.cast("bigint")).alias("total_flights"),
         )
 
     return union_all(*[listing(name, rows) for name, rows in exported.items()])
@@ -107,10 +107,10 @@ def dashboard_reports(flights: DataFrame, airports: DataFrame, by_weather: DataF
 
 
 def export_reports(tables: Mapping[str, DataFrame], output: Folder) -> dict[str, DataFrame]:
-    """Write the reports to ``exports`` side by side, and return them as read back."""
+    """Write the reports to ``exports`` side by side, and return the text of their files as read back."""
 
     def export(name: str) -> DataFrame:
         csv_sink(tables[name], output / "exports" / name, order=REPORT_KEYS[name])
-        return read_export(output / "exports" / name, tables[name].schema)
+        return read_export(output / "exports" / name)
 
     return dict(zip(tables, run_together(output.spark, export, tables)))

@@ -38,7 +38,7 @@ class WeatherCache:
     def resume(self, wanted: DataFrame, fetch: Fetch) -> None:
         """Fetch and add those of the wanted airports that have no reading yet.
 
-        A failed request does not stop the download; the outcome of each is stored as ``last_requests``.
+        A failed request does not stop the download; ``failed_requests`` lists them afterwards.
         """
         pending = materialize(pending_airports(wanted, self.readings()))
         responses = fetch(pending)
@@ -53,6 +53,9 @@ class WeatherCache:
         summary = pending.select("airport_code").join(per_airport, "airport_code", "left").fillna(0)
         (self._folder / "last_download").write(summary)
 
+    def failed_requests(self) -> DataFrame:
+        return (self._folder / "last_requests").read().where(F.col("outcome") == "failed")
+
     def last_download(self) -> DataFrame:
         """The airports that the last ``resume`` asked for, with their requests, failures and new readings."""
         counts = "requests bigint, failed_requests bigint, readings bigint"

@@ -50,8 +50,9 @@ def in_periods_of(batch: DataFrame, column: str, day: Column, slack: tuple[int,
     It lets a scan of the history skip all other row groups, even if one record of the batch is years
     late. ``day`` is a row's day as a number. A batch that is scattered too widely just skips nothing.
     """
-    periods = batch.groupBy(F.floor(day / _DAYS_PER_PERIOD)).agg(F.min(column) + slack[0], F.max(column) + slack[1])
-    touched = sorted(periods.head(_MAX_PERIODS + 1))
+    # The bounds travel as text, which also carries dates that Python's and Java's calendars disagree on.
+    bounds = [(extreme(column) + shift).cast("string") for extreme, shift in zip((F.min, F.max), slack)]
+    touched = sorted(batch.groupBy(F.floor(day / _DAYS_PER_PERIOD)).agg(*bounds).head(_MAX_PERIODS + 1))
     if len(touched) > _MAX_PERIODS:
         return F.lit(True)
     stretches = []

@@ -31,7 +31,10 @@ DAYS = [
 ]
 HOURS = [0, 1, 2, 8, 9, 22, 23]
 HOT_FLIGHT = {"fl_date": "2022-01-01", "airline_code": "A1", "origin": "HUBA", "dest": "HUBB", "crs_dep_time": "830"}
-ODD_DATES = [None, "", "2022-02-30", "2022-1-1", " 2022-01-01", "2022-01-01\n", "2022-01-01T08", "0000-01-01"]
+ODD_DATES = [
+    *(None, "", "2022-02-30", "2022-1-1", " 2022-01-01", "2022-01-01\n", "2022-01-01T08"),
+    *("0000-01-01", "0019-05-01", "1582-10-10"),
+]
 ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x1p4", " 7 ", "+15", "4.5e1", ".5", "15.", "-0.0"]
 ODD_TIMES = [None, "8:05", "0835", "2400", "2399", "2500", "-5", "835.5", "1e12", "1.4e3"]
 

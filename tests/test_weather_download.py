@@ -96,6 +96,7 @@ def test_a_second_download_asks_only_for_airports_without_readings(archive, airp
     assert set(calls.entries()[first_calls:]) == {"BARREN", "DOWN"}
     assert sorted(column(cache.readings(), "airport_code")) == sorted(["PROMPT", "LIMITED", "GARBLED"] * 5)
     assert column(cache.last_download(), "failed_requests", order_by="airport_code") == [0, 1]
+    assert column(cache.failed_requests(), "airport_code") == ["DOWN"]
 
 
 def test_lanes_never_send_closer_together_than_the_pause():
