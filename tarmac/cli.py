@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (StageError, MissingColumnsError, FileNotFoundError) as error:
+    except (StageError, MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"tarmac: {error}") from error
 
 

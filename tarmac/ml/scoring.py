@@ -146,11 +146,11 @@ def loss_by_round(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
             if sums:
                 yield pa.RecordBatch.from_pylist(sums)
 
-    every_round = {(name, tree.round_no, 0, 0.0) for name, (trees, _) in staged.items() for tree in trees}
-    return (
-        rows.select(*models["binary"].input_columns(rows), *LABELS)
-        .mapInArrow(partial_losses, schema)
-        .unionByName(rows.sparkSession.createDataFrame(sorted(every_round), schema))
-        .groupBy("model_name", F.col("round_no").cast("int").alias("round_no"))
-        .agg(F.sum("flights").alias("flights"), ratio(F.sum("loss"), F.sum("flights")).alias("log_loss"))
+    sums = rows.select(*models["binary"].input_columns(rows), *LABELS).mapInArrow(partial_losses, schema)
+    # Every boosting round gets its row, even without flights.
+    for name, (trees, _) in staged.items():
+        rounds = F.explode(F.lit(sorted({tree.round_no for tree in trees})).cast("array<bigint>"))
+        sums = sums.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(name), rounds, F.lit(0), F.lit(0.0)))
+    return sums.groupBy("model_name", F.col("round_no").cast("int").alias("round_no")).agg(
+        F.sum("flights").alias("flights"), ratio(F.sum("loss"), F.sum("flights")).alias("log_loss")
     )

@@ -1,7 +1,10 @@
-"""From raw flight records and the airfield directory to typed rows. Cleaning flights needs no shuffle."""
+"""From raw flight records and the airfield directory to typed rows. Cleaning flights needs no shuffle.
+
+Nearly every job and micro-batch begins here, so the cleaning expressions are built only once.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -101,7 +104,8 @@ def clean_airports(raw: DataFrame, country: str = "US", types: Sequence[str] = A
     return project_airports(dedupe_keep_first(filter_airports(raw, country, types), ["iata_code"], "row_id"))
 
 
-def flight_rules() -> dict[str, Column]:
+@cache
+def flight_rules() -> Mapping[str, Column]:
     """The tests that a raw flight record must pass, by name and in order."""
     return {
         "operated": (F.col("cancelled") == 0) & (F.col("diverted") == 0),
@@ -131,21 +135,26 @@ def parse_departures(raw: DataFrame) -> DataFrame:
 
     A flight without a readable delay counts as on time.
     """
-    parsed = raw.withColumns(
-        {
-            "fl_date": F.col("fl_date").try_cast("date"),
-            "crs_dep_time": parsing.to_number(F.col("crs_dep_time")),
-            "dep_delay": delay_or_zero("dep_delay"),
-        }
-    )
-    return parsed.withColumns(
-        {
-            **clock.date_parts(F.col("fl_date")),
-            "dep_hour": clock.hhmm_to_hour(F.col("crs_dep_time")),
-            "is_delayed": delays.is_delayed(F.col("dep_delay")),
-            "delay_minutes": delays.delay_minutes(F.col("dep_delay")),
-        }
-    )
+    return raw.withColumns(_typed_departure()).withColumns(_departure_labels())
+
+
+@cache
+def _typed_departure() -> dict[str, Column]:
+    return {
+        "fl_date": F.col("fl_date").try_cast("date"),
+        "crs_dep_time": parsing.to_number(F.col("crs_dep_time")),
+        "dep_delay": delay_or_zero("dep_delay"),
+    }
+
+
+@cache
+def _departure_labels() -> dict[str, Column]:
+    return {
+        **clock.date_parts(F.col("fl_date")),
+        "dep_hour": clock.hhmm_to_hour(F.col("crs_dep_time")),
+        "is_delayed": delays.is_delayed(F.col("dep_delay")),
+        "delay_minutes": delays.delay_minutes(F.col("dep_delay")),
+    }
 
 
 def delay_or_zero(field: str) -> Column:
@@ -161,15 +170,20 @@ def clean_departures(raw: DataFrame) -> DataFrame:
 def clean_flights(raw: DataFrame) -> DataFrame:
     """Typed rows of operated flights. Columns beside the record's own, such as ``row_id``, pass through."""
     require_columns(raw, FLIGHT_RECORD, "the flight feed")
+    return normalize_columns(clean_departures(raw).withColumns(_repaired_details()))
+
+
+@cache
+def _repaired_details() -> dict[str, Column]:
+    """NaN becomes null, an unknown arrival delay or cause becomes 0, and the airline's name is tidied."""
     doubles = [name for name, data_type in FLIGHT_RECORD.items() if data_type == "double"]
     measures = {name: parsing.nan_to_null(F.col(name)) for name in doubles if name not in UNUSED_FIELDS}
-    repairs = {
+    return {
         **measures,
         **{cause: or_zero(measures[cause]) for cause in DELAY_CAUSES},
         "arr_delay": delay_or_zero("arr_delay"),
         "airline": parsing.clean_airline_name(F.col("airline")),
     }
-    return normalize_columns(clean_departures(raw).withColumns(repairs))
 
 
 def normalize_columns(flights: DataFrame) -> DataFrame:
@@ -190,9 +204,9 @@ def exclude_years(flights: DataFrame, years: Sequence[int] = PANDEMIC_YEARS) ->
 
 def study_flights(flights: DataFrame, excluded_years: Sequence[int] = PANDEMIC_YEARS) -> DataFrame:
     """The clean flights and columns that all features and reports start from."""
-    return fill_unknown_hour(exclude_years(flights, excluded_years).select(*STUDY_COLUMNS))
+    return fill_unknown_hour(exclude_years(flights, excluded_years).selectExpr(*STUDY_COLUMNS))
 
 
 def study_flights_from_raw(raw: DataFrame, excluded_years: Sequence[int] = PANDEMIC_YEARS) -> DataFrame:
     """``study_flights(clean_flights(raw))``, without reading or parsing the excluded years."""
-    return fill_unknown_hour(clean_flights(raw.where(dated_outside(excluded_years))).select(*STUDY_COLUMNS))
+    return fill_unknown_hour(clean_flights(raw.where(dated_outside(excluded_years))).selectExpr(*STUDY_COLUMNS))

@@ -18,7 +18,7 @@ from tarmac.storage import checkpoint, materialize
 
 DAMPING = 0.85
 
-_STEPS_PER_CYCLE = 12
+_STEPS_PER_CYCLE = 6
 
 
 def _airports(routes: DataFrame) -> DataFrame:

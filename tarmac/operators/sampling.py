@@ -24,8 +24,9 @@ SEED = 42
 SAMPLE_SIZE = 50_000
 TEST_SHARE = 0.2
 
-_BITS_PER_PASS = 12
-_CELLS_PER_PASS = 2**_BITS_PER_PASS
+# Each pass narrows a cut down by ten bits, until few enough keys are left to look at them one by one.
+_BITS_PER_PASS = 10
+_FEW_KEYS = 4096
 _MAX_CUTS = 64
 
 
@@ -95,7 +96,7 @@ def _part_number(
     while cuts and shift > 0:
         leading_bits = F.shiftright("key", shift)
         near_a_cut = [F.col("stratum").eqNullSafe(cut.stratum) & (leading_bits == cut.cell) for cut in cuts]
-        few_left = all(cut.size <= _CELLS_PER_PASS for cut in cuts)
+        few_left = all(cut.size <= _FEW_KEYS for cut in cuts)
         shift = 0 if few_left else max(shift - _BITS_PER_PASS, 0)
         finer = _count_cells(keyed.where(reduce(or_, near_a_cut)), shift, parent=leading_bits)
         cuts = [_locate(cut.stratum, finer[cut.stratum, cut.cell], cut.rank) for cut in cuts]
@@ -109,7 +110,7 @@ def _count_cells(keyed: DataFrame, shift: int, parent: Column | None = None) ->
     groups = ["stratum"] if parent is None else ["stratum", parent]
     counts = keyed.groupBy(*groups, F.shiftright("key", shift)).count()
     cells = defaultdict(list)
-    for *group, cell, count in collect_at_most(counts, _MAX_CUTS * _CELLS_PER_PASS, "key ranges"):
+    for *group, cell, count in collect_at_most(counts, _MAX_CUTS * _FEW_KEYS, "key ranges"):
         cells[group[0] if parent is None else tuple(group)].append((cell, count))
     return {group: sorted(pairs) for group, pairs in cells.items()}
 

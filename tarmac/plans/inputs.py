@@ -32,6 +32,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def optional_table(self, name: str) -> DataFrame:
+        return read_optional_table(self.spark, self.data_dir, name)
+
     @cached_property
     def raw_flights(self) -> DataFrame:
         return self.table("raw_flights")
@@ -56,14 +59,17 @@ class Inputs:
     @cached_property
     def readings(self) -> DataFrame:
         """The cached weather readings; none if nothing has been downloaded yet."""
-        return read_optional_table(self.spark, self.data_dir, "weather_cache")
+        return self.optional_table("weather_cache")
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """The ``holiday_dates`` table, or else the US federal holidays of the years with flights."""
+        return self.calendar_for(self.study_flights)
+
+    def calendar_for(self, flights: DataFrame) -> DataFrame:
+        """The ``holiday_dates`` table, or else the US federal holidays of these flights' years."""
         if has_table(self.spark, self.data_dir, "holiday_dates"):
             return self.table("holiday_dates")
-        return federal_holidays(self.clean_flights)
+        return federal_holidays(flights)
 
     @cached_property
     def lookups(self) -> Lookups:

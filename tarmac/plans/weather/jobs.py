@@ -122,7 +122,7 @@ def airport_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
 def choose_archive(inputs: Inputs, archive_url: str | None) -> Fetch:
     if archive_url:
         return WeatherArchive(HttpTransport(archive_url)).fetch
-    return recorded_archive(inputs.table("weather_responses"))
+    return recorded_archive(inputs.optional_table("weather_responses"))
 
 
 def resume_download(

@@ -101,7 +101,7 @@ class Workflow:
 
     def features(self) -> None:
         flights = study_flights(self.warehouse.table("flights"))
-        calendar = (self.output / "holiday_dates").store(self.inputs.calendar)
+        calendar = (self.output / "holiday_dates").store(self.inputs.calendar_for(flights))
         (self.output / "feature_matrix").write(feature_matrix(flights, calendar, self.output / "feature_lookups"))
 
     def weather(self) -> None:
@@ -164,6 +164,7 @@ class Workflow:
         position = STAGES.index(stage)
         settings = {
             "clean": str(self.inputs.data_dir),
+            "weather": self.archive_url is not None,
             "train": asdict(self.settings),
             "explain": self.sample_size,
             "export": self.database is not None,

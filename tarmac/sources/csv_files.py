@@ -43,6 +43,7 @@ def csv_sink(df: DataFrame, folder: Folder, order: Sequence[str] = ()) -> None:
 
     With ``order``, the part files hold the rows in that order by file name; a small export is one file.
     """
+    folder.check_replaceable()
     rows = df.orderBy(*order) if order else df
     rows.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder.path)
 

@@ -81,7 +81,7 @@ def parse_lines(inspected: DataFrame) -> DataFrame:
             *layout,
             F.posexplode(F.transform(chunk_starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))),
         )
-        .repartition(_parse_tasks(inspected), "file_id", "pos")
+        .repartition("file_id", "pos")
         .select(*layout, F.col("pos").alias("chunk"), F.posexplode("col").alias("place", "line"))
         .withColumn("line_no", F.col("chunk") * _LINES_PER_CHUNK + F.col("place") + 1)
         .where((F.col("line_no") > F.col("header_line")) & (F.col("line") != ""))
@@ -134,11 +134,6 @@ def audit_files(inspected: DataFrame) -> DataFrame:
     return audited.withColumns({name: or_zero(name) for name in ("good_lines", "bad_lines")})
 
 
-def _parse_tasks(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _header_names(line: Column) -> Column:
     """The names in lower case; none if the quoting is broken. Declared names are ASCII, so only that is folded."""
     folded = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)

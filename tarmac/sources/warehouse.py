@@ -132,6 +132,7 @@ class Warehouse:
         """Replace a table's contents. Rows with overlong text are set aside, never cut short."""
         require_columns(rows, TABLES[table], f"the load of {table}")
         name = self._declare(table)
+        (self._folder / table).check_replaceable()
         (self._folder / "rejected" / table).write(rows.where(~fits(table)).select(*TABLES[table]))
         rows.where(fits(table)).select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 

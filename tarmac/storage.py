@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tarmac.session import run_together, runs_in_one_process
 
+# What Spark leaves in a table's folder: part files, partitions, and the markers and drafts of its committers.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 _WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -56,8 +58,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def check_replaceable(self) -> None:
+        """Stop if anything but a table written by Spark lies here, so that a mistaken path loses no files."""
+        file_system, path = self._resolve()
+        if file_system.exists(path):
+            own_files = file_system.globStatus((self / _SPARK_OUTPUT)._resolve()[1]) or []
+            if len(own_files) < len(file_system.listStatus(path)):
+                raise FileExistsError(f"{self.path} holds files that are no part of a table, so it is not replaced")
+
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the folder's table with ``df``, as Parquet."""
+        self.check_replaceable()
         writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **_WRITE_SUCCESS_MARKER)
         writer.parquet(self.path, partitionBy=list(partition_by) or None)
 

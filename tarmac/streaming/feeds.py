@@ -27,6 +27,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every shuffle partition has a state store, which is opened and committed in every batch.
+_MOST_STORES_PER_CORE = 4
+
 # A query copies the session's settings as it starts, so queries start one at a time.
 _STARTING = threading.Lock()
 
@@ -57,7 +60,9 @@ def read_landing(landing: Folder, schema) -> DataFrame:
 
 def start(writer: DataStreamWriter, folder: Folder) -> StreamingQuery:
     """Start a streaming query that keeps its progress in ``folder``, and goes on from there after a stop."""
-    with _STARTING, session_settings(folder.spark, _STATE_ON_DISK):
+    spark, partitions = folder.spark, "spark.sql.shuffle.partitions"
+    stores = min(int(spark.conf.get(partitions)), _MOST_STORES_PER_CORE * spark.sparkContext.defaultParallelism)
+    with _STARTING, session_settings(spark, {**_STATE_ON_DISK, partitions: str(stores)}):
         return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
 
 

@@ -19,7 +19,7 @@ from tarmac.session import run_together
 from tarmac.sources import deliveries, warehouse
 from tarmac.sources.batch_tables import BatchTable, KeyedTable
 from tarmac.storage import Folder, checkpoint
-from tarmac.streaming.increments import current_flights, flight_changes, on_dates_of
+from tarmac.streaming.increments import current_flights, flight_changes, in_periods_of, on_dates_of
 
 EPISODE_GAP_MINUTES = 60
 
@@ -51,16 +51,13 @@ class FlightFileLoad:
         inspected = deliveries.inspect_files(files, known)
         verdicts = self.files.append(deliveries.file_verdicts(inspected), batch)
         refused = verdicts.where(F.col("status").isin("empty", "bad_header")).select("file_id", "status")
-        parsed = deliveries.parse_lines(inspected).persist()
+        parsed = checkpoint(deliveries.parse_lines(inspected))
         outputs = {
             self.flights: cleaning.fill_unknown_hour(cleaning.clean_flights(deliveries.good_records(parsed))),
             self.bad_lines: deliveries.bad_lines(parsed),
             self.bad_files: files.join(refused, "file_id"),
         }
-        try:
-            run_together(files.sparkSession, lambda table: table.append(outputs[table], batch), outputs)
-        finally:
-            parsed.unpersist()
+        run_together(files.sparkSession, lambda table: table.append(outputs[table], batch), outputs)
 
     def read(self) -> DataFrame:
         return self.flights.read()
@@ -156,40 +153,11 @@ class DisruptionEpisodes:
         return raw.writeStream.foreachBatch(self.apply)
 
     def apply(self, raw: DataFrame, batch: int) -> None:
-        delayed = with_scheduled_minute(cleaning.clean_departures(raw).where(F.col("is_delayed") == 1))
-        minutes = delayed.groupBy("origin", F.col("minute").alias("first_minute")).agg(
-            F.max("minute").alias("last_minute"),
-            F.count("*").alias("delayed_flights"),
-            F.sum("delay_minutes").alias("total_delay_minutes"),
-        )
-        # Joining within each day first leaves a hub at most a few spells per day for the window across days.
-        day = F.floor(F.col("first_minute") / clock.MINUTES_PER_DAY)
-        fresh = checkpoint(self._join_close(minutes.withColumn("day", day), ["origin", "day"]).drop("day"))
-
-        low, high = fresh.agg(F.min("first_minute") - self._gap, F.max("last_minute") + self._gap).first()
-        # A spell's last minute never falls from one version to the next, so this keeps its newest one.
-        nearby = self.spells.versions(before=batch).where(
-            (F.col("last_minute") >= low) & (F.col("first_minute") <= high)
-        )
-        stored = self.spells.newest(nearby).where(~F.col("is_deleted")).select(*fresh.columns)
-
-        candidates = union_all(fresh.withColumn("is_fresh", F.lit(True)), stored.withColumn("is_fresh", F.lit(False)))
-        whole_run = Window.partitionBy("origin", "run")
-        first_minute = F.col("first_minute")
-        changes = (
-            self._number_runs(candidates, ["origin"])
-            .select(
-                "origin",
-                "first_minute",
-                "is_fresh",
-                (first_minute > F.min(first_minute).over(whole_run)).alias("is_deleted"),
-                F.max("is_fresh").over(whole_run).alias("has_changed"),
-                *[total.over(whole_run).alias(name) for name, total in self._totals().items()],
-            )
-            .where(F.col("has_changed") & ~(F.col("is_fresh") & F.col("is_deleted")))
-            .dropDuplicates(self.spells.keys)
-        )
-        self.spells.merge(changes, batch)
+        fresh = checkpoint(self._spells_within_days(raw))
+        # A spell's last minute never falls from one version to the next, so its newest one is always near.
+        is_near = in_periods_of(fresh, "first_minute", self._day(), (-self._gap, self._gap), until="last_minute")
+        stored = self.spells.newest(self.spells.versions(before=batch).where(is_near)).where(~F.col("is_deleted"))
+        self.spells.merge(self._changes(fresh, stored.select(*fresh.columns)), batch)
 
     def read(self, min_flights: int = 2) -> DataFrame:
         return (
@@ -204,6 +172,10 @@ class DisruptionEpisodes:
             )
         )
 
+    @staticmethod
+    def _day() -> Column:
+        return F.floor(F.col("first_minute") / clock.MINUTES_PER_DAY)
+
     @staticmethod
     def _totals() -> dict[str, Column]:
         return {
@@ -219,7 +191,33 @@ class DisruptionEpisodes:
         opens_run = F.col("first_minute") > reached + self._gap
         return spells.withColumn("run", opens_run).withColumn("run", F.count_if("run").over(in_order))
 
-    def _join_close(self, spells: DataFrame, keys: list[str]) -> DataFrame:
-        totals = [total.alias(name) for name, total in self._totals().items()]
-        runs = self._number_runs(spells, keys).groupBy(*keys, "run")
-        return runs.agg(F.min("first_minute").alias("first_minute"), *totals).drop("run")
+    def _spells_within_days(self, raw: DataFrame) -> DataFrame:
+        """The batch's own spells, cut at midnight. That leaves even a hub at most a few dozen per day."""
+        delayed = with_scheduled_minute(cleaning.clean_departures(raw).where(F.col("is_delayed") == 1))
+        minutes = delayed.groupBy("origin", F.col("minute").alias("first_minute")).agg(
+            F.max("minute").alias("last_minute"),
+            F.count("*").alias("delayed_flights"),
+            F.sum("delay_minutes").alias("total_delay_minutes"),
+        )
+        runs = self._number_runs(minutes.withColumn("day", self._day()), ["origin", "day"])
+        totals = {"first_minute": F.min("first_minute"), **self._totals()}
+        spells = runs.groupBy("origin", "day", "run").agg(*[total.alias(name) for name, total in totals.items()])
+        return spells.drop("day", "run")
+
+    def _changes(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each run with a fresh spell as one spell, and a deletion of every stored spell that it swallows."""
+        spells = union_all(fresh.withColumn("is_fresh", F.lit(True)), stored.withColumn("is_fresh", F.lit(False)))
+        whole_run = Window.partitionBy("origin", "run")
+        return (
+            self._number_runs(spells, ["origin"])
+            .select(
+                "origin",
+                "first_minute",
+                "is_fresh",
+                (F.col("first_minute") > F.min("first_minute").over(whole_run)).alias("is_deleted"),
+                F.max("is_fresh").over(whole_run).alias("has_changed"),
+                *[total.over(whole_run).alias(name) for name, total in self._totals().items()],
+            )
+            .where(F.col("has_changed") & ~(F.col("is_fresh") & F.col("is_deleted")))
+            .dropDuplicates(self.spells.keys)
+        )

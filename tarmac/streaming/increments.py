@@ -44,14 +44,18 @@ _DAYS_PER_PERIOD = 30
 _MAX_PERIODS = 120
 
 
-def in_periods_of(batch: DataFrame, column: str, day: Column, slack: tuple[int, int] = (0, 0)) -> Column:
-    """A test that ``column`` lies in a stretch of time that the batch touches, widened by ``slack``.
+def in_periods_of(
+    batch: DataFrame, column: str, day: Column, slack: tuple[int, int] = (0, 0), until: str | None = None
+) -> Column:
+    """A test that a row's time lies in a stretch that the batch touches, widened by ``slack``.
 
     It lets a scan of the history skip all other row groups, even if one record of the batch is years
-    late. ``day`` is a row's day as a number. A batch that is scattered too widely just skips nothing.
+    late. A row's time is ``column``, or runs from there to ``until``; ``day`` is its day as a number. A
+    batch that is scattered too widely just skips nothing.
     """
+    first, last = F.col(column), F.col(until or column)
     # The bounds travel as text, which also carries dates that Python's and Java's calendars disagree on.
-    bounds = [(extreme(column) + shift).cast("string") for extreme, shift in zip((F.min, F.max), slack)]
+    bounds = [(F.min(first) + slack[0]).cast("string"), (F.max(last) + slack[1]).cast("string")]
     touched = sorted(batch.groupBy(F.floor(day / _DAYS_PER_PERIOD)).agg(*bounds).head(_MAX_PERIODS + 1))
     if len(touched) > _MAX_PERIODS:
         return F.lit(True)
@@ -60,7 +64,7 @@ def in_periods_of(batch: DataFrame, column: str, day: Column, slack: tuple[int,
         if stretches and stretches[-1][0] == period - 1:
             _, low, _ = stretches.pop()
         stretches.append((period, low, high))
-    return reduce(or_, [F.col(column).between(low, high) for _, low, high in stretches], F.lit(False))
+    return reduce(or_, [(last >= low) & (first <= high) for _, low, high in stretches], F.lit(False))
 
 
 def on_dates_of(batch: DataFrame, column: str) -> Column:

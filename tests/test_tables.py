@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarmac import storage
-from tarmac.plans.features.jobs import feature_matrix
 from tarmac.plans.ingest import jobs
-from tarmac.plans.weather.jobs import flight_weather
+from tarmac.plans.weather.jobs import weather_enrichment
 from tarmac.schemas import MissingColumnsError
 from tarmac.session import session_settings
 from tarmac.sources.csv_files import csv_scan
@@ -64,11 +63,23 @@ def test_cleaning_replaces_its_output_and_quarantines_unreadable_dates(spark, ti
     assert column((folder / "quarantine/undated_flights").read(), "row_id") == [2]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tiny_dir, tmp_path):
+    notes = tmp_path / "clean_airports" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        jobs.clean_airports(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        storage.Folder(spark, str(notes)).write(spark.range(1))
+    assert notes.read_text() == "keep me"
+
+
 def test_holidays_and_weather_are_optional_inputs(spark, tmp_path):
     days = ["2019-07-01", "2019-07-02", "2019-07-06", "2019-07-07", "2019-12-31"]
     data_dir = write_tables(tmp_path, raw_flights=flight_records(*[{"fl_date": day} for day in days]))
-    assert column(feature_matrix(spark, data_dir), "is_holiday", order_by="row_id") == [0, 1, 1, 0, 0]
-    assert column(flight_weather(spark, data_dir), "temperature") == [15.0] * 5
+    enriched = weather_enrichment(spark, data_dir)
+    assert column(enriched, "is_holiday", order_by="row_id") == [0, 1, 1, 0, 0]
+    assert column(enriched, "temperature") == [15.0] * 5
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
