@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import time_of_day
 from tarmac.functions.numeric import map_labels, ratio, ratio_or_zero
 from tarmac.operators.holidays import holiday_flag
-from tarmac.operators.joins import Lookup, attach_to_flights
+from tarmac.operators.joins import Lookup, attach_to_flights, combine_large
 from tarmac.operators.relational import running_totals, stack
 from tarmac.operators.weather import finish_enrichment, weather_lookup
 from tarmac.schemas import ROUTE, ddl
@@ -118,7 +118,8 @@ class Lookups:
 
         An unseen key gets the overall delay rate, no traffic and the code -1.
         """
-        joined = attach_to_flights(flights, *map(self._lookup, _LOOKUPS), *others)
+        own = combine_large(flights, [self._lookup(name) for name in _LOOKUPS])
+        joined = attach_to_flights(flights, *own, *others)
         unseen = {
             "airline_delay_rate": self.overall_rate,
             "route_delay_rate": self.overall_rate,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.numeric import is_among
 
 # A lookup is broadcast up to this many rows, some tens of megabytes. Its size on disk would be a poor
-# guide: hourly weather takes about thirty times as much memory as Parquet.
+# guide: an hour of weather takes a few bytes as Parquet, and about a hundred in a hash table.
 BROADCAST_ROWS_SETTING = "spark.tarmac.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
@@ -50,6 +50,21 @@ def attach_to_flights(flights: DataFrame, *lookups: Lookup, how: str = "left") -
     return joined.selectExpr(*flights.columns, *added)
 
 
+def combine_large(flights: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """Turn the lookups that cannot be broadcast into one, so that the flights are shuffled only once.
+
+    They are joined to the flights' distinct key combinations, which pays if those are far fewer than flights.
+    """
+    large = [lookup for lookup in lookups if not lookup.fits_broadcast()]
+    if len(large) < 2:
+        return list(lookups)
+    keys = list(dict.fromkeys(key for lookup in large for key in lookup.keys))
+    combined = flights.select(*keys).distinct()
+    for lookup in large:
+        combined = attach(combined, lookup.table.hint("merge"), lookup.keys)
+    return [*filter(Lookup.fits_broadcast, lookups), Lookup(combined, keys)]
+
+
 def attach(groups: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup to rows that are aggregated already, where a pass to find hot keys would not pay.
 

@@ -13,6 +13,7 @@ from tarmac.functions.clock import hour_number, hour_to_timestamp
 from tarmac.functions.delays import delay_bracket, is_severe_weather
 from tarmac.functions.numeric import flag, or_zero, percent, ratio
 from tarmac.functions.parsing import nan_to_null
+from tarmac.operators.cleaning import PANDEMIC_YEARS
 from tarmac.operators.joins import Lookup, attach_to_flights
 from tarmac.operators.relational import top_k_by_count
 from tarmac.operators.reports import delay_tallies
@@ -42,6 +43,13 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: nan_to_null(F.col(name)) for name in WEATHER_MEASURES})
 
 
+def in_study_years(readings: DataFrame, excluded_years: Sequence[int] = PANDEMIC_YEARS) -> DataFrame:
+    """The readings that a study flight can match. Date ranges, unlike a test on the year, reach the scan."""
+    for year in excluded_years:
+        readings = readings.where(~F.col("fl_date").between(f"{year:04d}-01-01", f"{year:04d}-12-31"))
+    return readings
+
+
 def weather_hourly(readings: DataFrame, keys: Sequence[str] = AIRPORT_HOUR) -> DataFrame:
     """One row per airport hour: mean temperature and cloud, total rain, worst wind and weather code."""
     hourly = (

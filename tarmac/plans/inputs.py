@@ -10,6 +10,7 @@ from tarmac.operators import cleaning
 from tarmac.operators.features import Lookups, enrich
 from tarmac.operators.holidays import federal_holidays, holidays_in_years
 from tarmac.operators.sampling import sample_exact
+from tarmac.operators.weather import in_study_years
 from tarmac.sources.tables import has_table, read_optional_table, read_table
 from tarmac.storage import Folder, scratch_folder
 
@@ -61,6 +62,10 @@ class Inputs:
         """The cached weather readings; none if nothing has been downloaded yet."""
         return self.optional_table("weather_cache")
 
+    @cached_property
+    def study_readings(self) -> DataFrame:
+        return in_study_years(self.readings)
+
     @cached_property
     def calendar(self) -> DataFrame:
         return self.calendar_for(self.study_flights)
@@ -85,11 +90,11 @@ class Inputs:
     @cached_property
     def enriched(self) -> DataFrame:
         """The feature matrix with cached weather and both labels."""
-        return enrich(self.study_flights, self.lookups, self.holidays, self.readings)
+        return enrich(self.study_flights, self.lookups, self.holidays, self.study_readings)
 
     def enriched_sample(self, size: int, seed: int) -> DataFrame:
         """A sample of ``enriched``. It is drawn before the joins, but its statistics cover all flights."""
-        return enrich(sample_exact(self.study_flights, size, seed), self.lookups, self.holidays, self.readings)
+        return enrich(sample_exact(self.study_flights, size, seed), self.lookups, self.holidays, self.study_readings)
 
     @cached_property
     def models(self) -> dict[str, Ensemble]:

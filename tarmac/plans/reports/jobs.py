@@ -68,14 +68,14 @@ def delay_reasons_melted(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality by the strength of rain and of wind at departure."""
     inputs = Inputs(spark, data_dir)
-    return reports.weather_impact(weather_tallies(inputs.study_flights, inputs.readings))
+    return reports.weather_impact(weather_tallies(inputs.study_flights, inputs.study_readings))
 
 
 def export_dashboard_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the eight dashboard reports as sorted, headed CSV, and list what the files hold."""
     inputs = Inputs(spark, data_dir)
     flights = materialize(inputs.study_flights.drop("row_id", "day_of_month", "crs_elapsed_time"))
-    tables = dashboard_reports(flights, inputs.airports, weather_tallies(flights, inputs.readings))
+    tables = dashboard_reports(flights, inputs.airports, weather_tallies(flights, inputs.study_readings))
     exported = export_reports(tables, output_folder(spark, output_dir))
 
     def listing(name: str, rows: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def weather_enrichment(
     fetch = choose_archive(inputs, archive_url)
     download = partial(resume_download, inputs.study_flights, inputs.airports, inputs.readings, fetch, output)
     cache, lookups = run_together(spark, call, [download, lambda: inputs.lookups])
-    enriched = enrich(inputs.study_flights, lookups, inputs.holidays, cache.readings())
+    enriched = enrich(inputs.study_flights, lookups, inputs.holidays, weather.in_study_years(cache.readings()))
     return (output / "weather_enrichment").store(enriched)
 
 
@@ -91,7 +91,7 @@ def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study flight's weather at its origin and departure hour, with mild defaults for gaps."""
     inputs = Inputs(spark, data_dir)
-    matched = weather.join_weather(inputs.study_flights, inputs.readings)
+    matched = weather.join_weather(inputs.study_flights, inputs.study_readings)
     return matched.select("row_id", "has_weather", *weather.WEATHER_DEFAULTS)
 
 
@@ -116,7 +116,7 @@ def weather_cache_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport, how much more often flights leave late in severe weather than in calm weather."""
     inputs = Inputs(spark, data_dir)
-    return weather.airport_weather_sensitivity(weather.weather_tallies(inputs.study_flights, inputs.readings))
+    return weather.airport_weather_sensitivity(weather.weather_tallies(inputs.study_flights, inputs.study_readings))
 
 
 def choose_archive(inputs: Inputs, archive_url: str | None) -> Fetch:

@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, and the two ways of cutting lineage.
 
-Everything goes through Hadoop's file system API, so a path may be local, HDFS or an object store.
+Everything goes through Hadoop's file system API, so a path may be local, HDFS or an object store. Only
+``publish_as`` needs a file system that renames atomically, as Spark's own stream checkpoints do.
 """
 
 from __future__ import annotations
@@ -80,10 +81,10 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
-    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return it as read back."""
-        self.write(df, partition_by)
-        return self.read(df.schema).select(*df.columns)
+        self.write(df)
+        return self.read(df.schema)
 
     def write_json(self, value: Any) -> None:
         file_system, path = self._resolve()

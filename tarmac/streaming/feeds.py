@@ -43,8 +43,8 @@ class Feed(NamedTuple):
     def batches(self, count: int = DEFAULT_BATCHES, after: int | None = None) -> Iterator[tuple[int, DataFrame]]:
         """The rows beyond ``after`` in up to ``count`` batches of like size, each with its last position."""
         waiting = self.rows if after is None else self.rows.where(self.position > after)
-        quantiles = [batch / count for batch in range(1, count + 1)]
-        cuts, last = waiting.agg(F.percentile_approx(self.position, quantiles), F.max(self.position)).first()
+        quantiles = F.percentile_approx(self.position, [batch / count for batch in range(1, count + 1)], 100 * count)
+        cuts, last = waiting.agg(quantiles, F.max(self.position)).first()
         if last is None:
             return
         inner_cuts = {cut for cut in cuts[:-1] if cut < last and (after is None or cut > after)}

@@ -32,7 +32,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 def test_network_size_is_within_five_percent_and_comes_from_small_sketches(spark, data_dir, folder):
     periods = defaultdict(list)
     for flight in rows_of(by_sql(data_dir, "clean_flights")):
-        for period in (f"{flight['fl_date']:%Y-%m}", f"{flight['fl_date']:%Y}", "all"):
+        year, month, _ = flight["fl_date"].isoformat().split("-")
+        for period in (f"{year}-{month}", year, "all"):
             periods[period].append(flight)
 
     estimates = rows_of(jobs.approx_network_size(spark, data_dir, folder.path))

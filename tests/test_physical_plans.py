@@ -2,6 +2,7 @@
 
 import re
 
+from tarmac.operators.joins import BROADCAST_ROWS_SETTING
 from tarmac.plans.catalog import all_jobs
 from tarmac.session import session_settings
 from tests.support import physical_plan
@@ -29,6 +30,12 @@ def test_a_report_reads_only_its_columns_and_shuffles_only_partial_sums(spark, t
     assert shuffles(plan) == 1 and plan.index("Exchange") < plan.index("partial_count")
 
 
+def test_flights_are_shuffled_once_for_all_large_lookups_and_once_for_weather(spark, tiny_dir):
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        plan = plan_of(spark, tiny_dir, "model_inputs")
+    assert len(re.findall(r"SortMergeJoin .*_salt", plan)) == 2 and "Broadcast" not in plan
+
+
 def test_both_models_score_in_one_exchange_with_python(spark, tiny_dir):
     assert plan_of(spark, tiny_dir, "batch_score").count("EvalPython") == 1
 

@@ -76,8 +76,8 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tiny_dir, tmp_path):
 
 def test_holidays_and_weather_are_optional_inputs(spark, tmp_path):
     days = ["2019-07-01", "2019-07-02", "2019-07-06", "2019-07-07", "2019-12-31"]
-    data_dir = write_tables(tmp_path, raw_flights=flight_records(*[{"fl_date": day} for day in days]))
-    enriched = weather_enrichment(spark, data_dir)
+    records = flight_records(*[{"fl_date": day} for day in days])
+    enriched = weather_enrichment(spark, write_tables(tmp_path, raw_flights=records, raw_airports=[]))
     assert column(enriched, "is_holiday", order_by="row_id") == [0, 1, 1, 0, 0]
     assert column(enriched, "temperature") == [15.0] * 5
 
