@@ -49,7 +49,8 @@ def finite_or_null(value: Column) -> Column:
 
 
 def token_to_null(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    """Searching an array keeps the generated code short when this is applied to dozens of columns."""
+    return F.when(~F.array_contains(F.split(F.lit(",".join(NULL_TOKENS)), ","), text), text)
 
 
 def strip(text: Column) -> Column:

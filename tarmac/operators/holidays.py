@@ -73,7 +73,9 @@ def holiday_flag(flights: DataFrame, holidays: DataFrame, days: int = HOLIDAY_WI
     """Add ``is_holiday``: 1 if ``fl_date`` is at most ``days`` from one of the holidays."""
     dates = collect_at_most(holidays.select(F.unix_date("holiday_date")), MAX_HOLIDAYS, "holidays")
     busy_days = sorted({date + offset for (date,) in dates for offset in range(-days, days + 1)})
-    return flights.withColumn("is_holiday", flag(is_among("unix_date(fl_date)", busy_days)))
+    # Days are compared in hours, as longs. For ints Spark generates a switch too large for the JVM to compile.
+    is_busy = is_among("unix_date(fl_date) * 24L", [day * 24 for day in busy_days])
+    return flights.withColumn("is_holiday", flag(is_busy))
 
 
 def holiday_impact(flights: DataFrame, calendar: DataFrame, days: int = HOLIDAY_WINDOW_DAYS) -> DataFrame:

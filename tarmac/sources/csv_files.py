@@ -30,12 +30,14 @@ def csv_scan(spark: SparkSession, path: str, columns: Columns, multi_line: bool
     Other columns are ignored, a missing one stops the job, and text that cannot be cast is null.
     If ``row_id`` is wanted and the file has none, rows are numbered from 1 in file order. ``multi_line``
     allows line breaks inside quotes, but then Spark cannot split a large file among tasks.
+
+    The text is parsed just once, into a scratch table from which later passes read only their columns.
     """
     text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     if "row_id" in columns and "row_id" not in map(str.lower, text.columns):
         data_columns = {name: kind for name, kind in columns.items() if name != "row_id"}
         return _number_in_file_order(text, _typed_columns(text, data_columns, path)).select(*columns)
-    return text.select(*_typed_columns(text, columns, path))
+    return materialize(text.select(*_typed_columns(text, columns, path)))
 
 
 def csv_sink(df: DataFrame, folder: Folder, order: Sequence[str] = ()) -> None:

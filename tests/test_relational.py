@@ -27,6 +27,16 @@ def test_running_totals_match_a_loop_when_keys_span_slices(spark):
         assert_same_rows(relational.running_totals(table, ["key"], [F.desc("place")], ["n"]), expected)
 
 
+def test_running_totals_are_recomputed_alike_after_all_shuffle_output_is_lost(spark):
+    table = spark.range(5000).withColumn("n", F.lit(1))
+    with session_settings(spark, MANY_SLICES):
+        totals = relational.running_totals(table, [], ["id"], ["n"])
+        totals.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted((row.id, row.n_before) for row in totals.collect()) == [(n, n) for n in range(5000)]
+
+
 def test_a_hot_key_is_cut_into_slices_of_like_size(spark):
     table = spark.range(8000).withColumn("key", F.lit("hot"))
     with session_settings(spark, MANY_SLICES):
