@@ -7,9 +7,9 @@ Everything goes through Hadoop's file system API, so a path may be local, HDFS o
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -135,15 +135,15 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster must name one, since a
-    machine's own disk is lost with the machine.
+    A local session without that setting gets a folder in its warehouse. A cluster must name one, since
+    the warehouse may lie on one machine's disk, which is lost with the machine.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tarmac-")
+        root = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).temporary("scratch").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return Folder(spark, root)
@@ -154,6 +154,18 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark).temporary("tarmac")
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job stores its results: ``output_dir``, or else a scratch folder."""
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark)
