@@ -25,6 +25,9 @@ REPORT_KEYS = {
     "weather_impact": ("weather_type", "weather_category"),
 }
 
+# The reports whose size the airlines, the calendar or a set of bins bound. The others grow with the network.
+SINGLE_FILE_REPORTS = ("delays_by_airline", "delays_by_time", "delay_reasons", "delay_reasons_melted", "weather_impact")
+
 
 def delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's punctuality and mean minutes per delay cause, month by month."""
@@ -110,7 +113,8 @@ def export_reports(tables: Mapping[str, DataFrame], output: Folder) -> dict[str,
     """Write the reports to ``exports`` side by side, and return the text of their files as read back."""
 
     def export(name: str) -> DataFrame:
-        csv_sink(tables[name], output / "exports" / name, order=REPORT_KEYS[name])
+        file_name = f"{name}.csv" if name in SINGLE_FILE_REPORTS else None
+        csv_sink(tables[name], output / "exports" / name, REPORT_KEYS[name], file_name)
         return read_export(output / "exports" / name)
 
     return dict(zip(tables, run_together(output.spark, export, tables)))

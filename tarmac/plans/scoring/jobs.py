@@ -107,7 +107,7 @@ def publish_importance(importance: DataFrame, output: Folder) -> DataFrame:
     """Explain once, then replace the warehouse's ``feature_importance`` and the CSV export."""
     stored = (output / "shap_importance").store(importance)
     open_warehouse(output).replace("feature_importance", stored)
-    csv_sink(stored, output / "exports" / "shap_importance", order=["rank"])
+    csv_sink(stored, output / "exports" / "shap_importance", ["rank"], "shap_importance.csv")
     for feature in explain.top_features(stored).collect():
         log.info("%2d. %-26s %.4f", feature.rank, feature.feature_name, feature.shap_value)
     return stored

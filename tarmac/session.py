@@ -60,8 +60,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``action`` on all items at once, so that their independent Spark jobs share the cluster."""
-    with ThreadPoolExecutor(max_workers=_MOST_THREADS) as pool:
+def run_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = _MOST_THREADS
+) -> list[Result]:
+    """Call ``action`` on up to ``at_once`` items at a time, so that their independent Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

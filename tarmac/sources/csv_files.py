@@ -1,15 +1,22 @@
 """Headed CSV files: raw inputs on the way in, dashboard exports on the way out."""
 
+import csv
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.functions.parsing import finite_or_null, to_date, token_to_null
-from tarmac.operators.relational import running_totals
-from tarmac.schemas import Columns, require_columns
-from tarmac.storage import Folder, materialize
+from tarmac.functions.parsing import to_date, to_number, token_to_null
+from tarmac.operators.relational import running_totals, union_all
+from tarmac.schemas import Columns, MissingColumnsError, ddl
+from tarmac.session import run_together
+from tarmac.storage import Folder, empty_table, materialize, scratch_folder
+
+log = logging.getLogger(__name__)
 
 # RFC 4180 doubles a quote inside a field, where Spark's default is a backslash.
 _DIALECT = {"header": "true", "escape": '"'}
@@ -23,31 +30,50 @@ _EXPORT_DIALECT = {
 # Spark reads "" as null unless null has a spelling of its own. A noncharacter occurs in no real text.
 _NULL_STAND_IN = "\uffff"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
-def csv_scan(spark: SparkSession, path: str, columns: Columns, multi_line: bool = False) -> DataFrame:
-    """Read the named columns of headed CSV, whatever their case and order in the file.
+def csv_scan(
+    spark: SparkSession, path: str, columns: Columns, multi_line: bool = False, quarantine: Folder | None = None
+) -> DataFrame:
+    """Read the named columns of headed CSV, whatever their case and order in each file.
 
-    Other columns are ignored, a missing one stops the job, and text that cannot be cast is null.
-    If ``row_id`` is wanted and the file has none, rows are numbered from 1 in file order. ``multi_line``
+    Other columns are ignored, a missing one stops the job, and text that is no value of its type is null.
+    Lines with more or fewer fields than their header go to ``quarantine`` as ``file`` and ``line``.
+    If ``row_id`` is wanted and the files have none, lines are numbered from 1 in file order. ``multi_line``
     allows line breaks inside quotes, but then Spark cannot split a large file among tasks.
 
     The text is parsed just once, into a scratch table from which later passes read only their columns.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    if "row_id" in columns and "row_id" not in map(str.lower, text.columns):
-        data_columns = {name: kind for name, kind in columns.items() if name != "row_id"}
-        return _number_in_file_order(text, _typed_columns(text, data_columns, path)).select(*columns)
-    return materialize(text.select(*_typed_columns(text, columns, path)))
+    layouts = _files_by_header(spark, path)
+    if not layouts:
+        return empty_table(spark, ddl(columns))
+    numbering = "row_id" in columns and not any("row_id" in header for header in layouts)
+    wanted = {name: kind for name, kind in columns.items() if not (numbering and name == "row_id")}
+    lines = materialize(union_all(*[_read_alike(spark, *layout, wanted, multi_line) for layout in layouts.items()]))
+
+    quarantine = quarantine or scratch_folder(spark) / "lines"
+    broken = quarantine.store(lines.where("_broken IS NOT NULL").selectExpr("_file AS file", "_broken AS line"))
+    if count := broken.count():
+        log.warning("%d lines of %s do not match their header and were set aside in %s", count, path, quarantine.path)
+    return (_number_in_file_order(lines) if numbering else lines).where("_broken IS NULL").select(*columns)
 
 
-def csv_sink(df: DataFrame, folder: Folder, order: Sequence[str] = ()) -> None:
+def csv_sink(df: DataFrame, folder: Folder, order: Sequence[str] = (), file_name: str | None = None) -> None:
     """Replace the folder's export. Null is an empty field, and empty text is ``""``.
 
-    With ``order``, the part files hold the rows in that order by file name; a small export is one file.
+    With ``order``, the part files hold the rows in that order by file name. A report of bounded size can
+    instead be one file called ``file_name``, to which a dashboard may bind.
     """
-    folder.check_replaceable()
-    rows = df.orderBy(*order) if order else df
-    rows.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder.path)
+    folder.check_replaceable(*filter(None, [file_name]))
+    if file_name:
+        rows = df.repartition(1).sortWithinPartitions(*order or df.columns)
+    else:
+        rows = df.orderBy(*order) if order else df
+    rows.write.mode("overwrite").options(**_EXPORT_DIALECT, maxRecordsPerFile=0).csv(folder.path)
+    if file_name:
+        (part,) = (name for name in folder.names() if name.startswith("part-"))
+        (folder / part).publish_as(folder / file_name)
 
 
 def read_export(folder: Folder, schema: StructType | None = None) -> DataFrame:
@@ -56,31 +82,49 @@ def read_export(folder: Folder, schema: StructType | None = None) -> DataFrame:
     return folder.spark.read.options(**options).csv(folder.path, schema=schema)
 
 
-def _typed_columns(text: DataFrame, columns: Columns, path: str) -> list[Column]:
-    require_columns(text, columns, path)
-    return [_parse(F.col(name), data_type).alias(name) for name, data_type in columns.items()]
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their column names in lower case. Only each file's first line is read."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    layouts = defaultdict(list)
+    for file, line in zip(files, run_together(spark, lambda file: Folder(spark, file).first_line(), files)):
+        if line:
+            layouts[tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK).lower()])))].append(file)
+    return layouts
+
+
+def _read_alike(
+    spark: SparkSession, header: Sequence[str], files: list[str], columns: Columns, multi_line: bool
+) -> DataFrame:
+    """The lines of files with one header: their typed columns, their place and, if they are ``_broken``, their text."""
+    if missing := [name for name in columns if name.lower() not in header]:
+        raise MissingColumnsError(files[0], missing)
+    schema = ", ".join([*(f"field_{place} string" for place in range(len(header))), "_broken string"])
+    # Spark counts a line's fields only if it parses all of them.
+    options = {**_DIALECT, "multiLine": multi_line, "columnNameOfCorruptRecord": "_broken", "columnPruning": False}
+    text = spark.read.options(**options).csv(files, schema)
+    return text.select(
+        *[_parse(F.col(f"field_{header.index(name.lower())}"), kind).alias(name) for name, kind in columns.items()],
+        "_broken",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
 
 
 def _parse(text: Column, data_type: str) -> Column:
-    if data_type in ("double", "int"):
-        # Tools without nullable integers write 1234 as 1234.0, so an int is read as a double first.
-        return finite_or_null(text.try_cast("double")).try_cast(data_type)
+    if data_type == "double":
+        return to_number(text)
+    if data_type == "int":
+        # Tools without nullable integers write 1234 as 1234.0, so an int is any whole number.
+        return F.when(to_number(text) % 1 == 0, text.try_cast("double").try_cast("int"))
     if data_type == "date":
         return to_date(text)
     return token_to_null(text).try_cast(data_type)
 
 
-def _number_in_file_order(text: DataFrame, columns: list[Column]) -> DataFrame:
+def _number_in_file_order(rows: DataFrame) -> DataFrame:
     """A task reads each block of a file in order, so a row's number is its block's offset plus its place."""
     block = ["_file", "_block"]
-    rows = materialize(
-        text.select(
-            *columns,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
     blocks = rows.groupBy(*block).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
     shifts = running_totals(blocks, [], block, ["_rows"]).select(
         *block, (F.col("_rows_before") + 1 - F.col("_first")).alias("_shift")

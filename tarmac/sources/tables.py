@@ -1,5 +1,7 @@
 """The input tables of a data folder. Each is ``<name>.parquet`` or a headed ``<name>.csv``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.schemas import INPUT_TABLES, ddl, require_columns
@@ -10,14 +12,14 @@ from tarmac.storage import Folder, empty_table
 _MULTI_LINE_TABLES = {"raw_airports"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, quarantine: Folder | None = None) -> DataFrame:
     """The declared columns of an input table, bound by name. Stops if one is missing."""
     columns = INPUT_TABLES[name]
     location = _locate(spark, data_dir, name)
     if location is None:
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
     if location.path.endswith(".csv"):
-        return csv_scan(spark, location.path, columns, multi_line=name in _MULTI_LINE_TABLES)
+        return csv_scan(spark, location.path, columns, name in _MULTI_LINE_TABLES, quarantine)
     table = location.read()
     require_columns(table, columns, name)
     return table.selectExpr(*[f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()])
@@ -34,6 +36,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return _locate(spark, data_dir, name) is not None
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int | None:
+    """A hash of the names, sizes and times of the tables' files, which changes when they do. No file is read."""
+    paths = [location.path for name in names if (location := _locate(spark, data_dir, name))]
+    if not paths:
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder | None:
     candidates = (Folder(spark, str(data_dir)) / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
     return next((location for location in candidates if location.exists()), None)

@@ -59,12 +59,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def check_replaceable(self) -> None:
-        """Stop if anything but a table written by Spark lies here, so that a mistaken path loses no files."""
+    def check_replaceable(self, *own_names: str) -> None:
+        """Stop if anything but Spark's output and ``own_names`` lies here, so that a mistaken path loses no files."""
         file_system, path = self._resolve()
         if file_system.exists(path):
-            own_files = file_system.globStatus((self / _SPARK_OUTPUT)._resolve()[1]) or []
-            if len(own_files) < len(file_system.listStatus(path)):
+            own_files = len(file_system.globStatus((self / _SPARK_OUTPUT)._resolve()[1]) or [])
+            if own_files + sum((self / name).exists() for name in own_names) < len(file_system.listStatus(path)):
                 raise FileExistsError(f"{self.path} holds files that are no part of a table, so it is not replaced")
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -102,6 +102,19 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The first line of a text file, compressed or not, that is not blank. It is empty if there is none."""
+        file_system, path = self._resolve()
+        jvm = self.spark._jvm
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+        codec, stream = codecs.getCodec(path), file_system.open(path)
+        text = getattr(jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = getattr(jvm, "java.io.BufferedReader")(text)
+        try:
+            return next((line for line in iter(lines.readLine, None) if line.strip()), "")
+        finally:
+            lines.close()
+
     def draft(self, df: DataFrame) -> Folder:
         """Write ``df`` to a hidden subfolder, which a file stream on this folder ignores until ``publish_as``."""
         draft = self.temporary("_draft")

@@ -4,7 +4,7 @@ import csv
 from pathlib import Path
 
 from tarmac.plans.ingest.jobs import open_warehouse
-from tarmac.plans.reports.jobs import REPORT_KEYS, export_dashboard_reports
+from tarmac.plans.reports.jobs import REPORT_KEYS, SINGLE_FILE_REPORTS, export_dashboard_reports
 from tarmac.plans.scoring import jobs as scoring
 from tarmac.sources.csv_files import csv_sink, read_export
 from tests.support import assert_same_rows, by_sql, column, rows_of
@@ -35,6 +35,7 @@ def test_dashboard_files_hold_the_sorted_reports(spark, data_dir, folder):
     for name, key in REPORT_KEYS.items():
         expected = by_sql(data_dir, name, f"FROM result ORDER BY {', '.join(key)}")
         header, rows = read_csv(folder / "exports" / name)
+        assert (folder / "exports" / name / f"{name}.csv").exists() == (name in SINGLE_FILE_REPORTS)
         assert header == expected.column_names
         assert [[row[part] for part in key] for row in rows] == [
             [str(row[part]) for part in key] for row in rows_of(expected)

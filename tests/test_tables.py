@@ -1,6 +1,7 @@
 """Reading input tables from Parquet and CSV, and storing the cleaned ones."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,6 +42,21 @@ def test_csv_rows_are_numbered_in_file_order_across_blocks_and_files(spark, tmp_
     assert len(rows) == 5000 and all(row["row_id"] == row["n"] for row in rows)
 
 
+def test_each_csv_file_binds_its_own_header_and_broken_lines_are_set_aside(spark, tmp_path, folder):
+    files = tmp_path / "in box"
+    files.mkdir()
+    (files / "1.csv").write_text("\ufeffA,B\n12.0,1.5\n12.7,1d\nshort\n")
+    (files / "2.csv").write_text('\nb,note,a\r\n0x1p3,"x, y",3\r\n1,2,3,long\r\n4.5e1,,\r\n')
+    (files / "3.csv").write_text("")
+    (files / "4.csv.gz").write_bytes(gzip.compress(b"b,a\n2,7\n"))
+    rows = csv_scan(spark, str(files), {"row_id": "bigint", "a": "int", "b": "double"}, quarantine=folder)
+    assert sorted(rows.collect()) == [(1, 12, 1.5), (2, None, None), (4, 3, None), (6, None, 45.0), (7, 7, 2.0)]
+    assert sorted((row.file[-5:], row.line) for row in folder.read().collect()) == [
+        ("1.csv", "short"),
+        ("2.csv", "1,2,3,long"),
+    ]
+
+
 def test_missing_columns_are_all_named(spark, tmp_path):
     pq.write_table(arrow_table("raw_flights", []).drop_columns(["dest", "taxi_in"]), tmp_path / "raw_flights.parquet")
     (tmp_path / "raw_airports.csv").write_text("name,type\nField,small_airport\n")
