@@ -1,10 +1,10 @@
 """Graph questions about the route network, as repeated joins on the table of routes.
 
 Each step joins the airports' current values to the routes and sums up per airport, with a partial
-aggregate that absorbs the hubs. Lineage is cut with reliable checkpoints.
+aggregate that absorbs the hubs. Lineage is cut by two shared tables that the iterations write in turn.
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tarmac.functions.numeric import ratio
 from tarmac.operators.joins import attach
 from tarmac.operators.relational import union_all
 from tarmac.schemas import ROUTE
-from tarmac.storage import checkpoint, materialize
+from tarmac.storage import Folder, checkpoint, materialize, working_folder
 
 DAMPING = 0.85
 
@@ -49,14 +49,17 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, tole
     )
     # A link to itself, with a null share, keeps every node in every step along with its earlier scores.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("share"))
-    shares = materialize(union_all(shares, loops))
+    with working_folder(nodes.sparkSession) as work:
+        return materialize(_settle_ranks((work / "shares").store(union_all(shares, loops)), tolerance, work))
 
+
+def _settle_ranks(shares: DataFrame, tolerance: float, work: Folder) -> DataFrame:
     scores = shares.where(F.isnull("share")).select("node", F.lit(1.0).alias("score_0"))
     extrapolating, last_change = True, float("inf")
-    while True:
+    for table in cycle([work / "even", work / "odd"]):
         for _ in range(_STEPS_PER_CYCLE):
             scores = _add_next_score(scores, shares)
-        scores = checkpoint(scores)
+        scores = table.store(scores)
         change, weights = _review_cycle(scores)
         # Plain steps always converge, so they take over for good if extrapolation ever stalls.
         extrapolating = extrapolating and change < last_change / 2
@@ -118,6 +121,11 @@ def shortest_paths(routes: DataFrame, start: str) -> DataFrame:
 
     Bellman-Ford for both measures at once. Only airports that have just improved fly on, until none does.
     """
+    with working_folder(routes.sparkSession) as work:
+        return materialize(_relax_routes(routes, start, work))
+
+
+def _relax_routes(routes: DataFrame, start: str, work: Folder) -> DataFrame:
     best = routes.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).cast("string").alias("airport_code"),
         F.lit(0).alias("fewest_legs"),
@@ -127,7 +135,7 @@ def shortest_paths(routes: DataFrame, start: str) -> DataFrame:
     measures = ["fewest_legs", "least_minutes"]
     now = F.struct(*[F.min(name).alias(name) for name in measures])
     before = F.struct(*[F.min(F.when(F.col("known"), F.col(name))).alias(name) for name in measures])
-    while True:
+    for table in cycle([work / "even", work / "odd"]):
         frontier = best.where("improved").withColumnRenamed("airport_code", "origin")
         onward = routes.join(frontier, "origin").select(
             F.col("dest").alias("airport_code"),
@@ -135,7 +143,7 @@ def shortest_paths(routes: DataFrame, start: str) -> DataFrame:
             (F.col("least_minutes") + F.col("minutes")).alias("least_minutes"),
             F.lit(False).alias("known"),
         )
-        best = checkpoint(
+        best = table.store(
             union_all(best.select("airport_code", *measures, F.lit(True).alias("known")), onward)
             .groupBy("airport_code")
             .agg(*[F.min(name).alias(name) for name in measures], (now != before).alias("improved"))

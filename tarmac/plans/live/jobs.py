@@ -12,7 +12,7 @@ from tarmac.plans.inputs import FIRST_NEW_YEAR, Inputs
 from tarmac.schemas import AIRPORT_HOUR
 from tarmac.storage import output_folder
 from tarmac.streaming import flights, increments, models, weather
-from tarmac.streaming.feeds import DEFAULT_BATCHES, Feed, backfill
+from tarmac.streaming.feeds import DEFAULT_BATCHES, Feed, backfill, unordered_feed
 
 
 def flight_upsert(
@@ -95,11 +95,12 @@ def stream_severe_weather_alerts(
 ) -> DataFrame:
     """Flag departures during or up to two hours after severe weather, whichever of the two is reported first.
 
-    Cached readings carry no order of arrival, so they are fed by date.
+    Cached readings carry no order of arrival, so each run feeds all that earlier runs have not.
     """
     folder = output_folder(spark, output_dir) / "severe_weather_alerts"
     alerts = weather.SevereWeatherAlerts(folder)
-    readings = Feed(Inputs(spark, data_dir).readings.select(*AIRPORT_HOUR, "weathercode"), F.unix_date("fl_date"))
+    cached = Inputs(spark, data_dir).readings.select(*AIRPORT_HOUR, "weathercode")
+    readings = unordered_feed(cached, F.col("fl_date"), folder, "readings")
     backfill({"flights": _flight_feed(spark, data_dir), "readings": readings}, alerts.writer, folder, batches)
     return alerts.read()
 

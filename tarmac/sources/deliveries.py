@@ -14,7 +14,7 @@ from tarmac.functions.numeric import or_zero
 from tarmac.functions.parsing import to_integer, to_number, token_to_null
 from tarmac.operators.relational import with_costly_column
 from tarmac.schemas import FLIGHT_RECORD
-from tarmac.storage import materialize
+from tarmac.storage import Folder, scratch_folder
 
 # One field and its comma, directly after the one before: quoted, or free of quotes.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
@@ -26,16 +26,18 @@ _FIELDS_BY_TYPE = {
 _LINES_PER_CHUNK = 500
 
 
-def inspect_files(files: DataFrame, known_names: DataFrame | None = None) -> DataFrame:
+def inspect_files(files: DataFrame, known_names: DataFrame | None = None, work: Folder | None = None) -> DataFrame:
     """Split each file into lines and judge it: its ``status`` is 'repeat', 'empty', 'bad_header' or 'loaded'.
 
     A file is a repeat if a lower ``file_id`` has its name, or if ``known_names`` lists that ``file_name``.
+    The list of repeats is kept in ``work``, or else in a scratch folder.
     """
     firsts = files.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
     if known_names is not None:
         firsts = firsts.join(known_names, "file_name", "left_anti")
     # Repeats are rare. Once Spark has measured their list it can broadcast it, and the contents stay put.
-    repeats = materialize(files.select("file_id").join(firsts, "file_id", "left_anti"))
+    work = work or scratch_folder(files.sparkSession)
+    repeats = (work / "repeats").store(files.select("file_id").join(firsts, "file_id", "left_anti"))
     marked = files.join(repeats.withColumn("is_repeat", F.lit(True)), "file_id", "left")
 
     content = F.col("content")

@@ -19,6 +19,9 @@ from tarmac.storage import Folder
 
 DEFAULT_BATCHES = 3
 
+# No date lies more days before 1970.
+_EARLIEST_DAY = 2**31
+
 # Records count however late they come, so no watermark can evict state. RocksDB keeps it off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,6 +56,18 @@ class Feed(NamedTuple):
             waiting = self.rows.where(self.position > end)
 
 
+def unordered_feed(rows: DataFrame, day: Column, folder: Folder, name: str) -> Feed:
+    """A feed of a table without an order of arrival, for the ``backfill`` in ``folder`` that calls it ``name``.
+
+    It holds the rows that have not been delivered there yet, however old they are, in the order of ``day``.
+    """
+    landing = _landing(folder, name)
+    delivered = _last_delivered(landing)
+    if delivered is not None:
+        rows = rows.exceptAll((landing / "upto_*").read(rows.schema))
+    return Feed(rows, F.unix_date(day).cast("bigint") + _EARLIEST_DAY + (delivered or 0) + 1)
+
+
 def read_landing(landing: Folder, schema) -> DataFrame:
     """A stream of the Parquet folders that are moved into ``landing``."""
     return landing.spark.readStream.schema(schema).parquet((landing.create() / "[^_.]*").path)
@@ -77,7 +92,7 @@ def backfill(
     The query is stopped after each delivery and restarted from its checkpoint for the next, so it takes
     the deliveries whole and in order.
     """
-    landings = [folder / "landing" / name for name in feeds]
+    landings = [_landing(folder, name) for name in feeds]
     writer = query(*[read_landing(landing, feed.rows.schema) for landing, feed in zip(landings, feeds.values())])
 
     def catch_up() -> None:
@@ -103,5 +118,9 @@ def _drafts(feed: Feed, landing: Folder, after: int | None, batches: int) -> lis
     return run_together(landing.spark, write, feed.batches(batches, after))
 
 
+def _landing(folder: Folder, name: str) -> Folder:
+    return folder / "landing" / name
+
+
 def _last_delivered(landing: Folder) -> int | None:
     return max((int(name[len("upto_") :]) for name in landing.names() if name.startswith("upto_")), default=None)

@@ -18,7 +18,7 @@ from tarmac.schemas import FLIGHT_KEY, ROUTE
 from tarmac.session import run_together
 from tarmac.sources import deliveries, warehouse
 from tarmac.sources.batch_tables import BatchTable, KeyedTable
-from tarmac.storage import Folder, checkpoint
+from tarmac.storage import Folder, working_folder
 from tarmac.streaming.increments import current_flights, flight_changes, in_periods_of, on_dates_of
 
 EPISODE_GAP_MINUTES = 60
@@ -48,16 +48,17 @@ class FlightFileLoad:
 
     def apply(self, files: DataFrame, batch: int) -> None:
         known = self.files.read(before=batch).where(F.col("status") != "repeat").select("file_name")
-        inspected = deliveries.inspect_files(files, known)
-        verdicts = self.files.append(deliveries.file_verdicts(inspected), batch)
-        refused = verdicts.where(F.col("status").isin("empty", "bad_header")).select("file_id", "status")
-        parsed = checkpoint(deliveries.parse_lines(inspected))
-        outputs = {
-            self.flights: cleaning.fill_unknown_hour(cleaning.clean_flights(deliveries.good_records(parsed))),
-            self.bad_lines: deliveries.bad_lines(parsed),
-            self.bad_files: files.join(refused, "file_id"),
-        }
-        run_together(files.sparkSession, lambda table: table.append(outputs[table], batch), outputs)
+        with working_folder(files.sparkSession) as work:
+            inspected = deliveries.inspect_files(files, known, work)
+            verdicts = self.files.append(deliveries.file_verdicts(inspected), batch)
+            refused = verdicts.where(F.col("status").isin("empty", "bad_header")).select("file_id", "status")
+            parsed = (work / "lines").store(deliveries.parse_lines(inspected))
+            outputs = {
+                self.flights: cleaning.fill_unknown_hour(cleaning.clean_flights(deliveries.good_records(parsed))),
+                self.bad_lines: deliveries.bad_lines(parsed),
+                self.bad_files: files.join(refused, "file_id"),
+            }
+            run_together(files.sparkSession, lambda table: table.append(outputs[table], batch), outputs)
 
     def read(self) -> DataFrame:
         return self.flights.read()
@@ -153,11 +154,12 @@ class DisruptionEpisodes:
         return raw.writeStream.foreachBatch(self.apply)
 
     def apply(self, raw: DataFrame, batch: int) -> None:
-        fresh = checkpoint(self._spells_within_days(raw))
-        # A spell's last minute never falls from one version to the next, so its newest one is always near.
-        is_near = in_periods_of(fresh, "first_minute", self._day(), (-self._gap, self._gap), until="last_minute")
-        stored = self.spells.newest(self.spells.versions(before=batch).where(is_near)).where(~F.col("is_deleted"))
-        self.spells.merge(self._changes(fresh, stored.select(*fresh.columns)), batch)
+        with working_folder(raw.sparkSession) as work:
+            fresh = (work / "spells").store(self._spells_within_days(raw))
+            # A spell's last minute never falls from one version to the next, so its newest one is always near.
+            is_near = in_periods_of(fresh, "first_minute", self._day(), (-self._gap, self._gap), until="last_minute")
+            stored = self.spells.newest(self.spells.versions(before=batch).where(is_near)).where(~F.col("is_deleted"))
+            self.spells.merge(self._changes(fresh, stored.select(*fresh.columns)), batch)
 
     def read(self, min_flights: int = 2) -> DataFrame:
         return (

@@ -1,7 +1,7 @@
 """Tables that are kept current give the same result whatever the order of arrival, and after any stop."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.plans.catalog import sql_files
 from tarmac.plans.live import jobs
 from tarmac.sources.batch_tables import BatchTable
-from tarmac.storage import Folder
+from tarmac.storage import Folder, shared_folder
 from tarmac.streaming import feeds, flights, models, weather
 from tests import awkward_data
 from tests.support import assert_same_rows, by_sql, flight_records, input_table, rows_of, side_by_side, write_tables
@@ -93,6 +93,37 @@ def test_a_feed_delivers_every_row_once_even_with_sparse_ids(spark):
     assert list(feed.batches(3, after=ids[-1])) == []
 
 
+def test_readings_added_between_runs_count_however_old_they_are(spark, tmp_path, folder):
+    def storm(airport: str, day: int, hour: int) -> dict:
+        return {"airport_code": airport, "fl_date": date(2022, 3, day), "dep_hour": hour, "weathercode": 95.0}
+
+    records = flight_records({}, {"fl_date": "2022-03-01"}, {"fl_date": "2022-03-02", "origin": "CCCC"})
+    readings = [storm("AAAA", 8, 8), storm("AAAA", 1, 8), storm("AAAA", 8, 7), storm("CCCC", 2, 6)]
+    for known in (1, 4, 4):
+        data_dir = write_tables(tmp_path / "input", raw_flights=records, weather_cache=readings[:known])
+        alerts = rows_of(jobs.stream_severe_weather_alerts(spark, data_dir, folder.path, batches=1))
+        assert len(alerts) == known
+        assert_same_rows(alerts, by_sql(data_dir, "stream_severe_weather_alerts"))
+    assert (folder / "severe_weather_alerts/landing/readings/upto_*").read().count() == 4
+
+
+def test_micro_batches_leave_no_scratch_data(spark, folder):
+    def scratch_paths() -> set[Path]:
+        return set(Path(shared_folder(spark).absolute().removeprefix("file:")).rglob("*"))
+
+    load, episodes = flights.FlightFileLoad(folder / "load"), flights.DisruptionEpisodes(folder / "episodes")
+    tables, before = awkward_data.tables(), scratch_paths()
+
+    def ten_batches(stream: tuple) -> None:
+        query, source = stream
+        for batch in range(10):
+            query.apply(input_table(spark, source, tables[source][batch::10]), batch)
+
+    for outcome in side_by_side(ten_batches, [(load, "flight_files"), (episodes, "raw_flights")]).values():
+        outcome.result()
+    assert scratch_paths() <= before
+
+
 def test_a_refresh_rewrites_only_the_months_of_new_records(spark, tmp_path, folder):
     def files(month: int) -> set:
         return set((Path(folder.path) / f"monthly_report/report/year=2022/month={month}").iterdir())
