@@ -1,12 +1,13 @@
 """Isotonic regression from class-weighted scores to true delay chances, for many models at once.
 
 Pooling adjacent violators gives the same blocks in whatever order it is done. So tasks pool within
-slices of the sorted distinct scores, and only the few blocks left over meet per model.
+slices of the sorted distinct scores, and the few blocks left over meet their neighbours level by level.
 """
 
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from tarmac.operators.relational import ordered_slices
 # Tasks receive the pooling function with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK = ["low", "high", "scores", "delayed"]
+_SLICES_PER_MERGE = 16
 _CELLS = 256
 
 
@@ -30,20 +31,24 @@ def fit_isotonic(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("high", F.col("low"))
     )
     sliced = ordered_slices(blocks, keys, ["low"])
-    within_slices = sliced.groupBy(*keys, "slice").applyInPandas(_pool_violators, sliced.schema)
-    pooled = within_slices.groupBy(*keys).applyInPandas(_pool_violators, sliced.schema)
+    pooled, slices = sliced, int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while slices > 1:
+        pooled = pooled.groupBy(*keys, "slice").applyInPandas(_pool_violators, sliced.schema)
+        pooled = pooled.withColumn("slice", F.expr(f"CAST(slice DIV {_SLICES_PER_MERGE} AS int)"))
+        slices /= _SLICES_PER_MERGE
+    pooled = pooled.groupBy(*keys).applyInPandas(_pool_violators, sliced.schema)
     return pooled.select(*keys, "low", "high", "scores", ratio("delayed", "scores").alias("rate"))
 
 
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring blocks until their delay rates rise. Rates are compared exactly, as integers."""
-    pooled = []
-    for low, high, scores, delayed in blocks.sort_values("low")[_BLOCK].itertuples(index=False):
-        while pooled and pooled[-1][3] * scores >= delayed * pooled[-1][2]:
-            low, _, earlier_scores, earlier_delayed = pooled.pop()
-            scores, delayed = scores + earlier_scores, delayed + earlier_delayed
-        pooled.append((low, high, scores, delayed))
-    return pd.DataFrame(pooled, columns=_BLOCK).assign(**blocks.drop(columns=_BLOCK).iloc[0])
+    """Merge every run of blocks whose delay rates do not rise, again and again until all rates do."""
+    blocks = blocks.sort_values("low")
+    scores, delayed = (np.append(0, blocks[name].cumsum()) for name in ("scores", "delayed"))
+    edges = np.arange(len(blocks) + 1)
+    while len(violations := np.flatnonzero(np.diff(np.diff(delayed[edges]) / np.diff(scores[edges])) <= 0)):
+        edges = np.delete(edges, violations + 1)
+    high = blocks["high"].to_numpy()[edges[1:] - 1]
+    return blocks.iloc[edges[:-1]].assign(high=high, scores=np.diff(scores[edges]), delayed=np.diff(delayed[edges]))
 
 
 def apply_isotonic(scores: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
