@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import distributions, holidays, network, trends
+from tarmac.operators import connections, distributions, holidays, network, trends
 from tarmac.plans.inputs import Inputs
 from tarmac.storage import output_folder
 
@@ -49,6 +49,11 @@ def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.delay_propagation_chains(Inputs(spark, data_dir).clean_flights)
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connections that each airline offers at each airport in a year, and how many of them delays break."""
+    return connections.missed_connections(connections.current_legs(Inputs(spark, data_dir).raw_flights))
+
+
 def airline_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail of departure delays per airline and year."""
     return distributions.exact_delay_percentiles(Inputs(spark, data_dir).study_flights, ["airline_code", "year"])
