@@ -245,6 +245,22 @@ def classification_report(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stack(summary, keys, lines)
 
 
+def split_summary(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The size of each ``split``, and how well ``predicted`` matches ``actual`` on the test rows."""
+    is_test = F.col("split") == "test"
+    classes = predictions.groupBy(*keys, "actual").agg(
+        F.count_if(~is_test).alias("trained"),
+        F.count_if(is_test).alias("tested"),
+        F.count_if(is_test & (F.col("predicted") == F.col("actual"))).alias("hits"),
+    )
+    return classes.groupBy(*keys).agg(
+        F.sum("trained").alias("train_rows"),
+        F.sum("tested").alias("test_rows"),
+        ratio(F.sum("hits"), F.sum("tested")).alias("accuracy"),
+        F.avg(ratio("hits", "tested")).alias("mean_recall"),
+    )
+
+
 def delay_model_report(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``binary_metrics`` with the ROC AUC and the log loss, all from one score ladder."""
     positives, negatives, stated = F.col("positives"), F.col("negatives"), F.col("delay_prob")

@@ -39,6 +39,11 @@ class Ensemble:
     inputs: tuple[str, ...]
     classes: int
     trees: tuple[tree_math.Tree, ...]
+    link: str = tree_math.SOFTMAX
+
+    @property
+    def rounds(self) -> int:
+        return len({tree.round_no for tree in self.trees})
 
     def input_columns(self, rows: DataFrame) -> list[Column]:
         require_columns(rows, self.inputs, "the data to score")
@@ -55,7 +60,18 @@ class Ensemble:
         return tree_margins(*self.input_columns(rows))
 
 
-def load_ensembles(model_trees: DataFrame, inputs: Sequence[str] = INPUTS) -> dict[str, Ensemble]:
+class MissingModelError(LookupError):
+    """A job needs a model that was not saved."""
+
+
+class Ensembles(dict[str, Ensemble]):
+    """Models by name."""
+
+    def __missing__(self, name: str) -> Ensemble:
+        raise MissingModelError(f"the model '{name}' is missing; there is only: {', '.join(self) or 'nothing'}")
+
+
+def load_ensembles(model_trees: DataFrame, inputs: Sequence[str] = INPUTS, link: str = tree_math.SOFTMAX) -> Ensembles:
     """Each kind of model in a table of trees; one without trees scores 0. Stops at an unknown input."""
     rows = collect_at_most(model_trees.where(F.col("model_name").isin(*MODEL_CLASSES)), MAX_TREES, "trees")
     position = {name: index for index, name in enumerate(inputs)} | {None: None}
@@ -70,7 +86,7 @@ def load_ensembles(model_trees: DataFrame, inputs: Sequence[str] = INPUTS) -> di
         if class_no in range(classes):
             nodes = tuple(tree_math.Node(position[feature], *rest) for feature, *rest in row.nodes)
             trees[row.model_name].append(tree_math.Tree(row.round_no, class_no, nodes))
-    return {name: Ensemble(tuple(inputs), MODEL_CLASSES[name], tuple(trees[name])) for name in trees}
+    return Ensembles({name: Ensemble(tuple(inputs), MODEL_CLASSES[name], tuple(trees[name]), link) for name in trees})
 
 
 def probability(log_odds: Column) -> Column:
@@ -86,13 +102,16 @@ def score_delay(rows: DataFrame, model: Ensemble) -> DataFrame:
 
 
 def score_bracket(rows: DataFrame, model: Ensemble) -> DataFrame:
-    """Add ``bracket_prob_0`` to ``bracket_prob_3``, a softmax of the margins, and ``bracket_predicted``."""
+    """Add ``bracket_prob_0`` to ``bracket_prob_3``, by the model's link, and ``bracket_predicted``."""
     margins = F.col("_margins")
-    odds = [F.exp(margins[bracket] - F.array_max(margins)) for bracket in BRACKETS]
-    total = sum(odds)
+    if model.link == tree_math.ONE_AGAINST_REST:
+        shares = [probability(margins[bracket]) for bracket in BRACKETS]
+    else:
+        shares = [F.exp(margins[bracket] - F.array_max(margins)) for bracket in BRACKETS]
+    total = sum(shares)
     return (
         rows.withColumn("_margins", model.margins(rows))
-        .withColumns({name: share / total for name, share in zip(BRACKET_PROBS, odds)})
+        .withColumns({name: share / total for name, share in zip(BRACKET_PROBS, shares)})
         .withColumn("bracket_predicted", arg_max(margins))
         .drop("_margins")
     )
@@ -130,9 +149,11 @@ def model_predictions(enriched: DataFrame, models: Mapping[str, Ensemble]) -> Da
     )
 
 
-def loss_by_round(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
-    """Mean log loss of both classifiers after each boosting round. Tasks emit sums, not one row per flight."""
-    staged = {name: (models[name].trees, models[name].classes) for name in ("binary", "bracket")}
+def loss_by_round(
+    rows: DataFrame, models: Mapping[str, Ensemble], names: Sequence[str] = ("binary", "bracket")
+) -> DataFrame:
+    """Mean log loss of the classifiers after each boosting round. Tasks emit sums, not one row per flight."""
+    staged = {name: (models[name].trees, models[name].classes, models[name].link) for name in names}
     schema = "model_name string, round_no bigint, flights bigint, loss double"
 
     def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,14 +162,15 @@ def loss_by_round(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
             sums = [
                 {"model_name": name, "round_no": round_no, "flights": batch.num_rows, "loss": loss}
                 for name, labels in (("binary", is_delayed), ("bracket", bracket))
+                if name in staged
                 for round_no, loss in tree_math.staged_losses(*staged[name], inputs, labels).items()
             ]
             if sums:
                 yield pa.RecordBatch.from_pylist(sums)
 
-    sums = rows.select(*models["binary"].input_columns(rows), *LABELS).mapInArrow(partial_losses, schema)
+    sums = rows.select(*models[names[0]].input_columns(rows), *LABELS).mapInArrow(partial_losses, schema)
     # Every boosting round gets its row, even without flights.
-    for name, (trees, _) in staged.items():
+    for name, (trees, *_) in staged.items():
         rounds = F.explode(F.lit(sorted({tree.round_no for tree in trees})).cast("array<bigint>"))
         sums = sums.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(name), rounds, F.lit(0), F.lit(0.0)))
     return sums.groupBy("model_name", F.col("round_no").cast("int").alias("round_no")).agg(

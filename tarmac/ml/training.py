@@ -20,25 +20,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarmac.functions.delays import BRACKETS
-from tarmac.ml.inputs import INPUTS, bracket_sizes, with_class_weights
-from tarmac.ml.scoring import MAX_TREES, MODEL_CLASSES, Ensemble, load_ensembles
+from tarmac.ml.inputs import INPUTS, with_class_weights
+from tarmac.ml.scoring import MAX_TREES, MODEL_CLASSES, Ensembles, MissingModelError, load_ensembles
+from tarmac.ml.tree_math import ONE_AGAINST_REST
 from tarmac.operators.features import Lookups, derive_features
 from tarmac.operators.relational import collect_at_most
 from tarmac.schemas import MODEL_TREES, ddl, require_columns
 from tarmac.session import run_together
-from tarmac.storage import Folder, checkpoint, scratch_folder
+from tarmac.storage import Folder, checkpoint, working_folder
 
 # Spark ML rejects NaN and infinity. Values are clamped, and a missing one counts as the lowest.
 _LIMIT = 1e30
 _MISSING = -_LIMIT
 
-# Every tree level is one pass over all partitions, so small training sets get few of them.
-_FEWEST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 1_000_000
+# Each running fit caches its own binned copy of the training rows.
+_FITS_AT_ONCE = 4
+
+_LOTS = 10_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """What decides a model beside its training rows. The cluster's size does not.
+
+    A hash sets ``convergence_share`` of the training rows aside. Boosting ends before ``rounds`` once a round
+    lowers their loss by less than ``tolerance`` of itself; with a share of 0 it always runs all rounds.
+
+    Spark samples rows per partition, so the layout is part of the model. The rows are cut into
+    sqrt(rows / ``partition_scale``) partitions, whose number and size so grow alike.
+    """
+
     rounds: int = 300
     max_depth: int = 6
     learning_rate: float = 0.1
@@ -46,23 +57,28 @@ class BoostingSettings:
     column_sampling: float = 0.8
     min_leaf_rows: int = 1
     seed: int = 42
+    convergence_share: float = 0.15
+    tolerance: float = 1e-4
+    partition_scale: int = 2_000
 
 
 @dataclass(frozen=True)
 class SavedModel:
     """Trained models as stored in one folder, with their input order, settings and lookups."""
 
-    ensembles: dict[str, Ensemble]
+    ensembles: Ensembles
     lookups: Lookups
     settings: BoostingSettings
 
     @classmethod
     def load(cls, folder: Folder) -> SavedModel:
+        if not (folder / "model.json").exists():
+            raise MissingModelError(f"{folder.path} holds no saved model")
         manifest, lookups = (folder / "model.json").read_json(), Lookups.load(folder / "lookups")
         if manifest["lookups"] != lookups.version:
             raise ValueError(f"the lookups in {folder.path} are not those that its model was trained with")
-        ensembles = load_ensembles((folder / "trees").read(ddl(MODEL_TREES)), manifest["inputs"])
-        trained = {name: ensembles[name] for name in manifest["models"]}
+        ensembles = load_ensembles((folder / "trees").read(ddl(MODEL_TREES)), manifest["inputs"], manifest["link"])
+        trained = Ensembles({name: ensembles[name] for name in manifest["rounds_used"] if ensembles[name].trees})
         return cls(trained, lookups, BoostingSettings(**manifest["settings"]))
 
 
@@ -71,7 +87,7 @@ def fit_features(flights: DataFrame, calendar: DataFrame, folder: Folder) -> Dat
 
     The lookups are stored in ``folder``, where ``train`` puts the model that goes with them.
     """
-    lookups = Lookups.fit(flights, folder / "lookups", labelled=F.col("split") == "train")
+    lookups = Lookups.fit(flights, folder / "lookups", labelled=F.col("split") == "train", same_flights=True)
     return derive_features(flights, lookups, lookups.own_holidays(calendar))
 
 
@@ -83,9 +99,12 @@ def train(
     inputs: Sequence[str] = INPUTS,
 ) -> SavedModel:
     """Fit ``models`` on the rows, save them beside the lookups in ``folder`` and return them as reloaded."""
-    (folder / "trees").write(TrainingSet.of(rows, inputs).fit(models, settings))
+    trees = TrainingSet.of(rows, inputs, settings).fit(models, settings)
+    (folder / "trees").write(trees)
+    fitted = load_ensembles(trees, inputs)
     manifest = {
-        "models": list(models),
+        "rounds_used": {name: fitted[name].rounds for name in models},
+        "link": ONE_AGAINST_REST,
         "inputs": list(inputs),
         "settings": asdict(settings),
         "lookups": Lookups.load(folder / "lookups").version,
@@ -101,17 +120,24 @@ class TrainingSet:
     vectors: DataFrame
     inputs: Sequence[str]
     bracket_sizes: dict[int, int]
+    can_converge: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> TrainingSet:
+    def of(
+        cls, rows: DataFrame, inputs: Sequence[str] = INPUTS, settings: BoostingSettings = BoostingSettings()
+    ) -> TrainingSet:
         """The rows are spread evenly and checkpointed in a fixed order, so a rerun task samples the same ones."""
         require_columns(rows, ["row_id", *inputs, "delay_bracket", "delay_minutes"], "the training data")
-        sizes = bracket_sizes(rows)
-        count, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, count // _FEWEST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK), 1)
+        lot = F.pmod(F.xxhash64(F.lit("convergence"), F.lit(settings.seed), "row_id"), _LOTS)
+        rows = rows.withColumn("set_aside", lot < _LOTS * settings.convergence_share)
+        counts = rows.where(F.col("delay_bracket").isin(*BRACKETS)).groupBy("delay_bracket")
+        counts = counts.agg(F.count("*"), F.count_if("set_aside")).collect()
+        sizes = {bracket: size for bracket, size, _ in sorted(counts)}
+        tasks = max(math.ceil(math.sqrt(sum(sizes.values()) / settings.partition_scale)), 1)
+        can_converge = 0 < sum(set_aside for *_, set_aside in counts) < sum(sizes.values())
 
         clamp = f"least(greatest(nanvl(coalesce(double(`{{0}}`), {_MISSING}), {_MISSING}), {_MISSING}), {_LIMIT})"
-        outcomes = ["delay_bracket", "delay_minutes", "binary_weight", "bracket_weight"]
+        outcomes = ["delay_bracket", "delay_minutes", "binary_weight", "bracket_weight", "set_aside"]
         spread = (
             with_class_weights(rows, sizes)
             .repartition(tasks, "row_id")
@@ -119,7 +145,7 @@ class TrainingSet:
             .selectExpr(*[f"{clamp.format(name)} AS `{name}`" for name in inputs], *outcomes)
         )
         assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(spread)
-        return cls(checkpoint(assembled.select("features", *outcomes)), inputs, sizes)
+        return cls(checkpoint(assembled.select("features", *outcomes)), inputs, sizes, can_converge)
 
     def fit(self, models: Sequence[str], settings: BoostingSettings) -> DataFrame:
         """The table of trees of the named models, which are fitted side by side.
@@ -130,7 +156,7 @@ class TrainingSet:
         """
         spark = self.vectors.sparkSession
         margins = [(model, class_no) for model in models for class_no in range(MODEL_CLASSES[model])]
-        fitted = run_together(spark, lambda margin: self._fit_margin(*margin, settings), margins)
+        fitted = run_together(spark, lambda margin: self._fit_margin(*margin, settings), margins, _FITS_AT_ONCE)
         trees = [
             {"model_name": model, "round_no": round_no, "class_no": class_no, "nodes": nodes}
             for (model, class_no), rounds in zip(margins, fitted)
@@ -151,6 +177,8 @@ class TrainingSet:
             "minInstancesPerNode": settings.min_leaf_rows,
             "seed": settings.seed,
         }
+        if self.can_converge:
+            parameters |= {"validationIndicatorCol": "set_aside", "validationTol": settings.tolerance}
         present = set(self.bracket_sizes)
         if not present:
             return [[_leaf(0.0, 1.0)]]
@@ -170,10 +198,10 @@ class TrainingSet:
 
     def _node_lists(self, fitted, scale: float) -> list[list[dict]]:
         """Read a fitted model's nodes from its saved form, the only public one that has their training weight."""
-        saved = scratch_folder(self.vectors.sparkSession) / "model"
-        fitted.save(saved.path)
-        by_tree = (saved / "data").read().groupBy("treeID").agg(F.collect_list("nodeData").alias("nodes"))
-        trees = sorted(collect_at_most(by_tree, MAX_TREES, "trees"), key=lambda tree: tree.treeID)
+        with working_folder(self.vectors.sparkSession) as work:
+            fitted.save((work / "model").path)
+            by_tree = (work / "model/data").read().groupBy("treeID").agg(F.collect_list("nodeData").alias("nodes"))
+            trees = sorted(collect_at_most(by_tree, MAX_TREES, "trees"), key=lambda tree: tree.treeID)
         return [
             [_node(node, self.inputs, scale * weight) for node in sorted(tree.nodes, key=lambda node: node.id)]
             for tree, weight in zip(trees, fitted.treeWeights, strict=True)

@@ -17,6 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMALLEST_PROBABILITY = 1e-15
 
+# How the margins of several classes become probabilities: by a softmax if they were fitted jointly, or by
+# scaling their sigmoids to a sum of 1 if each class was fitted against the rest.
+SOFTMAX, ONE_AGAINST_REST = "softmax", "one_against_rest"
+
 
 class Node(NamedTuple):
     """A split on the input at position ``feature``, or a leaf if that is None. Children are list positions."""
@@ -55,7 +59,7 @@ def margins(trees: Sequence[Tree], classes: int, batch: list[np.ndarray]) -> np.
 
 
 def staged_losses(
-    trees: Sequence[Tree], classes: int, batch: list[np.ndarray], labels: np.ndarray
+    trees: Sequence[Tree], classes: int, link: str, batch: list[np.ndarray], labels: np.ndarray
 ) -> dict[int, float]:
     """The batch's summed log loss after each boosting round. ``trees`` must be in round order."""
     # Two classes are a softmax in which the margin of class 0 stays zero.
@@ -65,7 +69,8 @@ def staged_losses(
     for tree, following in zip(trees, [*trees[1:], None]):
         total[first_row + tree.class_no] += _leaf_values(tree, batch)
         if following is None or following.round_no != tree.round_no:
-            odds = np.exp(total - total.max(axis=0))
+            strength = -np.logaddexp(0, -total) if link == ONE_AGAINST_REST and classes > 1 else total
+            odds = np.exp(strength - strength.max(axis=0))
             probability = odds[labels, np.arange(len(labels))] / odds.sum(axis=0)
             losses[tree.round_no] = -np.log(np.maximum(probability, SMALLEST_PROBABILITY)).sum()
     return losses

@@ -8,7 +8,7 @@ later flights and decides whether each is broadcast.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,15 +69,22 @@ class Lookups:
     overall_rate: float | None
     years: list[int]
     sizes: dict[str, int]
+    combinations: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
-    def fit(cls, flights: DataFrame, folder: Folder, labelled: Column | None = None) -> Lookups:
+    def fit(
+        cls, flights: DataFrame, folder: Folder, labelled: Column | None = None, same_flights: bool = False
+    ) -> Lookups:
         """Learn the lookups from ``flights`` and store them.
 
         Only rows for which ``labelled`` holds lend their outcome to the delay rates, which is how test
         labels are kept out of a model. Counts and codes use no outcome and cover all rows.
+
+        ``same_flights`` promises that the result is applied only to these flights or some of them. It then
+        remembers their ``combinations`` of keys, which saves ``apply`` a pass.
         """
-        counts = checkpoint(_count_under_every_key(flights, F.lit(True) if labelled is None else labelled))
+        labelled = F.lit(True) if labelled is None else labelled
+        counts = checkpoint(_count_under_every_key(flights, labelled, same_flights))
 
         def of(lookup: str, name: str) -> Column:
             return F.when(F.col("lookup") == lookup, F.col(name))
@@ -107,18 +114,28 @@ class Lookups:
             "sizes": dict(zip(_LOOKUPS, sizes)),
         }
         (folder / "summary.json").write_json(summary)
-        return cls(folder, **summary)
+        combinations = counts.where(F.col("lookup") == "combination") if same_flights else None
+        return cls(folder, **summary, combinations=combinations)
 
     @classmethod
     def load(cls, folder: Folder) -> Lookups:
         return cls(folder, **(folder / "summary.json").read_json())
 
+    def copy_to(self, folder: Folder) -> None:
+        tables = (self.folder / "tables").read(ddl({**_STORED, "lookup": "string"}))
+        (folder / "tables").write(tables, partition_by=["lookup"])
+        (folder / "summary.json").write_json((self.folder / "summary.json").read_json())
+
+    def departures(self) -> DataFrame:
+        """The number of ``flights`` from each ``origin``."""
+        return self._stored("origin").select("origin", "flights")
+
     def apply(self, flights: DataFrame, *others: Lookup) -> DataFrame:
         """Add the ``LOOKUP_FEATURES`` to flights, and the columns of any other lookups.
 
         An unseen key gets the overall delay rate, no traffic and the code -1.
         """
-        own = combine_large(flights, [self._lookup(name) for name in _LOOKUPS])
+        own = combine_large(self.combinations or flights, [self._lookup(name) for name in _LOOKUPS])
         joined = attach_to_flights(flights, *own, *others)
         unseen = {
             "airline_delay_rate": self.overall_rate,
@@ -133,12 +150,14 @@ class Lookups:
         """The calendar's holidays in the years that the lookups were learned from."""
         return calendar.where(F.year("holiday_date").isin(self.years))
 
+    def _stored(self, name: str) -> DataFrame:
+        table, schema = self.folder / "tables" / f"lookup={name}", ddl(_STORED)
+        return table.read(schema) if self.sizes[name] else empty_table(table.spark, schema)
+
     def _lookup(self, name: str) -> Lookup:
         keys, features = _LOOKUPS[name]
-        table, schema = self.folder / "tables" / f"lookup={name}", ddl(_STORED)
-        stored = table.read(schema) if self.sizes[name] else empty_table(table.spark, schema)
         renamed = [f"{column} AS {feature}" for column, feature in features.items()]
-        return Lookup(stored.selectExpr(*keys, *renamed), keys, self.sizes[name])
+        return Lookup(self._stored(name).selectExpr(*keys, *renamed), keys, self.sizes[name])
 
 
 def derive_features(flights: DataFrame, lookups: Lookups, holidays: DataFrame, *others: Lookup) -> DataFrame:
@@ -157,7 +176,7 @@ def enrich(flights: DataFrame, lookups: Lookups, holidays: DataFrame, readings:
 
 def feature_matrix(flights: DataFrame, calendar: DataFrame, lookup_folder: Folder) -> DataFrame:
     """Study flights with features learned from those same flights."""
-    lookups = Lookups.fit(flights, lookup_folder)
+    lookups = Lookups.fit(flights, lookup_folder, same_flights=True)
     return derive_features(flights, lookups, lookups.own_holidays(calendar))
 
 
@@ -175,10 +194,12 @@ def _number_categories(categories: DataFrame, dictionary: str) -> DataFrame:
     return numbered.select(*categories.columns, F.col("entries_before").cast("int").alias("code"))
 
 
-def _count_under_every_key(flights: DataFrame, labelled: Column) -> DataFrame:
+def _count_under_every_key(flights: DataFrame, labelled: Column, with_combinations: bool) -> DataFrame:
     """One row per lookup and key, and one per year, with the name of its grouping in ``lookup``."""
     columns = [*_KEYS, "year"]
     groupings = {name: keys for name, (keys, _) in _LOOKUPS.items()} | {"year": ("year",)}
+    if with_combinations:
+        groupings["combination"] = tuple(_KEYS)
     names = {_grouping_id(columns, keys): name for name, keys in groupings.items()}
     finest = flights.groupBy(*columns).agg(
         F.count("*").alias("flights"),

@@ -13,8 +13,9 @@ from tarmac.functions.numeric import is_among
 BROADCAST_ROWS_SETTING = "spark.tarmac.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-# A key is hot from this share of the flights, so there are never more than 200 hot keys.
-HOT_SHARE = 0.005
+# A key is hot once it alone would fill half of an average shuffle partition, within these shares of the flights.
+# The lower one is the finest that Spark's sketch resolves, so there are never more than 10,000 hot keys.
+_HOT_SHARES = (0.0001, 0.005)
 
 # Salts are hashed to tasks, so it takes several per core to load the cores evenly.
 _SALTS_PER_CORE = 8
@@ -86,7 +87,9 @@ def _hot_keys(flights: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[in
     if not lookups:
         return []
     hashes = flights.selectExpr(*[f"{_key_hash(lookup)} AS key_{n}" for n, lookup in enumerate(lookups)])
-    return hashes.freqItems(hashes.columns, HOT_SHARE).first()
+    half_partition = 0.5 / int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least, most = _HOT_SHARES
+    return hashes.freqItems(hashes.columns, min(max(half_partition, least), most)).first()
 
 
 def _salted_join(flights: DataFrame, lookup: Lookup, hot_keys: list[int], how: str) -> DataFrame:

@@ -30,10 +30,14 @@ def _one_row_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, ch
     return df.groupBy(*keys).agg(*chosen).select(*df.columns)
 
 
-def top_k_by_count(df: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` most frequent values of ``key`` with their ``count`` and ``rank``; ties go by value."""
+def top_k_by_count(df: DataFrame, key: str, k: int, tally: str | None = None) -> DataFrame:
+    """The ``k`` most frequent values of ``key`` with their ``count`` and ``rank``; ties go by value.
+
+    With ``tally``, each row stands for as many as that column says.
+    """
     order = [F.desc("count"), F.asc(key)]
-    return rank_rows(df.groupBy(key).count().orderBy(*order).limit(k), order)
+    counts = df.groupBy(key).agg((F.sum(tally) if tally else F.count("*")).alias("count"))
+    return rank_rows(counts.orderBy(*order).limit(k), order)
 
 
 def rank_rows(few_rows: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -111,9 +111,14 @@ def _hour() -> Column:
     return hour_number(F.col("fl_date"), F.col("dep_hour"))
 
 
-def top_airport_coordinates(flights: DataFrame, airports: DataFrame, n: int = WEATHER_AIRPORTS) -> DataFrame:
-    """Those of the ``n`` busiest origins whose place is known, so there may be fewer than ``n``."""
-    busiest = top_k_by_count(flights, "origin", n).select(
+def top_airport_coordinates(
+    flights: DataFrame, airports: DataFrame, n: int = WEATHER_AIRPORTS, tally: str | None = None
+) -> DataFrame:
+    """Those of the ``n`` busiest origins whose place is known, so there may be fewer than ``n``.
+
+    ``tally`` names the column with their number, if the flights are counted already.
+    """
+    busiest = top_k_by_count(flights, "origin", n, tally).select(
         F.col("origin").alias("airport_code"),
         F.col("rank").alias("traffic_rank"),
         F.col("count").alias("flights"),

@@ -11,7 +11,8 @@ from tarmac.storage import Folder, materialize, output_folder
 
 def clean_airports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the airport dimension: one row per code of a served US airport, with its name and place."""
-    return (output_folder(spark, output_dir) / "clean_airports").store(Inputs(spark, data_dir).airports)
+    inputs, output = _inputs_and_output(spark, data_dir, output_dir)
+    return (output / "clean_airports").store(inputs.airports)
 
 
 def clean_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def clean_flights(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Operated records with an unreadable date go to ``quarantine/undated_flights`` for repair.
     """
-    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    inputs, output = _inputs_and_output(spark, data_dir, output_dir)
     output.write_all(
         {
             "clean_flights": inputs.clean_flights,
@@ -36,7 +37,8 @@ def study_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the warehouse tables, reload clean airports and flights, and count what was stored and rejected."""
-    inputs, warehouse = Inputs(spark, data_dir), open_warehouse(output_folder(spark, output_dir))
+    inputs, output = _inputs_and_output(spark, data_dir, output_dir)
+    warehouse = open_warehouse(output)
     warehouse.load(inputs.airports, inputs.clean_flights)
     return warehouse.audit()
 
@@ -61,3 +63,8 @@ def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_warehouse(output: Folder) -> Warehouse:
     return Warehouse(output / "warehouse")
+
+
+def _inputs_and_output(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Inputs, Folder]:
+    output = output_folder(spark, output_dir)
+    return Inputs(spark, data_dir, quarantine=output / "quarantine"), output

@@ -22,16 +22,20 @@ class Inputs:
     """One job's view of ``data_dir``. Each view is planned when it is first used.
 
     Models come from the ``model_trees`` table and lookups from the flights themselves, unless ``model_dir``
-    names a folder that training wrote. Then both are those saved there.
+    names a folder that training wrote. Then both are those saved there. Broken lines of a CSV table are set
+    aside in ``quarantine``, or else in a scratch folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, model_dir: str | None = None, quarantine: Folder | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self._quarantine = quarantine
         self._saved = SavedModel.load(Folder(spark, str(model_dir))) if model_dir else None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, self._quarantine and self._quarantine / f"{name}_lines")
 
     def optional_table(self, name: str) -> DataFrame:
         return read_optional_table(self.spark, self.data_dir, name)
@@ -78,7 +82,9 @@ class Inputs:
 
     @cached_property
     def lookups(self) -> Lookups:
-        return self._saved.lookups if self._saved else Lookups.fit(self.study_flights, scratch_folder(self.spark))
+        if self._saved:
+            return self._saved.lookups
+        return Lookups.fit(self.study_flights, scratch_folder(self.spark), same_flights=True)
 
     @cached_property
     def holidays(self) -> DataFrame:

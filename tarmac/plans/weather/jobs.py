@@ -1,17 +1,14 @@
 """Jobs that plan and resume the weather download, and that give flights their weather."""
 
 import logging
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import weather
+from tarmac.operators import nearby, weather
 from tarmac.operators.features import enrich
 from tarmac.plans.inputs import Inputs
 from tarmac.schemas import WEATHER_MEASURES
-from tarmac.session import run_together
 from tarmac.sources import weather_answers
 from tarmac.sources.weather_archive import HttpTransport, WeatherArchive
 from tarmac.sources.weather_cache import Fetch, WeatherCache, recorded_archive
@@ -57,18 +54,31 @@ def weather_cache_resume(
 
     With ``archive_url`` they are downloaded from there; otherwise the recorded answers stand for the archive.
     """
-    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    fetch = choose_archive(inputs, archive_url)
-    return resume_download(inputs.study_flights, inputs.airports, inputs.readings, fetch, output).readings()
+    inputs = Inputs(spark, data_dir)
+    return _download(inputs, choose_archive(inputs, archive_url), output_dir).readings()
+
+
+def weather_live_download(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_url: str | None = None
+) -> DataFrame:
+    """Request each pending airport's weather with pauses and retries, and return the extended cache.
+
+    Without ``archive_url`` the same download is rehearsed on the recorded answers, and sleeps through no pause.
+    """
+    inputs = Inputs(spark, data_dir)
+    if archive_url:
+        archive = WeatherArchive(HttpTransport(archive_url))
+    else:
+        archive = WeatherArchive.replaying(inputs.optional_table("weather_responses"))
+    return _download(inputs, archive.fetch, output_dir).readings()
 
 
 def weather_download_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_url: str | None = None
 ) -> DataFrame:
     """Resume the download, and list each pending airport with its requests, failures and new readings."""
-    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    fetch = choose_archive(inputs, archive_url)
-    return resume_download(inputs.study_flights, inputs.airports, inputs.readings, fetch, output).last_download()
+    inputs = Inputs(spark, data_dir)
+    return _download(inputs, choose_archive(inputs, archive_url), output_dir).last_download()
 
 
 def weather_enrichment(
@@ -76,10 +86,9 @@ def weather_enrichment(
 ) -> DataFrame:
     """Resume the download, then store the feature matrix with each flight's weather and delay bracket."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    fetch = choose_archive(inputs, archive_url)
-    download = partial(resume_download, inputs.study_flights, inputs.airports, inputs.readings, fetch, output)
-    cache, lookups = run_together(spark, call, [download, lambda: inputs.lookups])
-    enriched = enrich(inputs.study_flights, lookups, inputs.holidays, weather.in_study_years(cache.readings()))
+    wanted = weather.top_airport_coordinates(inputs.lookups.departures(), inputs.airports, tally="flights")
+    cache = resume_download(wanted, inputs.readings, choose_archive(inputs, archive_url), output)
+    enriched = enrich(inputs.study_flights, inputs.lookups, inputs.holidays, weather.in_study_years(cache.readings()))
     return (output / "weather_enrichment").store(enriched)
 
 
@@ -102,6 +111,13 @@ def flight_weather_asof(spark: SparkSession, data_dir: str, max_age_hours: int =
     return matched.select("row_id", "hour_shift", "age_hours", *WEATHER_MEASURES)
 
 
+def nearby_airport_weather(spark: SparkSession, data_dir: str, radius_km: float = nearby.RADIUS_KM) -> DataFrame:
+    """Each study flight's real weather, borrowed from the nearest airport with a reading if its origin has none."""
+    inputs = Inputs(spark, data_dir)
+    matched = nearby.join_nearest_weather(inputs.study_flights, inputs.airports, inputs.study_readings, radius_km)
+    return matched.select("row_id", "weather_airport", "distance_km", *WEATHER_MEASURES)
+
+
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of flights with a real reading, which the weather code alone cannot tell from a clear sky."""
     inputs = Inputs(spark, data_dir)
@@ -125,14 +141,17 @@ def choose_archive(inputs: Inputs, archive_url: str | None) -> Fetch:
     return recorded_archive(inputs.optional_table("weather_responses"))
 
 
-def resume_download(
-    flights: DataFrame, airports: DataFrame, earlier_readings: DataFrame, fetch: Fetch, output: Folder
-) -> WeatherCache:
-    """Bring the cache in ``output`` up to the busiest airports of these flights."""
+def resume_download(wanted: DataFrame, earlier_readings: DataFrame, fetch: Fetch, output: Folder) -> WeatherCache:
+    """Bring the cache in ``output`` up to the wanted airports, which come with their coordinates."""
     cache = WeatherCache(output / "weather_cache")
     cache.start_from(earlier_readings)
-    cache.resume(weather.top_airport_coordinates(flights, airports), fetch)
+    cache.resume(wanted, fetch)
     unserved = cache.last_download().where(F.col("readings") == 0).head(weather.WEATHER_AIRPORTS)
     if unserved:
         log.warning("no weather was received for %s", ", ".join(sorted(row.airport_code for row in unserved)))
     return cache
+
+
+def _download(inputs: Inputs, fetch: Fetch, output_dir: str | None) -> WeatherCache:
+    wanted = weather.top_airport_coordinates(inputs.study_flights, inputs.airports)
+    return resume_download(wanted, inputs.readings, fetch, output_folder(inputs.spark, output_dir))

@@ -1,10 +1,10 @@
 """The seven stages from raw records to models and dashboard files. Each reads what earlier ones stored."""
 
+import hashlib
 import json
 import logging
 import uuid
 from dataclasses import asdict
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tarmac.operators.features import derive_features, feature_matrix
 from tarmac.operators.relational import union_all
 from tarmac.operators.reports import delay_tallies
 from tarmac.operators.sampling import sample_exact, stratified_split
-from tarmac.operators.weather import features_with_weather
+from tarmac.operators.weather import features_with_weather, top_airport_coordinates
 from tarmac.plans.ingest import jobs as ingest
 from tarmac.plans.inputs import Inputs
 from tarmac.plans.reports.jobs import REPORT_KEYS, dashboard_reports, export_reports
@@ -26,6 +26,7 @@ from tarmac.plans.weather.jobs import choose_archive, resume_download
 from tarmac.session import run_together
 from tarmac.sources.csv_files import read_export
 from tarmac.sources.database import Database
+from tarmac.sources.tables import fingerprint
 from tarmac.sources.warehouse import TABLES
 from tarmac.sources.weather_cache import WeatherCache
 from tarmac.storage import Folder
@@ -34,6 +35,13 @@ log = logging.getLogger(__name__)
 
 STAGES = ("clean", "load", "features", "weather", "train", "explain", "export")
 
+# The input tables that each stage reads itself.
+_INPUTS_OF = {
+    "clean": ("raw_flights", "raw_airports"),
+    "features": ("holiday_dates",),
+    "weather": ("weather_cache", "weather_responses"),
+}
+
 
 class StageError(RuntimeError):
     """A stage failed or could not start. The stages before it stay finished."""
@@ -81,15 +89,16 @@ class Workflow:
         if unfinished:
             raise StageError(stage, f"stage '{unfinished[0]}' has to run first")
         log.info("running stage %s", stage)
+        made_from = self._made_from(stage)
         self._receipt_file(stage).write_json({})
         try:
             getattr(self, stage)()
         except Exception as error:
             raise StageError(stage, error) from error
-        self._receipt_file(stage).write_json({"run": uuid.uuid4().hex, "made_from": self._made_from(stage)})
+        self._receipt_file(stage).write_json({"run": uuid.uuid4().hex, "made_from": made_from})
 
     def is_finished(self, stage: str) -> bool:
-        """Whether the stage ran to its end, with today's settings and on the present result of the one before."""
+        """Whether the stage ran to its end with today's input files and settings, and after the stage before it."""
         return self._receipt(stage).get("made_from") == self._made_from(stage)
 
     def clean(self) -> None:
@@ -106,20 +115,13 @@ class Workflow:
 
     def weather(self) -> None:
         features, fetch = self._stored("feature_matrix"), choose_archive(self.inputs, self.archive_url)
-        cache = resume_download(features, self.warehouse.table("airports"), self.inputs.readings, fetch, self.output)
+        wanted = top_airport_coordinates(features, self.warehouse.table("airports"))
+        cache = resume_download(wanted, self.inputs.readings, fetch, self.output)
         (self.output / "weather_enrichment").write(features_with_weather(features, cache.readings()))
 
     def train(self) -> None:
         flights = stratified_split(training.own_columns(self._stored("weather_enrichment")))
-        folder, calendar = self.output / "models", self._stored("holiday_dates")
-        rows, model = training.train_on_split(flights, calendar, ["binary", "bracket"], folder, self.settings)
-        losses = scoring.loss_by_round(training.held_out(rows), model.ensembles)
-        reports = [
-            lambda: training.report_delay_model(training.delay_scores(rows, model, "split"), folder),
-            lambda: training.report_bracket_model(training.bracket_scores(rows, model), folder),
-            lambda: (folder / "test_loss_by_round").write(losses),
-        ]
-        run_together(self.output.spark, call, reports)
+        training.train_pair(flights, self._stored("holiday_dates"), self.output / "models", self.settings)
 
     def explain(self) -> None:
         rows, model = self._rows_to_score()
@@ -133,7 +135,7 @@ class Workflow:
         publish_predictions(scoring.model_predictions(rows, model.ensembles), self.output)
         if self.database:
             for table in TABLES:
-                self.database.replace(table, self.warehouse.table(table))
+                self.database.replace(table, self.warehouse.table(table), self.output / "quarantine/database" / table)
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each stored result, as read back from it."""
@@ -164,13 +166,14 @@ class Workflow:
         position = STAGES.index(stage)
         settings = {
             "clean": str(self.inputs.data_dir),
-            "weather": self.archive_url is not None,
+            "weather": _digest(self.archive_url),
             "train": asdict(self.settings),
             "explain": self.sample_size,
-            "export": self.database is not None,
+            "export": _digest(self.database and self.database.url),
         }
         previous_run = self._receipt(STAGES[position - 1]).get("run") if position else None
-        return {"previous_run": previous_run, "settings": settings.get(stage)}
+        files = fingerprint(self.inputs.spark, self.inputs.data_dir, _INPUTS_OF.get(stage, ()))
+        return {"previous_run": previous_run, "files": files, "settings": settings.get(stage)}
 
     def _receipt_file(self, stage: str) -> Folder:
         return self.output / "progress" / f"{stage}.json"
@@ -181,3 +184,8 @@ class Workflow:
             return file.read_json() if file.exists() else {}
         except json.JSONDecodeError:
             return {}
+
+
+def _digest(url: str | None) -> str | None:
+    """An address may hold a password, so a receipt has only its hash."""
+    return url and hashlib.sha256(url.encode()).hexdigest()

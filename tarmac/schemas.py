@@ -119,6 +119,8 @@ INPUT_TABLES = {
     "score_log": SCORE_LOG,
     "model_trees": MODEL_TREES,
     "holiday_dates": HOLIDAY_DATES,
+    "later_flights": RAW_FLIGHTS,
+    "later_weather": WEATHER_READINGS,
 }
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.parsing import finite_or_null
-from tarmac.schemas import require_columns
 from tarmac.session import runs_in_one_process
-from tarmac.sources.warehouse import TABLES, fits, text_limits
-from tarmac.storage import materialize, scratch_folder, shared_folder
+from tarmac.sources.warehouse import TABLES, fits, text_limits, typed_rows
+from tarmac.storage import Folder, scratch_folder, shared_folder, working_folder
+
+log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tarmac.jdbc.url"
+CONNECTIONS_SETTING = "spark.tarmac.jdbc.connections"
 
 _LOAD_ATTEMPTS = 3
 
@@ -37,41 +40,40 @@ class Database:
         opens no port, and only this process can see it.
         """
         url = spark.conf.get(URL_SETTING, None)
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
         if url:
-            return cls(spark, url)
+            return cls(spark, url, connections=connections)
         if not (runs_in_one_process(spark) and shared_folder(spark).absolute().startswith("file:")):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         files = (scratch_folder(spark) / "database").absolute().removeprefix("file:")
-        return cls(spark, f"jdbc:derby:{files};create=true", batch_rows=1_000)
+        return cls(spark, f"jdbc:derby:{files};create=true", batch_rows=1_000, connections=connections)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Empty the table, creating it if need be, and insert the rows that fit it in batches.
+    def replace(self, table: str, rows: DataFrame, quarantine: Folder) -> DataFrame:
+        """Replace the table's rows, creating it if need be. Those it cannot hold go to ``quarantine`` and are returned.
 
-        An existing table is truncated and not dropped, so its indexes and grants stay. A task that is
-        lost just after its commit is run again and doubles its rows, so the load is counted and, if the
-        count is off, repeated.
+        Rows are inserted in batches into a staging table, and take the place of the old ones in one
+        transaction. So readers never see half a load, and the table's indexes and grants stay.
         """
-        require_columns(rows, TABLES[table], f"the load of {table}")
-        rows = rows.where(fits(table)).select(*TABLES[table])
-        options = {"truncate": "true", "batchsize": self.batch_rows}
-        if self.url.startswith("jdbc:derby:"):
-            # Derby has no infinity, and takes Spark's null text only in columns of Spark's own choice.
-            doubles = [name for name, kind in TABLES[table].items() if kind == "double"]
-            rows = rows.withColumns({name: finite_or_null(F.col(name)) for name in doubles})
-        else:
-            limits = text_limits(table).items()
-            options["createTableColumnTypes"] = ", ".join(f"{name} varchar({limit})" for name, limit in limits)
-        # The rows are computed by the whole cluster first; only the inserts are narrowed to a few connections.
-        rows = materialize(rows)
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            writer = rows.repartition(self.connections).write.options(**options)
-            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-            if self.count(table) == expected:
-                return
-        raise RuntimeError(f"{table} holds {self.count(table)} rows after a load of {expected}")
+        marked = typed_rows(table, rows).withColumn("fits", fits(table) & self._has_storable_numbers(table))
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        with working_folder(self.spark) as work:
+            # The rows are computed by the whole cluster first; only the inserts are narrowed to a few connections.
+            chunk = F.pmod(F.hash(F.monotonically_increasing_id()), self.connections)
+            marked = (work / "rows").store(marked.withColumn("chunk", chunk))
+            rejected = quarantine.store(marked.where("NOT fits").select(*TABLES[table]))
+            self._append(marked.select(*TABLES[table]).limit(0), table, table)
+            self._append(marked.drop("fits").limit(0), staging, table)
+            try:
+                self._fill(marked.where("fits").drop("fits"), staging, table)
+                names = ", ".join(map(self._quoted, TABLES[table]))
+                self._execute(f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+            finally:
+                self._execute(f"DROP TABLE {staging}")
+        if count := rejected.count():
+            log.warning("%d rows do not fit %s and were set aside in %s", count, table, quarantine.path)
+        return rejected
 
     def count(self, table: str) -> int:
         return int(self.query(f"SELECT count(*) AS row_count FROM {table}").first()[0])
@@ -81,7 +83,7 @@ class Database:
         rows = self.spark.read.jdbc(self.url, table, properties=self._read_properties())
         if "row_id" not in rows.columns:
             return rows
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("row_id")
+        quoted = self._quoted("row_id")
         low, high = self.query(f"SELECT min({quoted}) AS low, max({quoted}) AS high FROM {table}").first()
         if low is None:
             return rows
@@ -93,5 +95,53 @@ class Database:
         """The result of a query that the database runs itself."""
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self._read_properties()).load()
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _has_storable_numbers(self, table: str) -> Column:
+        """Derby has neither infinity nor NaN."""
+        doubles = [name for name, kind in TABLES[table].items() if kind == "double" and self._is_derby]
+        return F.expr(" AND ".join(["true", *(f"coalesce(abs({name}), 0) < double('inf')" for name in doubles)]))
+
+    def _fill(self, rows: DataFrame, staging: str, table: str) -> None:
+        """A task that is lost just after its commit runs again and doubles its chunk, so such chunks are redone."""
+        chunk, expected = self._quoted("chunk"), dict(rows.groupBy("chunk").count().collect())
+        for _ in range(_LOAD_ATTEMPTS):
+            self._append(rows.repartitionById(self.connections, F.col("chunk")), staging, table)
+            found = dict(self.query(f"SELECT {chunk}, count(*) AS row_count FROM {staging} GROUP BY {chunk}").collect())
+            wrong = [number for number, count in expected.items() if found.get(number) != count]
+            if not wrong:
+                return
+            self._execute(f"DELETE FROM {staging} WHERE {chunk} IN ({', '.join(map(str, wrong))})")
+            rows = rows.where(F.col("chunk").isin(wrong))
+        raise RuntimeError(f"the load of {table} had wrong row counts {_LOAD_ATTEMPTS} times")
+
+    def _append(self, rows: DataFrame, target: str, table: str) -> None:
+        options = {"batchsize": self.batch_rows}
+        # Derby takes Spark's null text only in columns of Spark's own choice.
+        if not self._is_derby:
+            limits = text_limits(table).items()
+            options["createTableColumnTypes"] = ", ".join(f"{name} varchar({limit})" for name, limit in limits)
+        rows.write.options(**options).jdbc(self.url, target, "append", dict(self.properties))
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _quoted(self, name: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+
     def _read_properties(self) -> dict[str, str]:
         return {"fetchsize": str(self.batch_rows), **self.properties}

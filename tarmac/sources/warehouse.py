@@ -10,7 +10,7 @@ from tarmac.operators.cleaning import fill_unknown_hour
 from tarmac.operators.relational import union_all
 from tarmac.schemas import DELAY_CAUSES, ddl, require_columns
 from tarmac.session import run_together
-from tarmac.storage import Folder
+from tarmac.storage import Folder, empty_table
 
 # The warehouse's tables with their column types and text limits.
 TABLES = {
@@ -71,7 +71,10 @@ TABLES = {
     "feature_importance": {"feature_name": "varchar(100)", "shap_value": "double", "rank": "int"},
 }
 
-_PARTITIONED_BY = {"flights": "year"}
+_PARTITIONED_BY = {"flights": ["year"]}
+
+_SLOTS = 2
+_LOAD_MARK = "_load_"
 
 
 class InvalidLoadError(ValueError):
@@ -87,6 +90,12 @@ def unlimited_columns(table: str) -> dict[str, str]:
     return {**TABLES[table], **dict.fromkeys(text_limits(table), "string")}
 
 
+def typed_rows(table: str, rows: DataFrame) -> DataFrame:
+    """The table's columns of ``rows``, in its order and types. Stops with the names of all that are missing."""
+    require_columns(rows, TABLES[table], f"the load of {table}")
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in unlimited_columns(table).items()])
+
+
 def fits(table: str) -> Column:
     """Whether all of a row's text is within the table's limits."""
     tests = [f"coalesce(length({name}), 0) <= {limit}" for name, limit in text_limits(table).items()]
@@ -110,7 +119,11 @@ def prediction_rows(predictions: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """The warehouse whose files lie in ``folder``. Opening it in a new session finds the tables as they were."""
+    """The warehouse whose files lie in ``folder``. Opening it in a new session finds the tables as they were.
+
+    Each table has two slots that its loads fill in turn. The catalog is pointed to a slot only once that is
+    marked as complete, so a load that fails at any point leaves the old rows in use.
+    """
 
     def __init__(self, folder: Folder, database: str | None = None):
         self.spark = folder.spark
@@ -118,32 +131,37 @@ class Warehouse:
         self._folder = folder
 
     def create_tables(self) -> None:
+        """Make the tables known to the session, with whatever they hold."""
         for table in TABLES:
             self._declare(table)
 
+    def recreate_tables(self) -> None:
+        """Drop all four tables and create them anew, empty and with today's columns."""
+        for table in TABLES:
+            self.replace(table, empty_table(self.spark, ddl(unlimited_columns(table))))
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._declare(table)).select(*TABLES[table])
 
     def rejected(self, table: str) -> DataFrame:
         """The rows that the last ``replace`` set aside for overlong text."""
-        return (self._folder / "rejected" / table).read(ddl(unlimited_columns(table)))
+        rejected = self._slot(table, self._last_load(table)) / "fits=false"
+        return rejected.create().read(ddl(unlimited_columns(table)))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's contents. Rows with overlong text are set aside, never cut short."""
-        require_columns(rows, TABLES[table], f"the load of {table}")
-        name = self._declare(table)
-        (self._folder / table).check_replaceable()
-        (self._folder / "rejected" / table).write(rows.where(~fits(table)).select(*TABLES[table]))
-        rows.where(fits(table)).select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        """Replace a table's contents, in one pass. Rows with overlong text are set aside, never cut short."""
+        self._publish(table, self._stage(table, rows))
 
     def load(self, airports: DataFrame, flights: DataFrame) -> None:
-        """Replace airports and flights with cleaned ones. Both are validated before either is touched."""
+        """Replace airports and flights with cleaned ones. Both are validated and written before either is in use."""
         require_columns(airports, TABLES["airports"], "the load of airports")
         require_columns(flights, TABLES["flights"], "the load of flights")
-        check_airport_key(airports)
-        self.create_tables()
         loads = {"airports": airports, "flights": fill_unknown_hour(flights)}
-        run_together(self.spark, lambda table: self.replace(table, loads[table]), loads)
+        staged = dict(zip(loads, run_together(self.spark, lambda table: self._stage(table, loads[table]), loads)))
+        check_airport_key(self._slot("airports", staged["airports"]).read("airport_code string"))
+        for table, load_no in staged.items():
+            self._publish(table, load_no)
+        self.create_tables()
 
     def audit(self) -> DataFrame:
         """One row of counts, taken from the stored tables."""
@@ -167,16 +185,36 @@ class Warehouse:
             F.count("airline_code").alias("airlines"),
         )
 
+    def _stage(self, table: str, rows: DataFrame) -> int:
+        """Write the rows to the slot that is not in use, and return the number of this load."""
+        load_no = self._last_load(table) + 1
+        marked = typed_rows(table, rows).withColumn("fits", fits(table))
+        self._slot(table, load_no).write(marked, partition_by=["fits", *_PARTITIONED_BY.get(table, [])])
+        return load_no
+
+    def _publish(self, table: str, load_no: int) -> None:
+        (self._slot(table, load_no) / f"{_LOAD_MARK}{load_no}").create()
+        # The table is external, so dropping it removes no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.{table}")
+        self._declare(table)
+
+    def _slot(self, table: str, load_no: int) -> Folder:
+        return self._folder / table / f"slot_{load_no % _SLOTS}"
+
+    def _last_load(self, table: str) -> int:
+        names = [name for slot in range(_SLOTS) for name in self._slot(table, slot).names()]
+        return max((int(name.removeprefix(_LOAD_MARK)) for name in names if name.startswith(_LOAD_MARK)), default=0)
+
     def _declare(self, table: str) -> str:
         """Make the table known to this session's catalog, and return its full name."""
         name = f"`{self.database}`.{table}"
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self._folder)}")
-            partitioning = f"PARTITIONED BY ({_PARTITIONED_BY[table]})" if table in _PARTITIONED_BY else ""
+            partitioning = f"PARTITIONED BY ({', '.join(_PARTITIONED_BY[table])})" if table in _PARTITIONED_BY else ""
+            rows = (self._slot(table, self._last_load(table)) / "fits=true").create()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({ddl(TABLES[table])}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'static') {partitioning} "
-                f"LOCATION {_quoted((self._folder / table).create())}"
+                f"{partitioning} LOCATION {_quoted(rows)}"
             )
             if partitioning:
                 self.spark.catalog.recoverPartitions(name)

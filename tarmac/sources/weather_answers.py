@@ -64,16 +64,22 @@ def judge_answers(responses: DataFrame) -> DataFrame:
 
 
 def _parse_body(hourly_type: str) -> Column:
-    """``from_json`` ignores text after the first value. Inside a wrapper, such text is a syntax error."""
-    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    schema = f"documents array<struct<hourly: {hourly_type}>>, complete boolean, corrupt string"
-    return F.when(F.col("http_status") == HTTP_OK, F.from_json(wrapped, schema, _STRICT_JSON))
+    """``from_json`` ignores text after the first value. Inside a wrapper, such text is a syntax error.
+
+    A body cannot pass for more of the wrapper: that must have just its own two members, and end with a
+    ``seal`` that is the body's hash.
+    """
+    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"seal":'), F.xxhash64("body"), F.lit("}"))
+    schema = f"documents array<struct<hourly: {hourly_type}>>, seal bigint, corrupt string"
+    is_whole = (F.col("http_status") == HTTP_OK) & (F.array_size(F.json_object_keys(wrapped)) == 2)
+    return F.when(is_whole, F.from_json(wrapped, schema, _STRICT_JSON))
 
 
 def _document(parsed: str) -> Column:
     """The body's object, or null unless the body was exactly one well-formed object of the right types."""
     wrapper = F.col(parsed)
-    intact = wrapper["corrupt"].isNull() & wrapper["complete"] & (F.array_size(wrapper["documents"]) == 1)
+    sealed = wrapper["seal"] == F.xxhash64("body")
+    intact = wrapper["corrupt"].isNull() & sealed & (F.array_size(wrapper["documents"]) == 1)
     return F.when(intact, F.get(wrapper["documents"], 0))
 
 

@@ -6,6 +6,7 @@ of its running task, and no later query can repeat any.
 """
 
 import http.client
+import logging
 import math
 import sys
 import time
@@ -17,8 +18,9 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.relational import union_all
@@ -33,7 +35,9 @@ from tarmac.sources.weather_answers import (
     REQUEST,
     judge_answers,
 )
-from tarmac.storage import materialize
+from tarmac.storage import materialize, working_folder
+
+log = logging.getLogger(__name__)
 
 # Tasks receive the HTTP client with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,69 +67,141 @@ class HttpTransport:
             return None, None
 
 
+def replay(request: dict) -> tuple[int | None, str | None]:
+    """A transport that answers with the request's ``recorded`` answer for this attempt, or else times out."""
+    answer = next((each for each in request["recorded"] or [] if each["attempt"] == request["attempt"]), {})
+    return answer.get("http_status"), answer.get("body")
+
+
+class WallClock:
+    now = staticmethod(time.time)
+    sleep = staticmethod(time.sleep)
+
+
+@dataclass
+class CountingClock:
+    """A clock on which waiting is counted and takes no time."""
+
+    seconds: float = 0.0
+
+    def now(self) -> float:
+        return self.seconds
+
+    def sleep(self, seconds: float) -> None:
+        self.seconds += seconds
+
+
+@dataclass(frozen=True)
+class Hold:
+    """The time before which no task may send. Each rate limit leaves a mark in a shared folder, named for its end."""
+
+    folder: str
+
+    def extend(self, until: float) -> None:
+        file_system, path = self._resolve()
+        file_system.open_output_stream(f"{path}/{until!r}").close()
+
+    def until(self) -> float:
+        file_system, path = self._resolve()
+        return max((float(mark.base_name) for mark in file_system.get_file_info(fs.FileSelector(path))), default=0)
+
+    def _resolve(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(urllib.parse.quote(self.folder.replace("s3a://", "s3://"), safe="/:@"))
+
+
 @dataclass(frozen=True)
 class Pacer:
-    """Keeps requests ``pause_seconds`` apart across the cluster, without the tasks talking to each other.
+    """Keeps requests ``pause_seconds`` apart across the cluster.
 
     Wall-clock time is cut into slots, and each of the ``lanes`` tasks sends only when one of its own begins.
     """
 
     lanes: int = 4
     pause_seconds: float = 1.5
-    clock: Callable[[], float] = time.time
-    sleep: Callable[[float], None] = time.sleep
+    clock: WallClock | CountingClock = WallClock()
 
-    def wait_for_turn(self, lane: int) -> None:
-        if self.pause_seconds > 0:
-            now = self.clock()
-            next_slot = math.floor(now / self.pause_seconds) + 1
-            self.sleep((next_slot + (lane - next_slot) % self.lanes) * self.pause_seconds - now)
+    def wait_for_turn(self, lane: int, hold: Hold, not_before: float = 0) -> None:
+        """Sleep until a slot of the lane that lies after ``not_before``, and after a hold that any lane has set."""
+        while True:
+            now = self.clock.now()
+            next_slot = math.floor(max(now, not_before) / self.pause_seconds) + 1
+            self.clock.sleep((next_slot + (lane - next_slot) % self.lanes) * self.pause_seconds - now)
+            not_before = hold.until()
+            if not_before <= self.clock.now():
+                return
 
 
 @dataclass(frozen=True)
 class WeatherArchive:
-    """The remote archive and the period to ask it for."""
+    """The remote archive and the period to ask it for, or the ``recorded`` answers that stand in for it."""
 
     transport: Transport
     start_date: date = date(2019, 1, 1)
     end_date: date = date(2023, 8, 31)
     pacer: Pacer = Pacer()
+    recorded: DataFrame | None = None
+
+    @classmethod
+    def replaying(cls, responses: DataFrame) -> "WeatherArchive":
+        """An archive that gives the answers in ``weather_responses`` again. Its pauses are counted, not slept."""
+        return cls(replay, pacer=Pacer(clock=CountingClock()), recorded=responses)
 
     def fetch(self, airports: DataFrame) -> DataFrame:
-        """``download`` with one request per airport, for the whole period."""
+        """``download`` for each airport the whole period, or those periods for which it has recorded answers."""
         period = {"start_date": F.lit(self.start_date), "end_date": F.lit(self.end_date)}
-        return self.download(airports.withColumns(period))
+        if self.recorded is None:
+            return self.download(airports.withColumns(period))
+        answers = (
+            self.recorded.join(airports, "airport_code", "left_semi")
+            .withColumn("attempt", F.row_number().over(Window.partitionBy(*REQUEST).orderBy("response_id")))
+            .where(F.col("attempt") <= MAX_ATTEMPTS)
+            .groupBy(*REQUEST)
+            .agg(F.collect_list(F.struct("attempt", "http_status", "body")).alias("recorded"))
+        )
+        requests = airports.join(answers, "airport_code", "left")
+        return self.download(requests.withColumns({name: F.coalesce(name, day) for name, day in period.items()}))
 
     def download(self, requests: DataFrame) -> DataFrame:
         """Every answer to the requests, retries included, in the form of the ``weather_responses`` table."""
-        numbered = requests.withColumn("request_no", F.monotonically_increasing_id())
-        unsettled, answers = materialize(numbered), []
-        for attempt in range(1, MAX_ATTEMPTS + 1):
-            answers.append(materialize(_ask_once(unsettled, attempt, self.transport, self.pacer)))
-            if attempt == MAX_ATTEMPTS:
-                break
-            settled = judge_answers(answers[-1]).where(F.col("verdict").isin(*FINAL_VERDICTS))
-            unsettled = materialize(unsettled.join(settled, "request_no", "left_anti"))
-            if unsettled.isEmpty():
-                break
-            self.pacer.sleep(ERROR_WAIT)
+        unsettled = requests.withColumns({"request_no": F.monotonically_increasing_id(), "retry_at": F.lit(0.0)})
+        answers, started = [], self.pacer.clock.now()
+        with working_folder(requests.sparkSession) as work:
+            hold, now = Hold((work / "holds").create().absolute()), started
+            for attempt in range(1, MAX_ATTEMPTS + 1):
+                unsettled = (work / f"attempt_{attempt}").store(unsettled)
+                if answers and unsettled.isEmpty():
+                    break
+                due = unsettled.withColumn("retry_at", F.greatest("retry_at", F.lit(now)))
+                answers.append(materialize(_ask_once(due, attempt, self.transport, self.pacer, hold)))
+                now = answers[-1].agg(F.max("answered_at")).first()[0] or now
+                failed = judge_answers(answers[-1]).where(~F.col("verdict").isin(*FINAL_VERDICTS))
+                unsettled = unsettled.drop("retry_at").join(failed.select("request_no", "retry_at"), "request_no")
+        log.info("the download took %.0f seconds, pauses and waits included", now - started)
         return union_all(*answers).select(*WEATHER_RESPONSES)
 
 
-def _ask_once(requests: DataFrame, attempt: int, transport: Transport, pacer: Pacer) -> DataFrame:
+def send(request: dict, transport: Transport, pacer: Pacer, hold: Hold, lane: int) -> dict:
+    """Make one attempt in the lane's next turn. A rate limit holds back every lane; ``retry_at`` only this request."""
+    pacer.wait_for_turn(lane, hold, request["retry_at"])
+    status, body = transport(request)
+    now = pacer.clock.now()
+    if status == HTTP_TOO_MANY_REQUESTS:
+        hold.extend(now + RATE_LIMIT_WAIT * request["attempt"])
+    return {"http_status": status, "body": body, "answered_at": now, "retry_at": now + ERROR_WAIT}
+
+
+def _ask_once(requests: DataFrame, attempt: int, transport: Transport, pacer: Pacer, hold: Hold) -> DataFrame:
     identity = ["request_no", *REQUEST]
+    outcome = {"http_status": pa.int32(), "body": pa.string(), "answered_at": pa.float64(), "retry_at": pa.float64()}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for position, request in enumerate(batch.to_pylist()):
-                pacer.wait_for_turn(TaskContext.get().partitionId())
-                status, body = transport({**request, "attempt": attempt})
-                answer = batch.slice(position, 1).select(identity)
-                answer = answer.append_column("http_status", pa.array([status], pa.int32()))
-                yield answer.append_column("body", pa.array([body], pa.string()))
-                if status == HTTP_TOO_MANY_REQUESTS:
-                    pacer.sleep(RATE_LIMIT_WAIT * attempt)
+                answer = send({**request, "attempt": attempt}, transport, pacer, hold, TaskContext.get().partitionId())
+                asked = {name: batch[name].slice(position, 1) for name in identity}
+                yield pa.record_batch(asked | {name: pa.array([answer[name]], kind) for name, kind in outcome.items()})
 
     schema = requests.select(*identity).schema.add("http_status", "integer").add("body", "string")
-    answers = requests.repartition(pacer.lanes, "request_no").mapInArrow(ask, schema)
-    return answers.withColumn("response_id", F.col("request_no") * MAX_ATTEMPTS + attempt)
+    schema = schema.add("answered_at", "double").add("retry_at", "double")
+    lanes = requests.repartition(pacer.lanes).sortWithinPartitions("retry_at")
+    return lanes.mapInArrow(ask, schema).withColumn("response_id", F.col("request_no") * MAX_ATTEMPTS + attempt)

@@ -9,7 +9,7 @@ from tarmac.operators.weather import clean_readings, pending_airports
 from tarmac.schemas import WEATHER_READINGS
 from tarmac.sources.batch_tables import BatchTable
 from tarmac.sources.weather_answers import accepted_answers, flatten_answers, judge_answers, settle_requests
-from tarmac.storage import Folder, materialize
+from tarmac.storage import Folder, working_folder
 
 # Takes airports with their coordinates and gives the archive's answers, as in ``weather_responses``.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -31,27 +31,28 @@ class WeatherCache:
         return self._table.read()
 
     def start_from(self, readings: DataFrame) -> None:
-        """Take over the readings of an earlier download, unless this cache has been started already."""
-        if self._table.last_batch() is None:
-            self._append(clean_readings(readings))
+        """Take over those readings of an earlier download that this cache does not have yet."""
+        readings = clean_readings(readings).select(*WEATHER_READINGS)
+        self._append(readings if self._table.last_batch() is None else readings.exceptAll(self.readings()))
 
     def resume(self, wanted: DataFrame, fetch: Fetch) -> None:
         """Fetch and add those of the wanted airports that have no reading yet.
 
         A failed request does not stop the download; ``failed_requests`` lists them afterwards.
         """
-        pending = materialize(pending_airports(wanted, self.readings()))
-        responses = fetch(pending)
-        settled = (self._folder / "last_requests").store(settle_requests(judge_answers(responses)))
-        self._append(flatten_answers(judge_answers(accepted_answers(responses, settled))))
-
-        per_airport = settled.groupBy("airport_code").agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("outcome") == "failed").alias("failed_requests"),
-            F.sum("hour_count").alias("readings"),
-        )
-        summary = pending.select("airport_code").join(per_airport, "airport_code", "left").fillna(0)
-        (self._folder / "last_download").write(summary)
+        with working_folder(self._folder.spark) as work:
+            pending = (work / "pending").store(pending_airports(wanted, self.readings()))
+            judged = (work / "judged").store(judge_answers(fetch(pending)).drop("body"))
+            settled = (self._folder / "last_requests").store(settle_requests(judged))
+            self._append(flatten_answers(accepted_answers(judged, settled)))
+
+            per_airport = settled.groupBy("airport_code").agg(
+                F.count("*").alias("requests"),
+                F.count_if(F.col("outcome") == "failed").alias("failed_requests"),
+                F.sum("hour_count").alias("readings"),
+            )
+            summary = pending.select("airport_code").join(per_airport, "airport_code", "left").fillna(0)
+            (self._folder / "last_download").write(summary)
 
     def failed_requests(self) -> DataFrame:
         return (self._folder / "last_requests").read().where(F.col("outcome") == "failed")

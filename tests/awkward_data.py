@@ -54,6 +54,8 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             {"holiday_date": date.fromisoformat(day), "holiday_name": f"Holiday of {day}"}
             for day in ("2018-12-31", "2019-07-04", "2020-01-01", "2021-12-31", "2022-06-01", "2023-01-01")
         ],
+        "later_flights": [{"row_id": row_id, **_flight(rng)} for row_id in row_ids[:200]],
+        "later_weather": [_reading(rng) for _ in range(200)],
     }
 
 

@@ -2,10 +2,13 @@
 
 import re
 
+import pytest
+
 from tarmac.operators.joins import BROADCAST_ROWS_SETTING
 from tarmac.plans.catalog import all_jobs
+from tarmac.plans.inputs import Inputs
 from tarmac.session import session_settings
-from tests.support import physical_plan
+from tests.support import assert_same_rows, by_sql, physical_plan
 
 
 def plan_of(spark, data_dir: str, name: str) -> str:
@@ -36,6 +39,21 @@ def test_flights_are_shuffled_once_for_all_large_lookups_and_once_for_weather(sp
     assert len(re.findall(r"SortMergeJoin .*_salt", plan)) == 2 and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("name, most_scans", [("weather_enrichment", 3), ("model_inputs", 3), ("load_warehouse", 1)])
+def test_flights_are_scanned_few_times_even_without_broadcasts(spark, tiny_dir, monkeypatch, name, most_scans):
+    raw, rows_read = Inputs(spark, tiny_dir).raw_flights, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(Inputs, "raw_flights", raw.mapInArrow(count_rows, raw.schema))
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        assert_same_rows(all_jobs()[name](spark, tiny_dir), by_sql(tiny_dir, name))
+    assert 0 < rows_read.value <= most_scans * raw.count()
+
+
 def test_both_models_score_in_one_exchange_with_python(spark, tiny_dir):
     assert plan_of(spark, tiny_dir, "batch_score").count("EvalPython") == 1
 

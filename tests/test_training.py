@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
@@ -11,17 +12,19 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tarmac.ml import scoring
+from tarmac.ml import scoring, tree_math
 from tarmac.ml.inputs import INPUTS
 from tarmac.ml.training import BoostingSettings, SavedModel, TrainingSet, fit_features
 from tarmac.operators.features import Lookups
 from tarmac.plans.catalog import jobs_by_subject
 from tarmac.plans.inputs import Inputs
+from tarmac.plans.scoring.jobs import batch_score
 from tarmac.plans.training import jobs
 from tarmac.schemas import MissingColumnsError
+from tarmac.session import session_settings
 from tarmac.storage import Folder
 from tests import awkward_data
-from tests.support import assert_same_rows, by_sql, column, rows_of, side_by_side, write_tables
+from tests.support import assert_same_rows, by_sql, column, flight_records, rows_of, side_by_side, write_tables
 
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
@@ -29,6 +32,10 @@ def auc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def mean_recall(actual: pd.Series, predicted: pd.Series) -> float:
+    return (actual == predicted).groupby(actual).mean().mean()
+
+
 def frame(table) -> pd.DataFrame:
     result = table.toArrow().to_pandas()
     assert not result.isna().any(axis=None)
@@ -43,7 +50,8 @@ def output(spark, tmp_path_factory) -> Folder:
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, output):
     """Gives a training job's result on the sample tables, with its default settings."""
-    outcomes = side_by_side(lambda job: job(spark, sample_dir, output.path), jobs_by_subject()["training"].values())
+    trainings = [job for job in jobs_by_subject()["training"].values() if job is not jobs.saved_model_scores]
+    outcomes = side_by_side(lambda job: job(spark, sample_dir, output.path), trainings)
     return lambda job: outcomes[job].result()
 
 
@@ -95,6 +103,59 @@ def test_bracket_classifier_recalls_the_brackets_better_than_chance(study, train
     assert len(report) == 7 and report["macro avg"]["recall"] == pytest.approx(recall)
 
 
+def test_the_pair_reports_what_its_stored_scores_show(study, test_rows, trained, output):
+    results = {row["model_name"]: row for row in rows_of(trained(jobs.train_model_pair))}
+    test = frame((output / "models/scores").read().where("split = 'test'"))
+    stated = {
+        "binary": (test.is_delayed, np.stack([1 - test.delay_prob, test.delay_prob], axis=1), 0.56),
+        "bracket": (test.delay_bracket, test[list(scoring.BRACKET_PROBS)].to_numpy(), 0.27),
+    }
+    for name, (actual, chances, bar) in stated.items():
+        result, predicted = results[name], chances.argmax(axis=1)
+        assert (result["train_rows"], result["test_rows"]) == (len(study) - test_rows, test_rows)
+        assert result["rounds"] == (output / "models/model.json").read_json()["rounds_used"][name] < 300
+        assert result["round_losses"][result["rounds"] - 1 :] == [result["log_loss"]]
+        assert result["log_loss"] == pytest.approx(-np.log(chances[np.arange(len(test)), actual]).mean())
+        assert result["accuracy"] == pytest.approx((actual == predicted).mean())
+        assert bar <= result["mean_recall"] == pytest.approx(mean_recall(actual, predicted))
+
+
+def test_the_pair_and_its_later_scores_are_good_on_a_large_history(spark, large_dir, folder):
+    binary, bracket = sorted(jobs.train_model_pair(spark, large_dir, folder.path).collect())
+    assert binary.mean_recall >= 0.61 and binary.log_loss < 0.67
+    assert bracket.mean_recall >= 0.3 and bracket.log_loss < 1.34
+    assert (folder / "models/delay_metrics.json").read_json()[0]["auc"] >= 0.66
+    later = frame(jobs.saved_model_scores(spark, large_dir, (folder / "models").path))
+    assert auc(later.delay_prob, later.is_delayed) >= 0.64
+    assert mean_recall(later.delay_bracket, later.bracket_predicted) >= 0.29
+
+
+def test_unseen_airlines_and_routes_are_scored_from_the_saved_folder_alone(spark, trained, output, tmp_path):
+    trained(jobs.train_model_pair)
+    later = flight_records({"airline_code": "NEW", "fl_date": "2024-07-05"}, {"fl_date": "2024-02-30"})
+    data_dir, model_dir = write_tables(tmp_path, later_flights=later), (output / "models").path
+    (row,) = frame(jobs.saved_model_scores(spark, data_dir, model_dir)).itertuples(index=False)
+    assert row[:8] == (1, -1, -1, -1, 0, 0.0, 1, 0.0)
+    assert 0 < row.delay_prob < 1
+
+
+def test_a_missing_model_is_named(spark, sample_dir, trained, output):
+    trained(jobs.train_delay_classifier)
+    with pytest.raises(scoring.MissingModelError, match="'bracket' is missing"):
+        batch_score(spark, sample_dir, (output / "delay_classifier").path)
+    with pytest.raises(scoring.MissingModelError, match="nowhere holds no saved model"):
+        jobs.saved_model_scores(spark, sample_dir, (output / "nowhere").path)
+
+
+def test_brackets_fitted_against_the_rest_keep_their_own_chances(spark, trained, output):
+    trained(jobs.train_model_pair)
+    chances = [0.7, 0.1, 0.1, 0.1]
+    leaves = [tree_math.Node(*[None] * 5, math.log(chance / (1 - chance)), 1.0) for chance in chances]
+    trees = tuple(tree_math.Tree(1, bracket, (leaf,)) for bracket, leaf in enumerate(leaves))
+    model = replace(SavedModel.load(output / "models").ensembles["bracket"], inputs=("id",), trees=trees)
+    assert scoring.score_bracket(spark.range(1), model).select(*scoring.BRACKET_PROBS).first() == pytest.approx(chances)
+
+
 def test_minutes_regressor_is_unbiased_and_ranks_held_out_flights(trained, output):
     scores = frame(trained(jobs.train_delay_minutes_regressor))
     train, test = scores[scores.split == "train"], scores[scores.split == "test"]
@@ -197,6 +258,28 @@ def test_the_table_of_trees_scores_exactly_as_the_spark_model_does(spark, monkey
     assert_same_rows(scoring.score_delay(rows, model).select("delay_prob"), by_spark)
 
 
+def test_the_trees_do_not_depend_on_cores_or_partitioning(spark, monkeypatch):
+    rows = toy_rows(spark, random.Random(7).choices([0, 0, 1, 2], k=3_000))
+    settings, trees = BoostingSettings(rounds=4, max_depth=3, partition_scale=200), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            training_set = TrainingSet.of(rows.repartition(cores), ["x", "y"], settings)
+            assert training_set.vectors.rdd.getNumPartitions() == 4
+            trees.append(rows_of(training_set.fit(["binary"], settings)))
+    assert trees[0] == trees[1]
+
+
+def test_boosting_ends_early_only_by_converging(spark):
+    rows = toy_rows(spark, random.Random(8).choices([0, 1], k=1_000))
+
+    def rounds_on_noise(settings: BoostingSettings) -> int:
+        return TrainingSet.of(rows, ["x"], settings).fit(["binary"], settings).count()
+
+    assert rounds_on_noise(BoostingSettings(max_depth=2)) < 12
+    assert rounds_on_noise(BoostingSettings(rounds=12, max_depth=2, convergence_share=0)) == 12
+
+
 @pytest.mark.parametrize("brackets", [[2], [0, 3], [0] * 9], ids=["one row", "two rows", "one class"])
 def test_degenerate_training_sets_give_usable_models(spark, brackets):
     rows = toy_rows(spark, brackets)

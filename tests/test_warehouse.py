@@ -1,13 +1,13 @@
 """The warehouse in Spark's catalog, and its copy behind JDBC."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarmac.plans.ingest.jobs import load_warehouse, open_warehouse
 from tarmac.plans.inputs import Inputs
 from tarmac.plans.workflow.jobs import database_exchange
-from tarmac.sources.database import URL_SETTING, Database
+from tarmac.session import session_settings
+from tarmac.sources.database import CONNECTIONS_SETTING, URL_SETTING, Database
 from tarmac.sources.warehouse import TABLES, InvalidLoadError, Warehouse
 from tests.support import assert_same_rows, by_sql, column, physical_plan, rows_of
 
@@ -34,32 +34,59 @@ def test_a_load_with_a_bad_airport_key_leaves_the_old_contents(spark, tiny_dir,
     assert_same_rows(warehouse.audit(), before)
 
 
-def test_database_tables_come_back_unchanged_over_several_connections(spark, tiny_dir):
+def test_a_write_that_fails_midway_leaves_the_old_rows_until_the_tables_are_recreated(spark, tiny_dir, folder):
+    before = rows_of(load_warehouse(spark, tiny_dir, folder.path))
+    inputs, warehouse = Inputs(spark, tiny_dir), open_warehouse(folder)
+    failing = inputs.clean_flights.withColumn("distance", F.expr("if(year = 2023, raise_error('disk full'), 1D)"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.load(inputs.airports.limit(1), failing)
+    for opened in (warehouse, Warehouse(folder / "warehouse", database="after_failure")):
+        assert_same_rows(opened.audit(), before)
+    warehouse.recreate_tables()
+    assert [warehouse.table(table).count() for table in TABLES] == [0] * 4
+
+
+def test_database_tables_come_back_unchanged_over_several_connections(spark, tiny_dir, folder):
     database, expected = Database.from_session(spark), by_sql(tiny_dir, "loaded_flights")
     for _ in range(2):
-        database.replace("flights", spark.createDataFrame(expected))
+        database.replace("flights", spark.createDataFrame(expected), folder)
     flights = database.table("flights")
     assert flights.rdd.getNumPartitions() == database.connections
     assert_same_rows(flights, expected)
     assert column(database.query('SELECT count(*) AS "n" FROM flights'), "n") == [expected.num_rows]
 
 
-def test_a_database_load_is_repeated_when_a_task_ran_twice(spark, tiny_dir, monkeypatch):
-    write, loads = DataFrameWriter.jdbc, []
+def test_only_the_chunk_of_a_task_that_ran_twice_is_loaded_again(spark, tiny_dir, folder, monkeypatch):
+    append, loaded_chunks = Database._append, []
 
-    def write_twice_at_first(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        if not loads:
-            write(writer, url, table, "append", properties)
-        loads.append(table)
+    def double_a_chunk_at_first(database, rows, target, table):
+        append(database, rows, target, table)
+        if not rows.isEmpty():
+            if not loaded_chunks:
+                append(database, rows.where("chunk = 1"), target, table)
+            loaded_chunks.append(set(column(rows, "chunk")))
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    database = Database.from_session(spark)
-    database.replace("airports", Inputs(spark, tiny_dir).airports)
-    assert len(loads) == 2
+    monkeypatch.setattr(Database, "_append", double_a_chunk_at_first)
+    with session_settings(spark, {CONNECTIONS_SETTING: "2"}):
+        database = Database.from_session(spark)
+    database.replace("airports", Inputs(spark, tiny_dir).airports, folder)
+    assert loaded_chunks == [{0, 1}, {1}]
     assert_same_rows(database.table("airports"), by_sql(tiny_dir, "loaded_airports"))
 
 
+def test_a_database_load_sets_rejects_aside_and_keeps_the_old_rows_if_it_fails(spark, folder, monkeypatch):
+    rows = [("fine", 0.5, 1), ("x" * 101, 0.5, 2), ("endless", float("-inf"), 3), (None, None, 4)]
+    importance = spark.createDataFrame(rows, "feature_name string, shap_value double, rank int")
+    database = Database.from_session(spark)
+    database.replace("feature_importance", importance, folder)
+    assert column(folder.read(), "rank", "rank") == [2, 3]
+
+    monkeypatch.setattr("tarmac.sources.database._LOAD_ATTEMPTS", 0)
+    with pytest.raises(RuntimeError, match="wrong row counts"):
+        database.replace("feature_importance", importance.limit(1), folder)
+    assert column(database.table("feature_importance"), "rank", "rank") == [1, 4]
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=URL_SETTING):
@@ -67,13 +94,23 @@ def test_a_cluster_must_name_its_database(spark, monkeypatch):
 
 
 def test_database_exchange_fills_all_tables(spark, awkward_dir):
-    study = "FROM result WHERE year NOT IN (2020, 2021)"
-    study_rows = by_sql(awkward_dir, "loaded_flights", study).num_rows
-    assert {row["table_name"]: row["row_count"] for row in rows_of(database_exchange(spark, awkward_dir))} == {
-        "airports": by_sql(awkward_dir, "loaded_airports").num_rows,
-        "flights": by_sql(awkward_dir, "loaded_flights").num_rows,
-        "flight_predictions": study_rows,
-        "feature_importance": 23,
-        "feature_matrix": study_rows,
-        "delays_by_airport": by_sql(awkward_dir, "loaded_flights", f"SELECT DISTINCT origin {study}").num_rows,
+    def stored(table: str, columns: str = "*", condition: str = "true") -> int:
+        """The loaded rows that the embedded database can hold, which are those with finite numbers."""
+        finite = [f"coalesce(isfinite({name}), true)" for name, kind in TABLES[table].items() if kind == "double"]
+        query = f"SELECT {columns} FROM result WHERE {' AND '.join([condition, *finite])}"
+        return by_sql(awkward_dir, f"loaded_{table}", query).num_rows
+
+    study = "year NOT IN (2020, 2021)"
+    counts = {tuple(row[:2]): row.row_count for row in database_exchange(spark, awkward_dir).collect()}
+    assert counts == {
+        ("airports", "database"): stored("airports"),
+        ("flights", "database"): stored("flights"),
+        ("flight_predictions", "database"): stored("flights", condition=study),
+        ("feature_importance", "database"): 23,
+        ("airports", "quarantine"): by_sql(awkward_dir, "clean_airports").num_rows - stored("airports"),
+        ("flights", "quarantine"): by_sql(awkward_dir, "clean_flights").num_rows - stored("flights"),
+        ("flight_predictions", "quarantine"): 0,
+        ("feature_importance", "quarantine"): 0,
+        ("feature_matrix", "output"): stored("flights", condition=study),
+        ("delays_by_airport", "output"): stored("flights", "DISTINCT origin", study),
     }

@@ -11,10 +11,10 @@ import pytest
 
 from tarmac.plans.weather import jobs
 from tarmac.sources.weather_answers import judge_answers, settle_requests
-from tarmac.sources.weather_archive import HttpTransport, Pacer, WeatherArchive
+from tarmac.sources.weather_archive import CountingClock, Hold, HttpTransport, Pacer, WeatherArchive, send
 from tarmac.sources.weather_cache import WeatherCache
 from tests.awkward_data import answer_body
-from tests.support import assert_same_rows, by_sql, column, rows_of
+from tests.support import assert_same_rows, by_sql, column, input_table, rows_of
 
 GOOD = (200, answer_body(date(2022, 1, 1), hours=5))
 SCRIPTS = {
@@ -52,19 +52,19 @@ def calls(tmp_path) -> Diary:
 
 
 @pytest.fixture
-def waits(tmp_path) -> Diary:
-    return Diary(tmp_path / "waits")
+def hold(tmp_path) -> Hold:
+    return Hold(str(tmp_path))
 
 
 @pytest.fixture
-def archive(calls, waits) -> WeatherArchive:
+def archive(calls) -> WeatherArchive:
     note, scripts = calls.pen(), SCRIPTS
 
     def transport(request):
         note(request["airport_code"])
         return scripts[request["airport_code"]][request["attempt"] - 1]
 
-    return WeatherArchive(transport, pacer=Pacer(lanes=2, pause_seconds=0, sleep=waits.pen()))
+    return WeatherArchive(transport, pacer=Pacer(lanes=2, clock=CountingClock()))
 
 
 @pytest.fixture
@@ -73,7 +73,7 @@ def airports(spark):
     return spark.createDataFrame(rows, "airport_code string, latitude double, longitude double")
 
 
-def test_requests_are_retried_until_settled_and_never_sent_again(archive, airports, calls, waits):
+def test_requests_are_retried_until_settled_and_never_sent_again(archive, airports, calls):
     answers = archive.fetch(airports)
     settled = rows_of(settle_requests(judge_answers(answers)))
     assert {row["airport_code"]: (row["outcome"], row["attempts"], row["wait_seconds"]) for row in settled} == {
@@ -85,7 +85,6 @@ def test_requests_are_retried_until_settled_and_never_sent_again(archive, airpor
     }
     assert len(set(column(answers, "response_id"))) == 10
     assert sorted(calls.entries()) == sorted(code for code, script in SCRIPTS.items() for _ in script)
-    assert waits.entries() == ["60", "30", "120", "30"]
 
 
 def test_a_second_download_asks_only_for_airports_without_readings(archive, airports, calls, folder):
@@ -99,18 +98,47 @@ def test_a_second_download_asks_only_for_airports_without_readings(archive, airp
     assert column(cache.failed_requests(), "airport_code") == ["DOWN"]
 
 
-def test_lanes_never_send_closer_together_than_the_pause():
+def test_lanes_never_send_closer_together_than_the_pause(hold):
     sent = []
     for lane, answer_seconds in enumerate([0.01, 2.0, 7.3]):
-        now = [1000.2]
-        pacer = Pacer(lanes=3, clock=lambda: now[-1], sleep=lambda seconds: now.append(now[-1] + seconds))
+        pacer = Pacer(lanes=3, clock=CountingClock(1000.2))
         for _ in range(10):
-            pacer.wait_for_turn(lane)
-            sent.append(now[-1])
-            pacer.sleep(answer_seconds)
+            pacer.wait_for_turn(lane, hold)
+            sent.append(pacer.clock.now())
+            pacer.clock.sleep(answer_seconds)
     assert min(later - earlier for earlier, later in pairwise(sorted(sent))) == pytest.approx(1.5)
 
 
+@pytest.mark.parametrize(
+    "status, attempt, own_wait, others_wait",
+    [(429, 1, 60, 60), (429, 2, 120, 120), (429, 3, 180, 180), (500, 1, 30, 0)],
+)
+def test_a_rate_limit_holds_back_every_lane_and_an_error_only_its_retry(hold, status, attempt, own_wait, others_wait):
+    def answer(lane: int, now: float, status: int, retry_at: float = 0) -> dict:
+        pacer = Pacer(lanes=3, clock=CountingClock(now))
+        return send({"attempt": attempt, "retry_at": retry_at}, lambda _: (status, None), pacer, hold, lane)
+
+    refusal = answer(0, 1000, status)
+    refused_at = refusal["answered_at"]
+    for lane, wait, retry_at in [(1, others_wait, 0), (2, others_wait, 0), (0, own_wait, refusal["retry_at"])]:
+        assert wait <= answer(lane, refused_at, 200, retry_at)["answered_at"] - refused_at <= wait + 3 * 1.5
+
+
+def test_an_airport_without_recorded_answers_is_requested_and_fails(spark, airports):
+    archive = WeatherArchive.replaying(input_table(spark, "weather_responses", []))
+    settled = settle_requests(judge_answers(archive.fetch(airports)))
+    found = settled.select("start_date", "end_date", "outcome", "attempts").collect()
+    assert found == [(date(2019, 1, 1), date(2023, 8, 31), "failed", 3)] * len(SCRIPTS)
+
+
+def test_only_a_body_that_is_exactly_one_object_is_accepted(spark):
+    endings = ['],"x":[', "]}", '],"documents":[{}', '],"seal":0}', '],"complete":true}', ",{}", " x"]
+    bodies = [f" {GOOD[1]}\n", "{}", *(start + ending for start in (GOOD[1], "{}") for ending in endings)]
+    rows = [{"response_id": number, "http_status": 200, "body": body} for number, body in enumerate(bodies)]
+    verdicts = column(judge_answers(input_table(spark, "weather_responses", rows)), "verdict", "response_id")
+    assert verdicts == ["ok", "no_data", *["error"] * 14]
+
+
 def test_http_transport_builds_the_request_and_turns_failures_into_answers(monkeypatch):
     answer = io.BytesIO(b"{}")
     answer.status = 200

@@ -15,7 +15,7 @@ from tarmac.plans.workflow.jobs import end_to_end_run
 from tarmac.plans.workflow.stages import STAGES, StageError, Workflow
 from tarmac.schemas import INPUT_TABLES
 from tarmac.sources.warehouse import TABLES
-from tests.support import assert_same_rows, by_sql, rows_of
+from tests.support import assert_same_rows, by_sql, flight_records, rows_of, write_tables
 
 
 def without_rejected_rows(data_dir: str, target: Path) -> str:
@@ -75,6 +75,19 @@ def test_stages_are_redone_when_what_they_were_made_from_changes(spark, folder,
     assert stages_run == ["train", "explain", "export"]
 
 
+def test_stages_are_redone_when_an_input_file_or_an_address_changes(spark, folder, tmp_path, stages_run):
+    def run(archive_url: str, **changed_tables: list[dict]) -> list[str]:
+        stages_run.clear()
+        Workflow(Inputs(spark, write_tables(tmp_path, **changed_tables)), folder, archive_url=archive_url).run()
+        return stages_run
+
+    assert run("https://a.invalid", raw_flights=flight_records({}), weather_cache=[]) == list(STAGES)
+    assert run("https://a.invalid") == []
+    assert run("https://a.invalid", raw_flights=flight_records({}, {})) == list(STAGES)
+    assert run("https://a.invalid", weather_responses=[]) == ["weather", "train", "explain", "export"]
+    assert run("https://b.invalid") == ["weather", "train", "explain", "export"]
+
+
 def test_a_stage_alone_needs_the_stages_before_it(spark, folder, stages_run):
     with pytest.raises(StageError, match="'clean' has to run first"):
         Workflow(Inputs(spark, "anywhere"), folder).run_stage("train")
