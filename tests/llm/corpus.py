@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "\n\n",
     "one",
-    "ÉCOLE École école İstanbul K no break space\u0085here 😀😀 \x00 nul\x00byte \x1f",
+    "ÉCOLE École école İstanbul \u212a no\xa0break\u2003space\u0085here 😀😀 \x00 nul\x00byte \x1f",
     "Tabs\tand\r\nwindows\r\n line ends \r\n",
     "x" * 70_000,
     "ab " * 3_000,

@@ -30,7 +30,10 @@ def brute_force(texts: dict[int, str | None]) -> list[dict]:
         if (common := len(sets[left] & sets[right])) and 5 * common >= 4 * (len(sets[left]) + len(sets[right]) - common)
     ]
     roots, links = smallest_connected(sets, pairs), Counter(itertools.chain(*pairs))
-    return [{"doc_id": each, "class_id": roots[each], "n_links": links[each], "n_grams": len(sets[each])} for each in sets]
+    return [
+        {"doc_id": doc_id, "class_id": roots[doc_id], "n_links": links[doc_id], "n_grams": len(grams)}
+        for doc_id, grams in sets.items()
+    ]
 
 
 def test_banding_reaches_the_recall_with_the_most_rows():

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, column, physical_plan, rows_of
 NAMING_TEXTS = [
     "MIT license MIT-License mit_license",
     "General Public general public\nLICENSE, Apache   License",
-    "admit license, mit licensed, mit license, general license, general public",
+    "admit license, mit licensed, mit\xa0license, general license, general public",
     prose(1, 60_000) + " mit license",
 ]
 

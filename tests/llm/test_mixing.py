@@ -68,8 +68,9 @@ def test_shards_mix_the_sources_and_do_not_depend_on_partitioning(spark):
 
     mix = mixed(1)
     assert sorted(mix, key=lambda row: row["shard"]) == sorted(mixed(5), key=lambda row: row["shard"])
+    half = round(sum(map(size_of, texts)) / 2)
     for source in ("small", "large"):
-        assert sum(size_of(row["text"]) for row in mix if row["source"] == source) == round(sum(map(size_of, texts)) / 2)
+        assert sum(size_of(row["text"]) for row in mix if row["source"] == source) == half
     assert all(texts[row["doc_id"]].startswith(row["text"]) for row in mix)
     for shard in range(5):
         assert 0.3 < np.mean([row["source"] == "small" for row in mix if row["shard"] == shard]) < 0.7

@@ -57,7 +57,7 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
         ("".join(f"{prose(seed, 20)}\n{'long' * 60}\n" for seed in range(3)), "repeated_line_chars"),
         (" ".join(f"{passage} {prose(seed, 30)}" for seed in range(10, 16)), "repeated_10_grams"),
     ]
-    judged = sorted(rows_of(judge_quality(documents(spark, [text for text, _ in cases]))), key=lambda row: row["doc_id"])
+    judged = rows_of(judge_quality(documents(spark, [text for text, _ in cases])))
     for row, (_, reason) in zip(judged, cases, strict=True):
         assert row["kept"] if reason is None else reason in row["reasons"] and not row["kept"]
 

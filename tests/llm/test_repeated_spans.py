@@ -14,6 +14,8 @@ from tarmac.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read_texts, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
+FRAGMENTS = [b"a", b"\x00", b"\xff", b"abcdefghij"]
+
 
 def brute_force(texts: dict[int, str | None], depth: int) -> list[dict]:
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
@@ -31,7 +33,7 @@ def brute_force(texts: dict[int, str | None], depth: int) -> list[dict]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"abcdefghij"]), min_size=20).map(b"".join), st.integers(1, 20))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=20).map(b"".join), st.integers(1, 20))
 def test_the_radix_sort_leaves_exactly_the_equal_windows_in_order(data, depth):
     starts = np.arange(len(data) - depth + 1)
     equal, opens = equal_windows(np.frombuffer(data, np.uint8), starts, starts == 0, depth)
@@ -76,5 +78,5 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     texts = ["twice the same", "twice the same", "quite unlike it", "a shared run: é", "A shared run: è!", None]
     docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, 1, None, None, 2]))
     rows = rows_of(remove_repeated_spans(docs, min_bytes=10))
-    assert sorted(row["text"] for row in rows) == ["", "", "", "A�!", "a�", "quite unlike it"]
+    assert sorted(row["text"] for row in rows) == ["", "", "", "A\ufffd!", "a\ufffd", "quite unlike it"]
     assert {row["data"] for row in rows} == {"own data"}

@@ -15,7 +15,7 @@ from tarmac.llm.token_store import TokenStore, default_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
 from tests.support import assert_same_rows, column, rows_of
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0   　'!1aé語😀…", "'s", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'!1aé語😀…", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
