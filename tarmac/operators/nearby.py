@@ -39,7 +39,8 @@ def join_nearest_weather(
         return F.floor((F.col(axis) + shift) / (2 * radius_km))
 
     lenders = attach(coded, places, ["airport_code"], "inner").withColumns({axis: cell(axis) for axis in _AXES})
-    borrowers = attach(gaps, places.withColumnsRenamed({"airport_code": "origin", "place": "home"}), ["origin"], "inner")
+    homes = places.withColumnsRenamed({"airport_code": "origin", "place": "home"})
+    borrowers = attach(gaps, homes, ["origin"], "inner")
     for axis in _AXES:
         borrowers = borrowers.withColumn(axis, F.explode(F.sequence(cell(axis, -radius_km), cell(axis, radius_km))))
 
