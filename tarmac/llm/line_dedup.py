@@ -115,7 +115,9 @@ class LineIndex:
         return counts.where(F.col("documents") >= self.min_documents).select("line_hash")
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        counts = union_all(*map(self._read, runs)).repartition(self.buckets, "line_hash")
+        # Read as plain files: Spark 4.1 takes a union of bucketed tables for co-partitioned, and skips the shuffle.
+        counts = union_all(*[(self.folder / run.name).read(_RUN_COLUMNS) for run in runs])
+        counts = counts.repartition(self.buckets, "line_hash")
         return counts.groupBy("line_hash").agg(F.max("documents").alias("documents"))
 
     def _write(self, counts: DataFrame, run: Run) -> None:

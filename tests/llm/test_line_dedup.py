@@ -38,6 +38,7 @@ def test_the_index_counts_across_batches_compacts_and_ignores_a_replayed_batch(s
     assert "Exchange" not in physical_plan(LineIndex(folder).common_lines())
     assert ingest(3) == ["3"]
     assert LineIndex(folder).runs() == [Run(2, 0, 3)]
+    assert sorted(column((folder / Run(2, 0, 3).name).read(), "documents")) == [1, 1, 1, 1, 3]
     with pytest.raises(FileExistsError):
         LineIndex.create(folder)
 
