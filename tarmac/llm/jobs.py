@@ -131,7 +131,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links, on five-word shingles from 0.8 up."""
-    return jaccard_join.jaccard_join(read_corpus_table(spark, data_dir))
+    return jaccard_join.jaccard_join(read_corpus_table(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tarmac.llm import jobs
@@ -44,7 +45,8 @@ def test_banding_reaches_the_recall_with_the_most_rows():
 
 
 def test_sample_matches_brute_force(spark, sample_dir):
-    assert_same_rows(jobs.near_duplicate_classes(spark, sample_dir), brute_force(read_texts(sample_dir)))
+    expected = pa.Table.from_pylist(brute_force(read_texts(sample_dir))).drop_columns("n_grams")
+    assert_same_rows(jobs.near_duplicate_classes(spark, sample_dir), expected)
 
 
 def test_large_groups_and_chains_over_many_tiles_match_brute_force(spark):
