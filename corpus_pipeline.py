@@ -2,13 +2,19 @@
 
 Each stage takes a session, all the documents that the stage before it kept, and the data folder. All but the
 last return the columns that they were given, whatever their names. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py --input data --output out
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm import decontamination, jaccard_join, mixing, quality
 from tarmac.llm.documents import settle
 from tarmac.llm.jobs import SOURCE_WEIGHTS, read_corpus_table, token_listing
+from tarmac.session import build_session
+from tarmac.storage import Folder, working_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +62,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     docs = read_corpus_table(spark, sf_dir)
     *selecting, (_, encode) = STAGES
-    for _, stage in selecting:
-        docs = settle(stage(spark, docs, sf_dir))
-    return settle(encode(spark, docs, sf_dir, output_dir))
+    with working_folder(spark) as work:
+        for name, stage in selecting:
+            docs = settle(stage(spark, docs, sf_dir), work / name)
+        return settle(encode(spark, docs, sf_dir, output_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the token store and its list of documents")
+    arguments, spark = parser.parse_args(), build_session()
+    (Folder(spark, arguments.output) / "token_listing").write(run(spark, arguments.input, arguments.output))
+
+
+if __name__ == "__main__":
+    main()
