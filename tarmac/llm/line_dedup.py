@@ -72,9 +72,10 @@ class LineIndex:
 
         Batch numbers must rise. One that was added before is not counted again.
         """
-        lines = settle(hashed_lines(docs))
-        self.add(lines, batch_no)
-        return _rebuild(docs, self.kept_lines(lines))
+        with working_folder(docs.sparkSession) as work:
+            lines = settle(hashed_lines(docs), work / "lines")
+            self.add(lines, batch_no)
+            return _rebuild(docs, settle(self.kept_lines(lines)))
 
     def add(self, lines: DataFrame, batch_no: int) -> None:
         """Store the counts of a batch of ``hashed_lines``, but for lines that are common already, and compact."""
