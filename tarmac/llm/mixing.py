@@ -137,4 +137,5 @@ def _take_copies(sizes: DataFrame, settings: MixSettings) -> DataFrame:
 def _deal_blocks(spark: SparkSession, quotas: Sequence[int], settings: MixSettings) -> DataFrame:
     shards = math.ceil(sum(quotas) / settings.shard_blocks)
     deal = partial(splitting_tree.deal_blocks, quotas=quotas, shards=shards, seed=settings.seed)
-    return spark.range(shards).mapInArrow(deal, splitting_tree.BLOCKS)
+    # Spark would judge the blocks' size by the few shard numbers, and broadcast them however many they are.
+    return spark.range(shards).mapInArrow(deal, splitting_tree.BLOCKS).hint("merge")
