@@ -124,12 +124,17 @@ class Pacer:
         """Sleep until a slot of the lane that lies after ``not_before``, and after a hold that any lane has set."""
         while True:
             now = self.clock.now()
-            next_slot = math.floor(max(now, not_before) / self.pause_seconds) + 1
-            self.clock.sleep((next_slot + (lane - next_slot) % self.lanes) * self.pause_seconds - now)
+            self.clock.sleep(self._next_turn(lane, max(now, not_before)) - now)
             not_before = hold.until()
             if not_before <= self.clock.now():
                 return
 
+    def _next_turn(self, lane: int, after: float) -> float:
+        if not self.pause_seconds:
+            return after
+        next_slot = math.floor(after / self.pause_seconds) + 1
+        return (next_slot + (lane - next_slot) % self.lanes) * self.pause_seconds
+
 
 @dataclass(frozen=True)
 class WeatherArchive:
