@@ -25,23 +25,27 @@ _MARK = b"DAC1"
 _HEADER_BYTES = 8
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("tokens", "<u4")])
 
-# Texts are tokenized this many bytes at a time: the more there are, the more often their pieces repeat.
-_ENCODE_BYTES = 1 << 24
+# The more text is tokenized together, the more often its pieces repeat. Its ids are made in small batches.
+_GROUP_BYTES = 1 << 25
+_BATCH_BYTES = 1 << 20
 
 
 def write_file(
     batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, segment_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize one task's documents into one file, and describe its ``SEGMENTS``."""
-    batches = _large_batches(batches)
-    if (first := next(batches, None)) is None:
+    groups = _groups(batches)
+    if (first := next(groups, None)) is None:
         return
     # A task has one core, and the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, name, offset, described = Encoder(tokenizer), part_name(".dac"), 0, []
+    encoded = (
+        zip(group, encoder.encode([batch["text"] for batch in group]), strict=True)
+        for group in itertools.chain([first], groups)
+    )
     with create_file(f"{folder}/{name}") as file:
-        for batch in itertools.chain([first], batches):
-            ids, bounds = encoder.encode(batch["text"])
+        for batch, (ids, bounds) in itertools.chain.from_iterable(encoded):
             for rows in slices(bounds + np.arange(len(bounds)), segment_tokens):
                 own = bounds[rows.start : rows.stop + 1]
                 ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id)
@@ -52,15 +56,15 @@ def write_file(
     yield pa.RecordBatch.from_pylist(described)
 
 
-def _large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in bounded_batches(batches, "text", _ENCODE_BYTES):
-        if held and sum(part.nbytes for part in [*held, batch]) > 2 * _ENCODE_BYTES:
-            yield pa.concat_batches(held)
-            held = []
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group = []
+    for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+        group.append(batch)
+        if sum(held.nbytes for held in group) >= _GROUP_BYTES:
+            yield group
+            group = []
+    if group:
+        yield group
 
 
 def _header(documents: int) -> bytes:

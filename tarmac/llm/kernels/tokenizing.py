@@ -1,13 +1,13 @@
 """Turning a column of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import itertools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tarmac.llm.kernels.arrays import binary_column, bounds_of, bytes_of, ranges, slices
+from tarmac.llm.kernels.arrays import binary_column, bounds_of, bytes_of, ranges
 from tarmac.llm.kernels.hashing import is_white_space
 
 # The first bytes of the white space characters that take two and three bytes in UTF-8.
@@ -15,14 +15,13 @@ _TWO_BYTE_SPACE_LEAD = 0xC2
 _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE3)
 
 _PIECES_PER_CALL = 128
-_PIECES_PER_GATHER = 1 << 15
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level BPE never joins a visible character with white space after it. For such a tokenizer
-    the texts are cut there, and the library encodes each distinct piece of a batch only once.
+    the texts are cut there, and the library encodes each distinct piece of a call only once.
     """
 
     def __init__(self, definition: str):
@@ -35,25 +34,19 @@ class Encoder:
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and their bounds per text."""
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch of texts in turn: all its ids, and their bounds per text."""
         if self._token_bytes is None:
-            return self._encode_whole(texts.to_pylist())
-        data, text_bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_safe_cuts(data)] = True
-        is_cut[text_bounds] = True
-        piece_bounds = np.flatnonzero(is_cut)
-        pieces = binary_column(data, piece_bounds).dictionary_encode()
-        known_ids, known_bounds = self._encode_distinct(pieces.dictionary)
-
-        codes = pieces.indices.to_numpy()
-        lengths = np.diff(known_bounds).astype(np.int32)[codes]
-        bounds = bounds_of(lengths)
-        ids = np.empty(bounds[-1], np.uint32)
-        for part in slices(np.arange(len(bounds)), _PIECES_PER_GATHER):
-            ids[bounds[part.start] : bounds[part.stop]] = known_ids[ranges(known_bounds[codes[part]], lengths[part])]
-        return ids, bounds[np.searchsorted(piece_bounds, text_bounds)]
+            yield from (self._encode_whole(texts.to_pylist()) for texts in batches)
+            return
+        pieces, text_bounds = zip(*map(_cut_into_pieces, batches))
+        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        known_ids, known_bounds = self._encode_distinct(coded.dictionary)
+        known_lengths = np.diff(known_bounds)
+        batch_codes = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, pieces))))
+        for codes, bounds in zip(batch_codes, text_bounds):
+            lengths = known_lengths[codes]
+            yield known_ids[ranges(known_bounds[codes], lengths)], bounds_of(lengths)[bounds]
 
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pieces go to the library many in one string, and are told apart again by the bytes of their tokens."""
@@ -85,6 +78,16 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces, which share the texts' bytes, and their bounds per text."""
+    data, text_bounds = bytes_of(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[_safe_cuts(data)] = True
+    is_cut[text_bounds] = True
+    piece_bounds = np.flatnonzero(is_cut)
+    return binary_column(data, piece_bounds), np.searchsorted(piece_bounds, text_bounds)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """The positions of ASCII white space after a character that cannot be white space of any kind."""
     is_space = is_white_space(data)

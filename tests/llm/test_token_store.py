@@ -52,10 +52,10 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
     definition = default_tokenizer().with_name(name).read_text(encoding="utf-8")
     generator, tokenizer, encoder = random.Random(0), Tokenizer.from_str(definition), Encoder(definition)
     jumbles = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(30))) for _ in range(3_000)]
-    for texts in (jumbles, ["", ""], [" "]):
-        ids, bounds = encoder.encode(pa.array(texts))
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    for batches in ([jumbles[:900], [""], jumbles[900:]], [["", ""]], [[" "]]):
+        for texts, (ids, bounds) in zip(batches, encoder.encode(list(map(pa.array, batches))), strict=True):
+            expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+            assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_the_export_lists_what_the_library_encodes(spark, sample_dir, library_ids):
