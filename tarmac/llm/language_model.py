@@ -11,7 +11,7 @@ averages what they end with. Shards and rounds follow from hashes, so the layout
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.documents import KEY, id_of_key, key_columns, settle, text_or_empty
+from tarmac.llm.documents import KEY, claim, id_of_key, key_columns, settle, text_or_empty
 from tarmac.llm.kernels import word_tokens
 from tarmac.llm.kernels.gru import END, Network, Shape
 from tarmac.llm.kernels.word_tokens import END_WORD, UNMODELLED, Vocabulary
-from tarmac.storage import working_folder
+from tarmac.storage import Folder, working_folder
 
 _LONGEST_FREQUENT_WORD = 24
 
@@ -49,6 +49,10 @@ class ModelSettings:
     max_frequent: int = 1 << 21
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.words <= 2**16 - 2:
+            raise ValueError("the network's ids must fit 16 bits")
+
 
 class _Corpus(NamedTuple):
     """The training tokens: their number, the smoothed count of each network id, and the frequent words."""
@@ -58,6 +62,48 @@ class _Corpus(NamedTuple):
     vocabulary: Vocabulary
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A model that is trained once, say on trusted texts, and then scores any number of other corpora.
+
+    Its folder holds the tables ``counts`` and ``weights``, and the settings in ``model.json``, which is written last.
+    Null, empty and repeated rows are treated as in ``score_documents``.
+    """
+
+    counts: DataFrame
+    corpus: _Corpus
+    network: Network
+    settings: ModelSettings
+
+    @classmethod
+    def train(cls, docs: DataFrame, folder: Folder, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
+        """Train on every row of ``docs``, and save the model in an empty folder."""
+        spark = docs.sparkSession
+        with working_folder(spark) as work:
+            model, _ = _fit(_texts(docs, F.lit(False)), settings, claim(folder), work)
+        weights = model.network.weights
+        placed = pa.table({"position": np.arange(len(weights)), "weight": weights})
+        (folder / "weights").write(spark.createDataFrame(placed))
+        (folder / "model.json").write_json(asdict(settings))
+        return model
+
+    @classmethod
+    def load(cls, folder: Folder) -> "LanguageModel":
+        if not (folder / "model.json").exists():
+            raise FileNotFoundError(f"{folder.path} holds no finished language model")
+        settings = ModelSettings(**(folder / "model.json").read_json())
+        counts = (folder / "counts").read(word_tokens.COUNTS)
+        corpus = _describe(counts, settings)
+        weights = (folder / "weights").read().toArrow().sort_by("position")["weight"].to_numpy()
+        return cls(counts, corpus, Network(_shape(corpus, settings), weights), settings)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Per row of ``docs``, the columns of ``score_documents`` but for ``held_out``."""
+        with working_folder(docs.sparkSession) as work:
+            coded = _code(_texts(docs, F.lit(True)), self.corpus, work)
+            return settle(_score(coded, self).drop("held_out"))
+
+
 def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Train on the rows that are not ``held_out``, and score every row.
 
@@ -69,19 +115,30 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
     A null or empty text is just the end token. A row for which ``held_out`` is null trains, and a repeated
     row trains each time. Without any training row, no token is known and the base score is 0.
     """
-    if not 0 <= settings.words <= 2**16 - 2:
-        raise ValueError("the network's ids must fit 16 bits")
-    held_out = F.coalesce(held_out, F.lit(False))
-    texts = docs.select(*key_columns(), held_out.alias("held_out"), text_or_empty().alias("text"))
     with working_folder(docs.sparkSession) as work:
-        counts = texts.where("NOT held_out").select("text").mapInArrow(word_tokens.count_tokens, word_tokens.COUNTS)
-        counts = settle(counts.groupBy("word").agg(F.sum("count").alias("count")), work / "counts")
-        corpus = _describe(counts, settings)
-        code = partial(word_tokens.code_tokens, vocabulary=corpus.vocabulary)
-        coded = texts.mapInArrow(code, word_tokens.CODED).withColumn("row", F.monotonically_increasing_id())
-        coded = settle(coded, work / "coded")
-        network = _train(coded.where("NOT held_out"), corpus, settings)
-        return settle(_score(coded, counts, corpus, network, settings.smoothing))
+        model, coded = _fit(_texts(docs, held_out), settings, work, work)
+        return settle(_score(coded, model))
+
+
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    held_out = F.coalesce(held_out, F.lit(False))
+    return docs.select(*key_columns(), held_out.alias("held_out"), text_or_empty().alias("text"))
+
+
+def _fit(texts: DataFrame, settings: ModelSettings, home: Folder, work: Folder) -> tuple[LanguageModel, DataFrame]:
+    """The model, whose counts are stored in ``home``, and all the texts as coded for it in ``work``."""
+    counts = texts.where("NOT held_out").select("text").mapInArrow(word_tokens.count_tokens, word_tokens.COUNTS)
+    counts = settle(counts.groupBy("word").agg(F.sum("count").alias("count")), home / "counts")
+    corpus = _describe(counts, settings)
+    coded = _code(texts, corpus, work)
+    network = _train(coded.where("NOT held_out"), corpus, settings)
+    return LanguageModel(counts, corpus, network, settings), coded
+
+
+def _code(texts: DataFrame, corpus: _Corpus, work: Folder) -> DataFrame:
+    code = partial(word_tokens.code_tokens, vocabulary=corpus.vocabulary)
+    coded = texts.mapInArrow(code, word_tokens.CODED).withColumn("row", F.monotonically_increasing_id())
+    return settle(coded, work / "coded")
 
 
 def _describe(counts: DataFrame, settings: ModelSettings) -> _Corpus:
@@ -102,6 +159,10 @@ def _describe(counts: DataFrame, settings: ModelSettings) -> _Corpus:
     return _Corpus(tokens, id_counts, Vocabulary(words, ids, np.log10(smoothed)))
 
 
+def _shape(corpus: _Corpus, settings: ModelSettings) -> Shape:
+    return Shape(settings.units, _class_bounds(corpus.id_counts, settings.classes))
+
+
 def _class_bounds(id_counts: np.ndarray, classes: int) -> tuple[int, ...]:
     """The two special ids are classes of their own. Word classes have equal sums of square-rooted counts."""
     first_word = UNMODELLED + 1
@@ -111,7 +172,7 @@ def _class_bounds(id_counts: np.ndarray, classes: int) -> tuple[int, ...]:
 
 
 def _train(coded: DataFrame, corpus: _Corpus, settings: ModelSettings) -> Network:
-    shape = Shape(settings.units, _class_bounds(corpus.id_counts, settings.classes))
+    shape = _shape(corpus, settings)
     network = Network.untrained(shape, corpus.id_counts, settings.seed)
     coded = coded.withColumn("lot", F.xxhash64(F.lit(settings.seed), *KEY))
     coded = coded.withColumn("round", F.pmod("lot", settings.rounds))
@@ -133,8 +194,9 @@ def _shard_trainer(shape: Shape, weights: np.ndarray, window: int, rate: float,
     return train_shard
 
 
-def _score(coded: DataFrame, counts: DataFrame, corpus: _Corpus, network: Network, smoothing: float) -> DataFrame:
-    shape, weights = network.shape, network.weights
+def _score(coded: DataFrame, model: LanguageModel) -> DataFrame:
+    counts, corpus, smoothing = model.counts, model.corpus, model.settings.smoothing
+    shape, weights = model.network.shape, model.network.weights
 
     @F.arrow_udf("double")
     def network_score(ids: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import jobs
 from tarmac.llm.kernels import gru
-from tarmac.llm.language_model import ModelSettings, score_documents
+from tarmac.llm.language_model import LanguageModel, ModelSettings, score_documents
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_sql, document_table, documents, prose, write_corpus
 from tests.support import assert_same_rows, column, rows_of
@@ -109,3 +109,19 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_training_rows(spark):
     assert found == [(1, 1, 7, None), (2, 3, 7, 2), (3, 3, 7, 1), (3, 3, 7, 1)]
     for row in rows_of(score_documents(docs, F.lit(True))):
         assert (row["n_known"], row["base_score"]) == (0, 0) and -math.inf < row["score"] < 0
+
+
+def test_a_saved_model_scores_other_texts_as_if_they_had_been_held_out(spark, folder):
+    texts = [*(prose(seed, 200, 60) for seed in range(12)), *ODD_TEXTS, prose(12, 300, 90)]
+    docs, unseen = corpus.with_clashing_columns(documents(spark, texts)), F.col("doc_id") >= 12
+    settings = ModelSettings(words=20, max_frequent=60, rounds=1)
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(folder)
+    LanguageModel.train(docs.where(~unseen), folder, settings)
+
+    reloaded = LanguageModel.load(folder)
+    expected = score_documents(docs, unseen, settings).where("held_out").drop("held_out")
+    assert_same_rows(reloaded.score(docs.where(unseen)), expected, tolerance=1e-5)
+    assert reloaded.score(docs.limit(0)).isEmpty()
+    with pytest.raises(FileExistsError):
+        LanguageModel.train(docs, folder, settings)
