@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.documents import KEY, id_of_key, pack, unpack
 from tarmac.llm.spans import SPAN_LIST, enclosing_span, gaps_between, number_runs
-from tarmac.llm.word_windows import BROADCAST_BYTES, find_windows, split_before_words, windows_of
+from tarmac.llm.word_windows import (
+    BROADCAST_BYTES,
+    count_copies,
+    find_windows,
+    row_per_copy,
+    split_before_words,
+    windows_of,
+)
 
 
 @dataclass(frozen=True)
@@ -27,13 +34,13 @@ class OverlapRule:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Per document: ``n_words``, the hit ``spans`` of words, ``n_hit``, sorted ``item_ids`` and ``contaminated``.
+    """Per row of ``docs``: ``n_words``, the hit word ``spans``, ``n_hit``, sorted ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items without words match nothing. An item with a null id
     hits words but is not listed, and a repeated id is listed once. A document without words is clean, and
-    one whose row is repeated is reported once.
+    one whose row is repeated is reported each time.
     """
-    return _overlaps(docs, benchmark, rule).select(id_of_key(), "*").drop(*KEY)
+    return row_per_copy(_overlaps(docs, benchmark, rule)).select(id_of_key(), "*").drop(*KEY)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -60,12 +67,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     hits = find_windows(docs, windows, rule.broadcast_bytes)
 
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
-    runs = number_runs(hits, KEY).groupBy(*KEY, "n_words", "run").agg(enclosing_span().alias("span"), item_ids)
+    runs = number_runs(hits, KEY).groupBy(*KEY, "n_words", "run")
+    runs = runs.agg(enclosing_span().alias("span"), item_ids, count_copies())
     span = F.col("span")
     overlaps = runs.groupBy(*KEY, "n_words").agg(
         F.sort_array(F.collect_list(F.when(span["start"].isNotNull(), span))).cast(SPAN_LIST).alias("spans"),
         F.coalesce(F.sum(span["end"] - span["start"]), F.lit(0)).alias("n_hit"),
         item_ids,
+        F.sum("copies").alias("copies"),
     )
     n_hit = F.col("n_hit")
     return overlaps.withColumn("contaminated", (n_hit > 0) & (rule.one_in * n_hit >= F.col("n_words")))

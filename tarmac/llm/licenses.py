@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.documents import KEY, id_of_key
 from tarmac.llm.license_templates import LICENSE_NAMES, NOTICES, SHORT_STATEMENTS
-from tarmac.llm.word_windows import find_windows, windows_of
+from tarmac.llm.word_windows import count_copies, find_windows, row_per_copy, windows_of
 
 # Diagonals merge if they lie within a quarter of the template's length, so repeats of a name stay apart.
 _WORDS_PER_SHIFT = 4
@@ -31,25 +31,28 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def scan_licenses(
     docs: DataFrame, templates: DataFrame | None = None, gram_words: int = 3, min_score: float = 0.8
 ) -> DataFrame:
-    """Per document: ``n_words``, its ``matches`` in text order, their sorted ``labels`` and their best ``score``.
+    """Per row of ``docs``: ``n_words``, its ``matches`` in text order, their sorted ``labels`` and best ``score``.
 
     ``templates`` has ``template_id``, ``label`` and ``text``; those without words match nothing. A match
     has the words from ``start`` up to ``end``, ``template_id``, ``label`` and ``score``: the words that agree
     with the template in order, as a share of the longer of span and template.
 
-    A document without a match, such as a null or empty one, has score 0. A repeated row is reported once.
+    A document without a match, such as a null or empty one, has score 0. A repeated row is reported each time.
     """
     if templates is None:
         templates = standard_templates(docs.sparkSession)
     votes = find_windows(docs, windows_of(templates.select("template_id", "label", "text"), gram_words))
     diagonals = votes.groupBy(*_DOCUMENT, *_TEMPLATE, (F.col("start") - F.col("offset")).alias("diagonal")).agg(
-        F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end", "offset"))).alias("votes")
+        F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end", "offset"))).alias("votes"),
+        count_copies(),
     )
     spans = _verify(_merge_neighbours(diagonals))
 
     match = F.when(F.col("score") >= min_score, F.struct("start", "end", "template_id", "label", "score"))
-    scanned = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return scanned.select(
+    scanned = spans.groupBy(*_DOCUMENT).agg(
+        F.sort_array(F.collect_list(match)).alias("matches"), F.sum("copies").alias("copies")
+    )
+    return row_per_copy(scanned).select(
         id_of_key(),
         "n_words",
         "matches",
@@ -66,7 +69,7 @@ def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
     banded = diagonals.repartition(*KEY).withColumn("band", opens.cast("int"))
     banded = banded.withColumn("band", F.sum("band").over(in_order))
     return banded.groupBy(*_DOCUMENT, *_TEMPLATE, "band").agg(
-        F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes")
+        F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), F.sum("copies").alias("copies")
     )
 
 

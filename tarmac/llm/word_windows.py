@@ -15,6 +15,9 @@ from tarmac.operators.relational import union_all
 
 BROADCAST_BYTES = 128 << 20
 
+# A window length with one position and no match, which gives each row its blank one.
+_BLANK = 0
+
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
@@ -46,8 +49,8 @@ def find_windows(docs: DataFrame, windows: DataFrame, broadcast_bytes: int = BRO
     """Every place where a document has the words of a ``window``.
 
     Returns the document's key and ``n_words``, the words from ``start`` up to ``end``, and the other
-    columns of ``windows``. Each document also has a row in which these are null, so that a report on all
-    documents needs no second scan.
+    columns of ``windows``. Each row of ``docs`` also has one blank row, in which these are null, so that a
+    report on all of them needs no second scan (see ``count_copies``).
 
     The windows are measured first. If they exceed ``broadcast_bytes`` they are broadcast in several parts,
     one after the other and each with a scan of its own. No text is shuffled either way.
@@ -57,9 +60,21 @@ def find_windows(docs: DataFrame, windows: DataFrame, broadcast_bytes: int = BRO
     lengths, total_bytes = windows.agg(F.collect_set(F.size("window")), F.sum(row_bytes)).first()
     parts = math.ceil((total_bytes or 1) / broadcast_bytes)
     if parts == 1:
-        return _probe(docs, windows, lengths)
+        return _probe(docs, windows, [_BLANK, *lengths])
     part = F.pmod(F.xxhash64(*windows.columns), parts)
-    return union_all(*[settle(_probe(docs, windows.where(part == number), lengths)) for number in range(parts)])
+    first = settle(_probe(docs, windows.where(part == 0), [_BLANK, *lengths]))
+    further = [settle(_probe(docs, windows.where(part == number), lengths)) for number in range(1, parts)]
+    return union_all(first, *further)
+
+
+def count_copies() -> Column:
+    """An aggregate over ``find_windows``: the ``copies`` of a document, that is the input rows with its key."""
+    return F.count_if(F.col("start").isNull()).alias("copies")
+
+
+def row_per_copy(reports: DataFrame) -> DataFrame:
+    """Repeat each document's report for all its ``copies``."""
+    return reports.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def _word_hashes(name: str) -> Column:
@@ -70,14 +85,13 @@ def _probe(docs: DataFrame, windows: DataFrame, lengths: Sequence[int]) -> DataF
     """Slide over the word hashes once per window length, and compare the words themselves where a hash is known.
 
     Generators, join and filter compile into one loop, so the word arrays are not copied per position.
-    The extra length 0 has one position and no match, and gives each document its blank row.
     """
     start, length = F.col("start"), F.col("length")
     split = docs.select(*key_columns(), words(text_or_empty()).alias("words"))
-    last_start = F.when(length == 0, 0).otherwise(F.col("n_words") - length)
+    last_start = F.when(length == _BLANK, 0).otherwise(F.col("n_words") - length)
     places = (
         split.withColumns({"hashes": _word_hashes("words"), "n_words": F.size("words")})
-        .withColumn("length", F.explode(F.lit([0, *sorted(lengths)])))
+        .withColumn("length", F.explode(F.lit(sorted(lengths))))
         .where(length <= F.col("n_words"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     )
@@ -85,7 +99,7 @@ def _probe(docs: DataFrame, windows: DataFrame, lengths: Sequence[int]) -> DataF
     same_hash = F.xxhash64(F.slice("hashes", start + 1, length)) == F.col("window_hash")
     same_words = F.slice("words", start + 1, F.size("window")) == F.col("window")
     found = F.col("window_hash").isNotNull()
-    hits = places.join(F.broadcast(known), same_hash & same_words, "left").where(found | (length == 0))
+    hits = places.join(F.broadcast(known), same_hash & same_words, "left").where(found | (length == _BLANK))
     return hits.select(
         *KEY,
         F.col("n_words").cast("long"),

@@ -38,8 +38,10 @@ def test_overlaps_match_sql(spark, sample_dir, tmp_path):
 
 
 def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same_overlaps(spark, benchmark):
-    docs = documents(spark, TEXTS)
-    assert_same_rows(find_overlaps(docs, benchmark, OverlapRule(broadcast_bytes=3_000)), find_overlaps(docs, benchmark))
+    docs = documents(spark, [*TEXTS, LONG_ITEM, LONG_ITEM], [*range(len(TEXTS)), 99, 99])
+    in_parts = rows_of(find_overlaps(docs, benchmark, OverlapRule(broadcast_bytes=3_000)))
+    assert len(in_parts) == len(TEXTS) + 2
+    assert_same_rows(in_parts, find_overlaps(docs, benchmark))
 
 
 def test_documents_go_from_exactly_one_word_in_twenty(spark, benchmark):
@@ -65,4 +67,4 @@ def test_repeated_rows_null_ids_clashing_columns_and_an_empty_benchmark(spark, b
     assert_same_rows(drop_contaminated(docs, benchmark), rows_of(docs)[:3])
     assert_same_rows(drop_contaminated(docs, benchmark.limit(0)), docs)
     assert sorted(column(cut_overlaps(docs, benchmark), "text")) == ["", "", "", "also clean", "clean", "clean"]
-    assert sorted(column(find_overlaps(docs, benchmark), "n_hit")) == [0, 0, 30, 30]
+    assert sorted(column(find_overlaps(docs, benchmark), "n_hit")) == [0, 0, 0, 30, 30, 30]

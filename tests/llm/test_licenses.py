@@ -58,4 +58,4 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["MIT license", "MIT license", "CC BY-NC 4.0", "All rights reserved."], [1, 1, 1, None])
     rows = rows_of(scan_licenses(with_clashing_columns(docs)))
     found = sorted((row["labels"], len(row["matches"]), row["doc_id"]) for row in rows)
-    assert found == [(["all-rights-reserved"], 1, None), (["cc-by-nc"], 1, 1), (["mit"], 1, 1)]
+    assert found == [(["all-rights-reserved"], 1, None), (["cc-by-nc"], 1, 1), (["mit"], 1, 1), (["mit"], 1, 1)]
