@@ -27,7 +27,10 @@ UNMODELLED = END + 1
 # Weights are added up as whole multiples of this, so that their sum does not depend on its order.
 WEIGHT_UNIT = 2.0**-48
 
-_BATCH_BYTES = 1 << 25
+# The more text is counted together, the fewer counts leave a task. Splitting copies it, so that goes in small batches.
+_COUNT_BYTES = 1 << 25
+_CODE_BYTES = 1 << 23
+_SPLIT_BYTES = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -45,13 +48,15 @@ def split_tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-        yield pa.record_batch(split_tokens(batch["text"]).flatten().value_counts().flatten(), names=["word", "count"])
+    for group in bounded_batches(batches, "text", _COUNT_BYTES):
+        words = (split_tokens(batch["text"]).flatten() for batch in bounded_batches([group], "text", _SPLIT_BYTES))
+        yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), names=["word", "count"])
+        _release_memory()
 
 
 def code_tokens(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Per document: its 16-bit ``ids``, sums over its frequent words, and the ``rare_words`` still to be looked up."""
-    for batch in bounded_batches(batches, "text", _BATCH_BYTES // 4):
+    for batch in bounded_batches(batches, "text", _CODE_BYTES):
         tokens = split_tokens(batch["text"])
         words, bounds = tokens.flatten(), tokens.offsets.to_numpy().astype(np.int64)
         place = pc.index_in(words, vocabulary.words).fill_null(-1).to_numpy()
@@ -67,6 +72,12 @@ def code_tokens(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> It
             "rare_words": pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), words.take(rare)),
         }
         yield pa.record_batch({name: batch[name] for name in ("doc_key", "text_key", "held_out")} | coded)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Arrow holds on to freed memory, and Spark keeps an idle worker alive while later stages start others."""
+    pa.default_memory_pool().release_unused()
 
 
 def train_shard(shard: pa.Table, shape: Shape, weights: np.ndarray, window: int, rate: float, total: int) -> pa.Table:
