@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import connected_components
 from tarmac.llm.documents import KEY, id_of_key, keyed_texts, one_per_key, pack, settle, unpack
 from tarmac.llm.kernels import shingles
+from tarmac.llm.key_filter import screen
 from tarmac.operators.joins import attach
 from tarmac.storage import Folder, working_folder
 
@@ -73,8 +74,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is that with the smallest id. Ties go by a hash of the text, and then by the other columns.
     """
-    heads = _classes(docs, similarity).where(F.struct(*KEY) == F.col("head"))
-    return unpack(one_per_key(pack(docs).join(heads, KEY, "left_semi")))
+    classes = _classes(docs, similarity)
+    # A row with words but no links is the only one of its class, and can stay where it is.
+    suspects, alone = screen(pack(docs), classes.where("n_links > 0 OR n_grams = 0"))
+    heads = classes.where(F.struct(*KEY) == F.col("head"))
+    return unpack(alone.union(one_per_key(suspects.join(heads, KEY, "left_semi"))))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -86,7 +90,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = settle(texts.mapInArrow(sketch, shingles.SKETCHES), work / "sketches")
         nodes = settle(_collapse_copies(sketches), work / "nodes")
         seats = _seat_candidates(nodes, similarity.block_seats, work)
-        links = settle(_verify(texts, nodes, seats, similarity), work / "links")
+        wanted = settle(_wanted_texts(nodes, seats), work / "wanted")
+        links = settle(_verify(texts, wanted, similarity), work / "links")
 
         roots = connected_components(links.where("root < node").select("node", "root"), work)
         linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -150,14 +155,19 @@ def _blocks(nodes: DataFrame, parts: Column, work: Folder) -> DataFrame:
     return sized.select("node", "low", "size", "buckets", block.alias("block"))
 
 
-def _verify(texts: DataFrame, nodes: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring one text per node to each of its tiles, and compare the full n-gram sets there."""
+def _wanted_texts(nodes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per seated node: the key of its first document, its ``copies`` and all its ``seats``."""
+    seats = seats.groupBy("node").agg(F.collect_list(F.struct("block", "lane", "is_host")).alias("seats"))
+    return nodes.join(seats, "node").select("first.*", "node", "copies", "seats")
+
+
+def _verify(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring each wanted text to its tiles, and compare the full n-gram sets there."""
     gram_words, threshold = similarity.gram_words, similarity.threshold
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         return shingles.verify_tile(tile, gram_words, threshold)
 
-    seats = seats.groupBy("node").agg(F.collect_list(F.struct("block", "lane", "is_host")).alias("seats"))
-    wanted = nodes.join(seats, "node").select("first.*", "node", "copies", "seats")
-    tiles = texts.join(wanted, KEY).dropDuplicates(KEY).select("node", "copies", "text", F.inline("seats"))
+    seated = screen(texts, wanted).suspects.join(wanted, KEY).dropDuplicates(KEY)
+    tiles = seated.select("node", "copies", "text", F.inline("seats"))
     return tiles.groupBy("block", "lane").applyInArrow(verify_tile, shingles.LINKS)

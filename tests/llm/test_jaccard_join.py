@@ -71,6 +71,11 @@ def test_components_of_long_paths_and_stars(spark, folder):
     assert_same_rows(connected_components(edges, folder), expected)
 
 
+def test_texts_without_words_stay_but_their_repeated_rows_go(spark):
+    docs = documents(spark, [None, " ", " ", prose(0, 20), None, " "], ids=[1, 2, 3, 4, 1, 2])
+    assert_same_rows(drop_near_duplicates(docs), rows_of(docs)[:4])
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     texts = [first, second, third, None, first, edited(first, 0, 1), edited(first, 1, 1)]
