@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.documents import KEY, id_of_key, pack, unpack
+from tarmac.llm.documents import KEY, id_of_key, pack, settle, unpack
+from tarmac.llm.key_filter import screen
 from tarmac.llm.spans import SPAN_LIST, enclosing_span, gaps_between, number_runs
 from tarmac.llm.word_windows import (
     BROADCAST_BYTES,
@@ -45,20 +46,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged. Repeated rows stay or go together."""
-    contaminated = _overlaps(docs, benchmark, rule).where("contaminated")
-    return unpack(pack(docs).join(contaminated, KEY, "left_anti"))
+    contaminated = settle(_overlaps(docs, benchmark, rule).where("contaminated").select(*KEY))
+    suspects, clean = screen(pack(docs), contaminated)
+    return unpack(clean.union(suspects.join(contaminated, KEY, "left_anti")))
 
 
 def cut_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """All rows of ``docs``, with each hit word and the separators after it cut out of ``text``. Null stays null."""
-    spans = _overlaps(docs, benchmark, rule).where("n_hit > 0").select(*KEY, "spans")
+    spans = settle(_overlaps(docs, benchmark, rule).where("n_hit > 0").select(*KEY, "spans"))
+    suspects, clean = screen(pack(docs), spans)
     # With a space in front, the first piece is whatever precedes the first word.
     pieces = split_before_words(F.concat(F.lit(" "), "document.text"))
-    rows = pack(docs).join(spans, KEY, "left").withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
+    rows = suspects.join(spans, KEY, "left").withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
     gaps = gaps_between(F.col("spans"), F.size("pieces") - 1)
     kept = F.flatten(F.transform(gaps, lambda gap: F.slice("pieces", gap["first"] + 1, gap["length"])))
     cut = F.concat(F.substr(F.col("pieces")[0], F.lit(2)), F.array_join(kept, ""))
-    return unpack(rows, text=F.coalesce(cut, "document.text"))
+    return unpack(clean).union(unpack(rows, text=F.coalesce(cut, "document.text")))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
