@@ -117,7 +117,9 @@ def apply_mix(docs: DataFrame, plan: MixPlan, with_shard: bool = True) -> DataFr
     taken = F.col("taken").cast("int")
     beginning = F.array_join(F.slice(F.split("document.text", F.lit(r"(?<=\S)(?=\s)"), taken + 1), 1, taken), "")
     text = F.when(taken < F.col("size"), beginning).otherwise(F.col("document.text"))
-    shuffled = drawn.repartition("shard").sortWithinPartitions("shard", "rank")
+    # Shards are of equal size, so dealing them out in turn loads the tasks evenly, which hashing them would not.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = drawn.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", "rank")
     return unpack(shuffled, text=text, shard=F.col("shard")) if with_shard else unpack(shuffled, text=text)
 
 

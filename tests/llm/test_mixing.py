@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.llm import jobs
 from tarmac.llm.kernels.splitting_tree import deal_blocks, shard_quotas
@@ -76,6 +77,14 @@ def test_shards_mix_the_sources_and_do_not_depend_on_partitioning(spark):
         assert 0.3 < np.mean([row["source"] == "small" for row in mix if row["shard"] == shard]) < 0.7
 
 
+def test_every_task_gets_the_same_number_of_whole_shards(spark):
+    docs = documents(spark, [prose(seed, 10) for seed in range(160)])
+    mix = apply_mix(docs, plan_mix(docs, {"web": 1}, MixSettings(volume=1, block_words=10, shard_blocks=10)))
+    placed = {tuple(row) for row in mix.select(F.spark_partition_id(), "shard").collect()}
+    assert sorted(shard for _, shard in placed) == list(range(16))
+    assert len(set(Counter(task for task, _ in placed).values())) == 1
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b", "c", "d", None], ids=[1, 1, 1, None, 2]))
     plan = plan_mix(docs, repeating_weights(1), MixSettings(volume=2, exact=False))
