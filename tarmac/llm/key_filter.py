@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.documents import KEY
 
-# Spark's bitmaps are pages of 2^15 bits. With 2^12 of them, the broadcast never exceeds 16 MB.
+# Spark's bitmaps are pages of 2^15 bits. With 2^10 of them, no more than 4 MB of bits are broadcast.
 _PAGE_BITS = 1 << 15
-PAGES = 1 << 12
+PAGES = 1 << 10
 
 
 class Screened(NamedTuple):
