@@ -81,3 +81,9 @@ def test_a_very_common_value_leaves_the_other_bins_to_the_rare_ones():
     cuts = boosting._cuts(np.append(np.zeros(10_000), np.arange(1.0, 1_001)))
     assert len(cuts) == boosting.BINS - 1 and cuts[0] == 0.5
     assert np.diff([*cuts, 1_000]).max() < 50
+
+
+def test_depths_fitted_together_equal_those_fitted_alone(rows):
+    training_set, depths = TrainingSet.of(rows, INPUTS, BINNED), [2, 8]
+    for depth, trees in zip(depths, training_set.fit_depths(["binary"], BINNED, depths), strict=True):
+        assert rows_of(trees) == rows_of(training_set.fit(["binary"], replace(BINNED, max_depth=depth)))
