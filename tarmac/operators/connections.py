@@ -1,15 +1,15 @@
 """Counting an airline's connections and the missed ones, without forming any pair of flights.
 
-The pairs at a hub grow with the square of its traffic. Instead, scheduled time is cut into aligned ranges of
-1, 2, 4, ... minutes. A departure lies in one range of each length, and the layovers open to an arrival are
-covered exactly by a few ranges. Within a range, a running sum over actual time counts the departures that
-leave too early for each arrival.
+The pairs at a hub grow with the square of its traffic. Instead, Spark groups and sorts the arrivals and departures
+by airport, airline and day, and tasks count each arrival's onward flights by binary search.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import clock
+from tarmac.functions import clock, layovers
 from tarmac.functions.numeric import ratio
 from tarmac.operators import cleaning
 from tarmac.operators.relational import dedupe_keep_last, stack
@@ -40,58 +40,35 @@ def missed_connections(legs: DataFrame, shortest: int = SHORTEST_LAYOVER, longes
     A connection's second leg is scheduled ``shortest`` to ``longest`` minutes after the first lands, and does
     not fly straight back. It is missed if the delays leave less than ``shortest`` minutes.
     """
-    events = _in_ranges(_events(legs), shortest, longest)
-    is_arrival, in_range = F.col("is_arrival"), Window.partitionBy("airport_code", "airline_code", "other_end", "range")
-    actual = F.col("minute") - F.col("range.start") + F.when(is_arrival, shortest).otherwise(0) + F.col("delay")
-    # A passenger who is ready at the very minute of departure makes it, so arrivals come first among equals.
-    so_far = in_range.orderBy(actual, F.desc("is_arrival")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    departures = F.sum(F.when(is_arrival, 0).otherwise(F.col("legs")))
-    arrivals = events.withColumns({"gone": departures.over(so_far), "offered": departures.over(in_range)})
-
-    signed_legs = F.when(F.isnull("other_end"), F.col("legs")).otherwise(-F.col("legs"))
-    totals = arrivals.where(is_arrival).groupBy("airport_code", "airline_code", "year")
-    totals = totals.agg(
-        F.sum(signed_legs * F.col("offered")).alias("connections"), F.sum(signed_legs * F.col("gone")).alias("missed")
+    group = ["airport_code", "airline_code", "day"]
+    events = _events(legs, shortest, longest).repartition(*group).sortWithinPartitions("day", *group[:2])
+    counts = events.mapInArrow(
+        partial(layovers.count_connections, group=group, width=longest - shortest),
+        "airport_code string, airline_code string, year int, connections bigint, missed bigint",
     )
+    totals = counts.groupBy("airport_code", "airline_code", "year")
+    totals = totals.agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
     return totals.where(F.col("connections") > 0).withColumn("miss_rate", ratio("missed", "connections"))
 
 
-def _events(legs: DataFrame) -> DataFrame:
-    """Arrivals and departures, counted as ``legs`` per minute and delay.
+def _events(legs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Departures, and arrivals at the end of their shortest layover, with their ``minute`` since ``day`` began.
 
-    Each is counted with a null ``other_end``, where all of an airport's flights meet, and again under the
-    airport at its other end. There a flight meets just its returns, which are subtracted.
+    A departure early in a day is repeated for the day before, whose late arrivals can still reach it.
     """
     ends = [(True, "dest", "origin", "arrival", "arr_delay"), (False, "origin", "dest", "departure", "dep_delay")]
     variants = [
         {
             "airport_code": F.col(airport),
-            "other_end": F.when(F.lit(by_route), F.col(other_end)),
+            "other_end": F.col(other_end),
             "is_arrival": is_arrival,
-            "minute": F.col(minute),
+            "minute": F.col(minute) + (shortest if is_arrival else 0),
             "delay": F.col(delay),
         }
         for is_arrival, airport, other_end, minute, delay in ends
-        for by_route in (False, True)
     ]
-    events = stack(legs, ["airline_code", "year"], variants)
-    return events.groupBy(*events.columns).agg(F.count("*").alias("legs"))
-
-
-def _in_ranges(events: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Repeat a departure for each ``range`` that holds it, and an arrival for each that covers its layovers."""
-    minute, is_arrival = F.col("minute"), F.col("is_arrival")
-
-    def numbered(number: Column, length: int) -> Column:
-        return F.struct((number * length).alias("start"), F.lit(length).alias("length"))
-
-    holding, covering = [], []
-    for level in range((longest - shortest + 1).bit_length()):
-        length = 1 << level
-        first, stop = F.shiftright(minute + shortest + length - 1, level), F.shiftright(minute + longest + 1, level)
-        holding.append(numbered(F.shiftright(minute, level), length))
-        # Of the whole ranges from first up to stop, only an odd one at either end is no half of a longer one.
-        covering.append(F.when((first < stop) & (first % 2 != 0), numbered(first, length)))
-        covering.append(F.when((first < stop) & (stop % 2 != 0), numbered(stop - 1, length)))
-    ranges = F.when(is_arrival, F.array(*covering)).otherwise(F.array(*holding))
-    return events.withColumn("range", F.explode(ranges)).where(F.isnotnull("range"))
+    minute = F.col("minute")
+    earliest = minute - F.when(F.col("is_arrival"), 0).otherwise(max(longest - shortest, 0))
+    days = F.sequence(F.floor(earliest / clock.MINUTES_PER_DAY), F.floor(minute / clock.MINUTES_PER_DAY))
+    events = stack(legs, ["airline_code", "year"], variants).withColumn("day", F.explode(days))
+    return events.withColumn("minute", minute - F.col("day") * clock.MINUTES_PER_DAY)
