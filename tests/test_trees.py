@@ -4,9 +4,10 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tarmac.ml import explain, scoring
+from tarmac.ml import explain, scoring, tree_math
 from tarmac.plans.scoring import jobs
 from tarmac.schemas import MissingColumnsError
 from tarmac.session import session_settings
@@ -87,3 +88,23 @@ def test_sampled_importance_is_close_to_that_over_all_flights(spark, sample_dir)
     half = rows_of(jobs.sampled_shap_importance(spark, sample_dir, size=7000))
     assert set(column(half, "sample_size")) == {7000}
     assert column(half, "shap_value", order_by="feature_code") == pytest.approx(exact, rel=0.05, abs=0.0005)
+
+
+@pytest.mark.parametrize("table_bits", [0, 4, 8])
+def test_leaves_are_solved_once_for_all_batches_while_their_tables_fit(rows, models, monkeypatch, table_bits):
+    solved, solve, flights = [], tree_math._shapley_weights, rows_of(rows)[:8]
+    monkeypatch.setattr(tree_math, "_shapley_weights", lambda *arguments: solved.append(1) or solve(*arguments))
+    monkeypatch.setattr(tree_math, "_TABLE_BITS", table_bits)
+    batch = [np.array(column(flights, name), float) for name in INPUTS]
+    expected = np.array([[shapley(row, name) for row in flights] for name in INPUTS])
+
+    def leaves_solved(batches: int) -> int:
+        solved.clear()
+        for result in tree_math.attributions(models["binary"].trees, [batch] * batches):
+            assert result == pytest.approx(expected)
+        return len(solved)
+
+    once = leaves_solved(1)
+    assert 0 < once == leaves_solved(3)
+    monkeypatch.setattr(tree_math, "_KEPT_TABLE_BYTES", 0)
+    assert leaves_solved(3) == 3 * once
