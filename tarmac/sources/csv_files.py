@@ -32,6 +32,9 @@ _NULL_STAND_IN = "\uffff"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# A file whose fields may span lines is read by a single task. This many flights take about 50 MB.
+ROWS_PER_FILE = 250_000
+
 
 def csv_scan(
     spark: SparkSession, path: str, columns: Columns, multi_line: bool = False, quarantine: Folder | None = None
@@ -62,15 +65,16 @@ def csv_scan(
 def csv_sink(df: DataFrame, folder: Folder, order: Sequence[str] = (), file_name: str | None = None) -> None:
     """Replace the folder's export. Null is an empty field, and empty text is ``""``.
 
-    With ``order``, the part files hold the rows in that order by file name. A report of bounded size can
-    instead be one file called ``file_name``, to which a dashboard may bind.
+    A part file has at most ``ROWS_PER_FILE`` rows. With ``order``, the files hold the rows in that order by name.
+    A report of bounded size can instead be one file called ``file_name``, to which a dashboard may bind.
     """
     folder.check_replaceable(*filter(None, [file_name]))
     if file_name:
         rows = df.repartition(1).sortWithinPartitions(*order or df.columns)
     else:
         rows = df.orderBy(*order) if order else df
-    rows.write.mode("overwrite").options(**_EXPORT_DIALECT, maxRecordsPerFile=0).csv(folder.path)
+    per_file = 0 if file_name else ROWS_PER_FILE
+    rows.write.mode("overwrite").options(**_EXPORT_DIALECT, maxRecordsPerFile=per_file).csv(folder.path)
     if file_name:
         (part,) = (name for name in folder.names() if name.startswith("part-"))
         (folder / part).publish_as(folder / file_name)

@@ -81,3 +81,14 @@ def test_sampled_predictions_are_published_and_equal_those_of_the_same_flights(s
         "double(bracket_predicted) AS predicted_minutes",
     )
     assert_same_rows(open_warehouse(folder).table("flight_predictions"), in_warehouse)
+
+
+def test_a_large_export_is_cut_into_files_that_keep_its_order(spark, folder):
+    rows = spark.range(300_000, numPartitions=1)
+    csv_sink(rows, folder / "parts", ["id"])
+    lengths = [len(path.read_text().splitlines()) - 1 for path in sorted(Path(folder.path).glob("parts/*.csv"))]
+    assert lengths == [250_000, 50_000]
+    assert column(read_csv(folder / "parts")[1], "id") == list(map(str, range(300_000)))
+
+    csv_sink(rows, folder / "whole", file_name="report.csv")
+    assert read_export(folder / "whole/report.csv").count() == 300_000
