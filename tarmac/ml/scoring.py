@@ -51,11 +51,11 @@ class Ensemble:
 
     def margins(self, rows: DataFrame) -> Column:
         """An array with the margin of each class."""
-        trees, classes = self.trees, self.classes
+        forest, classes = tree_math.Forest(self.trees), self.classes
 
         @F.arrow_udf("array<double>")
         def tree_margins(*columns: pa.Array) -> pa.Array:
-            return tree_math.to_arrow_lists(tree_math.margins(trees, classes, tree_math.from_arrow(columns)))
+            return tree_math.to_arrow_lists(tree_math.margins(forest, classes, tree_math.from_arrow(columns)))
 
         return tree_margins(*self.input_columns(rows))
 
@@ -153,7 +153,7 @@ def loss_by_round(
     rows: DataFrame, models: Mapping[str, Ensemble], names: Sequence[str] = ("binary", "bracket")
 ) -> DataFrame:
     """Mean log loss of the classifiers after each boosting round. Tasks emit sums, not one row per flight."""
-    staged = {name: (models[name].trees, models[name].classes, models[name].link) for name in names}
+    staged = {name: (tree_math.Forest(models[name].trees), models[name].classes, models[name].link) for name in names}
     schema = "model_name string, round_no bigint, flights bigint, loss double"
 
     def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +170,8 @@ def loss_by_round(
 
     sums = rows.select(*models[names[0]].input_columns(rows), *LABELS).mapInArrow(partial_losses, schema)
     # Every boosting round gets its row, even without flights.
-    for name, (trees, *_) in staged.items():
-        rounds = F.explode(F.lit(sorted({tree.round_no for tree in trees})).cast("array<bigint>"))
+    for name, (forest, *_) in staged.items():
+        rounds = F.explode(F.lit(sorted(set(forest.round_nos))).cast("array<bigint>"))
         sums = sums.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(name), rounds, F.lit(0), F.lit(0.0)))
     return sums.groupBy("model_name", F.col("round_no").cast("int").alias("round_no")).agg(
         F.sum("flights").alias("flights"), ratio(F.sum("loss"), F.sum("flights")).alias("log_loss")

@@ -6,6 +6,7 @@ A batch is a list with one float array per model input, NaN where the value is m
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,10 @@ SMALLEST_PROBABILITY = 1e-15
 # scaling their sigmoids to a sum of 1 if each class was fitted against the rest.
 SOFTMAX, ONE_AGAINST_REST = "softmax", "one_against_rest"
 
+# Trees up to this depth are filled up to complete ones, and this many of them are followed at a time.
+_FULL_DEPTH = 8
+_TREES_AT_ONCE = 6
+
 # A table of attributions covers the leaves that this many yes-or-no answers tell apart.
 _TABLE_BITS = 8
 # A task keeps this many bytes of such tables from one batch to the next, and solves any others anew.
@@ -45,6 +50,51 @@ class Tree(NamedTuple):
     nodes: tuple[Node, ...]
 
 
+class Forest:
+    """Trees laid out for scoring. All trees share their distinct questions, and a flight's answer takes one bit."""
+
+    def __init__(self, trees: Sequence[Tree]):
+        self.round_nos, self.class_nos = [tree.round_no for tree in trees], [tree.class_no for tree in trees]
+        self._questions, self._runs = {}, []
+        for is_shallow, alike in groupby((tree.nodes for tree in trees), lambda of: 0 < _depth(of) <= _FULL_DEPTH):
+            while run := list(islice(alike, _TREES_AT_ONCE)):
+                if is_shallow:
+                    depth = max(map(_depth, run))
+                    asked, values = zip(*[self._completed(nodes, 0, depth) for nodes in run])
+                    self._runs.append((np.array(asked).T, np.array(values, float)))
+                else:
+                    self._runs.append((None, run))
+
+    def leaf_values(self, batch: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Per tree, the value of the leaf that each flight reaches."""
+        answers = np.array([to_bitmap(_goes_yes(question, batch)) for question in self._questions])
+        for asked, run in self._runs:
+            if asked is None:
+                yield from (leaf_values(nodes, batch) for nodes in run)
+                continue
+            branch, leaves = answers.take(asked, axis=0), np.zeros((len(run), len(batch[0])), np.uint8)
+            while len(branch):
+                # The answer at the top picks, bit by bit, the answers of one half of the branch.
+                top, if_no, if_yes = branch[0], branch[1 : len(branch) // 2 + 1], branch[len(branch) // 2 + 1 :]
+                leaves += leaves
+                leaves += from_bitmap(top, leaves.shape[1])
+                if_yes ^= if_no
+                if_yes &= top
+                if_no ^= if_yes
+                branch = if_no
+            yield from (values.take(reached) for values, reached in zip(run, leaves))
+
+    def _completed(self, nodes: Sequence[Node], position: int, depth: int) -> tuple[list[int], list[float]]:
+        """A branch's questions, top first and then those under 'no', and its values. A leaf fills all beneath it."""
+        node = nodes[position]
+        if node.feature is None:
+            return [0] * (2**depth - 1), [node.leaf_value or 0.0] * 2**depth
+        question = Node(node.feature, node.threshold, 1, 0, int(node.missing_node == node.yes_node), None, 0.0)
+        number = self._questions.setdefault(question, len(self._questions))
+        no, yes = (self._completed(nodes, child, depth - 1) for child in (node.no_node, node.yes_node))
+        return [number, *no[0], *yes[0]], no[1] + yes[1]
+
+
 def from_arrow(columns: Sequence[pa.Array]) -> list[np.ndarray]:
     return [column.to_numpy(zero_copy_only=False) for column in columns]
 
@@ -55,6 +105,21 @@ def to_arrow_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
 
 
+def to_bitmap(flags: np.ndarray) -> np.ndarray:
+    """One bit per flag, in words of 64."""
+    packed = np.packbits(flags)
+    return np.concatenate([packed, np.zeros(-len(packed) % 8, np.uint8)]).view(np.uint64)
+
+
+def from_bitmap(words: np.ndarray, size: int) -> np.ndarray:
+    return np.unpackbits(words.view(np.uint8), axis=-1, count=size)
+
+
+def softplus(values: np.ndarray) -> np.ndarray:
+    """log(1 + exp(values)) without overflow, and several times as fast as ``logaddexp``."""
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
+
+
 def leaf_labels(nodes: Sequence[Node], labels: np.ndarray, batch: Sequence[np.ndarray], position: int = 0):
     """The label of the leaf that each flight reaches, given one small signed integer per node."""
     node = nodes[position]
@@ -69,29 +134,30 @@ def leaf_values(nodes: Sequence[Node], batch: Sequence[np.ndarray]) -> np.ndarra
     return np.array([node.leaf_value or 0.0 for node in nodes]).take(leaf_labels(nodes, positions, batch))
 
 
-def margins(trees: Sequence[Tree], classes: int, batch: list[np.ndarray]) -> np.ndarray:
+def margins(forest: Forest, classes: int, batch: list[np.ndarray]) -> np.ndarray:
     """The summed leaf values, with one row per class."""
     total = np.zeros((classes, len(batch[0])))
-    for tree in trees:
-        total[tree.class_no] += leaf_values(tree.nodes, batch)
+    for class_no, values in zip(forest.class_nos, forest.leaf_values(batch)):
+        total[class_no] += values
     return total
 
 
 def staged_losses(
-    trees: Sequence[Tree], classes: int, link: str, batch: list[np.ndarray], labels: np.ndarray
+    forest: Forest, classes: int, link: str, batch: list[np.ndarray], labels: np.ndarray
 ) -> dict[int, float]:
-    """The batch's summed log loss after each boosting round. ``trees`` must be in round order."""
+    """The batch's summed log loss after each boosting round. The trees must be in round order."""
     # Two classes are a softmax in which the margin of class 0 stays zero.
     total = np.zeros((max(classes, 2), len(labels)))
     first_row = 1 if classes == 1 else 0
-    losses = {}
-    for tree, following in zip(trees, [*trees[1:], None]):
-        total[first_row + tree.class_no] += leaf_values(tree.nodes, batch)
-        if following is None or following.round_no != tree.round_no:
-            strength = -np.logaddexp(0, -total) if link == ONE_AGAINST_REST and classes > 1 else total
+    true_cells = np.arange(total.size).reshape(total.shape)[labels, np.arange(len(labels))]
+    losses, rounds = {}, zip(forest.round_nos, [*forest.round_nos[1:], None])
+    for (round_no, following), class_no, values in zip(rounds, forest.class_nos, forest.leaf_values(batch)):
+        total[first_row + class_no] += values
+        if following != round_no:
+            strength = -softplus(-total) if link == ONE_AGAINST_REST and classes > 1 else total
             odds = np.exp(strength - strength.max(axis=0))
-            probability = odds[labels, np.arange(len(labels))] / odds.sum(axis=0)
-            losses[tree.round_no] = -np.log(np.maximum(probability, SMALLEST_PROBABILITY)).sum()
+            probability = odds.take(true_cells) / odds.sum(axis=0)
+            losses[round_no] = -np.log(np.maximum(probability, SMALLEST_PROBABILITY)).sum()
     return losses
 
 
@@ -133,6 +199,11 @@ def _goes_yes(node: Node, batch: list[np.ndarray]) -> np.ndarray:
     return ~(values >= node.threshold) if node.missing_node == node.yes_node else values < node.threshold
 
 
+def _depth(nodes: Sequence[Node], position: int = 0) -> int:
+    node = nodes[position]
+    return 0 if node.feature is None else 1 + max(_depth(nodes, node.yes_node), _depth(nodes, node.no_node))
+
+
 def _splits(nodes: Sequence[Node], position: int) -> list[int]:
     node = nodes[position]
     return [] if node.feature is None else [position, *_splits(nodes, node.yes_node), *_splits(nodes, node.no_node)]

@@ -108,3 +108,37 @@ def test_leaves_are_solved_once_for_all_batches_while_their_tables_fit(rows, mod
     assert 0 < once == leaves_solved(3)
     monkeypatch.setattr(tree_math, "_KEPT_TABLE_BYTES", 0)
     assert leaves_solved(3) == 3 * once
+
+
+def random_tree(rng: random.Random, depth: int) -> tuple[tree_math.Node, ...]:
+    """A tree of exactly this depth, some of whose other branches end earlier."""
+    nodes = []
+
+    def grow(levels: int, deepest: bool) -> int:
+        position = len(nodes)
+        nodes.append(tree_math.Node(*[None] * 5, rng.random(), 1.0))
+        if levels and (deepest or rng.random() < 0.8):
+            yes, no = grow(levels - 1, deepest), grow(levels - 1, False)
+            question = rng.randrange(8), rng.choice([0.5, 2.0, math.inf])
+            nodes[position] = tree_math.Node(*question, yes, no, rng.choice([yes, no]), None, 1.0)
+        return position
+
+    grow(depth, True)
+    return tuple(nodes)
+
+
+@pytest.mark.parametrize("flights", [0, 1, 64, 999])
+def test_a_forest_finds_the_leaves_of_trees_of_any_depth(flights):
+    rng, values = random.Random(5), [math.nan, -math.inf, 0.5, 1.0, 2.0, math.inf]
+    trees = [tree_math.Tree(1, 0, random_tree(rng, depth)) for depth in [0, 10, *range(11), 8, 1]]
+    batch = list(np.random.default_rng(5).choice(values, (8, flights)))
+    for tree, found in zip(trees, tree_math.Forest(trees).leaf_values(batch), strict=True):
+        assert np.array_equal(found, tree_math.leaf_values(tree.nodes, batch))
+
+
+def test_a_question_that_many_trees_ask_is_answered_once(monkeypatch):
+    asked, goes_yes, rng = [], tree_math._goes_yes, random.Random(6)
+    monkeypatch.setattr(tree_math, "_goes_yes", lambda *given: asked.append(1) or goes_yes(*given))
+    forest = tree_math.Forest([tree_math.Tree(round_no, 0, random_tree(rng, 6)) for round_no in range(100)])
+    tree_math.margins(forest, 1, list(np.ones((8, 10))))
+    assert len(asked) <= 8 * 3 * 2
