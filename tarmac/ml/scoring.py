@@ -49,15 +49,20 @@ class Ensemble:
         require_columns(rows, self.inputs, "the data to score")
         return [F.expr(f"CAST(`{name}` AS double)") for name in self.inputs]
 
+    def input_array(self, rows: DataFrame) -> Column:
+        """All inputs in one column, which Spark hands to Python much faster than as many separate ones."""
+        return F.array(*self.input_columns(rows))
+
     def margins(self, rows: DataFrame) -> Column:
         """An array with the margin of each class."""
-        forest, classes = tree_math.Forest(self.trees), self.classes
+        forest, classes, width = tree_math.Forest(self.trees), self.classes, len(self.inputs)
 
         @F.arrow_udf("array<double>")
-        def tree_margins(*columns: pa.Array) -> pa.Array:
-            return tree_math.to_arrow_lists(tree_math.margins(forest, classes, tree_math.from_arrow(columns)))
+        def tree_margins(inputs: pa.Array) -> pa.Array:
+            batch = tree_math.from_arrow_lists(inputs, width)
+            return tree_math.to_arrow_lists(tree_math.margins(forest, classes, batch))
 
-        return tree_margins(*self.input_columns(rows))
+        return tree_margins(self.input_array(rows))
 
 
 class MissingModelError(LookupError):
@@ -154,11 +159,12 @@ def loss_by_round(
 ) -> DataFrame:
     """Mean log loss of the classifiers after each boosting round. Tasks emit sums, not one row per flight."""
     staged = {name: (tree_math.Forest(models[name].trees), models[name].classes, models[name].link) for name in names}
-    schema = "model_name string, round_no bigint, flights bigint, loss double"
+    schema, width = "model_name string, round_no bigint, flights bigint, loss double", len(models[names[0]].inputs)
 
     def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *inputs, is_delayed, bracket = tree_math.from_arrow(batch.columns)
+            inputs = tree_math.from_arrow_lists(batch["inputs"], width)
+            is_delayed, bracket = tree_math.from_arrow(batch.columns[1:])
             sums = [
                 {"model_name": name, "round_no": round_no, "flights": batch.num_rows, "loss": loss}
                 for name, labels in (("binary", is_delayed), ("bracket", bracket))
@@ -168,7 +174,7 @@ def loss_by_round(
             if sums:
                 yield pa.RecordBatch.from_pylist(sums)
 
-    sums = rows.select(*models[names[0]].input_columns(rows), *LABELS).mapInArrow(partial_losses, schema)
+    sums = rows.select(models[names[0]].input_array(rows).alias("inputs"), *LABELS).mapInArrow(partial_losses, schema)
     # Every boosting round gets its row, even without flights.
     for name, (forest, *_) in staged.items():
         rounds = F.explode(F.lit(sorted(set(forest.round_nos))).cast("array<bigint>"))

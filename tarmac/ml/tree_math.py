@@ -1,6 +1,6 @@
 """The numeric kernels that tasks run on one Arrow batch of flights.
 
-A batch is a list with one float array per model input, NaN where the value is missing.
+A batch holds one float array per model input, NaN where the value is missing.
 """
 
 import sys
@@ -99,6 +99,11 @@ def from_arrow(columns: Sequence[pa.Array]) -> list[np.ndarray]:
     return [column.to_numpy(zero_copy_only=False) for column in columns]
 
 
+def from_arrow_lists(lists: pa.Array, width: int) -> np.ndarray:
+    """A matrix with one column per flight, from one list of ``width`` values per flight."""
+    return np.ascontiguousarray(lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width).T)
+
+
 def to_arrow_lists(matrix: np.ndarray) -> pa.Array:
     """One list per flight, from a matrix with one column per flight."""
     offsets = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)

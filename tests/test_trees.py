@@ -12,7 +12,7 @@ from tarmac.plans.scoring import jobs
 from tarmac.schemas import MissingColumnsError
 from tarmac.session import session_settings
 from tests.awkward_data import model_trees
-from tests.support import by_sql, column, input_table, rows_of
+from tests.support import by_sql, column, input_table, physical_plan, rows_of
 
 INPUTS = ("a", "b", "c", "distance", "dep_hour", "unused")
 TREES = model_trees(random.Random(3), INPUTS[:-1])
@@ -142,3 +142,8 @@ def test_a_question_that_many_trees_ask_is_answered_once(monkeypatch):
     forest = tree_math.Forest([tree_math.Tree(round_no, 0, random_tree(rng, 6)) for round_no in range(100)])
     tree_math.margins(forest, 1, list(np.ones((8, 10))))
     assert len(asked) <= 8 * 3 * 2
+
+
+def test_the_inputs_of_both_models_cross_into_python_as_one_column(rows, models):
+    plan = physical_plan(scoring.batch_score(rows, models))
+    assert plan.count("EvalPython") == 1 and plan.count("tree_margins(array(") == plan.count("tree_margins(") > 0
