@@ -6,8 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tarmac.ml import boosting, scoring
+from tarmac.ml import boosting, histograms, scoring
 from tarmac.ml.training import BoostingSettings, TrainingSet
+from tarmac.ml.tree_math import Node
 from tarmac.session import session_settings
 from tests.support import column, rows_of
 
@@ -87,3 +88,30 @@ def test_depths_fitted_together_equal_those_fitted_alone(rows):
     training_set, depths = TrainingSet.of(rows, INPUTS, BINNED), [2, 8]
     for depth, trees in zip(depths, training_set.fit_depths(["binary"], BINNED, depths), strict=True):
         assert rows_of(trees) == rows_of(training_set.fit(["binary"], replace(BINNED, max_depth=depth)))
+
+
+def partition_of(bins: np.ndarray, minutes: np.ndarray) -> list:
+    zeros = {"delay_bracket": "uint8", "draw": "uint32", "set_aside": "bool"}
+    packed = {name: np.zeros(len(minutes), kind).tobytes() for name, kind in zeros.items()}
+    packed |= {"bins": bins.astype(np.uint8).tobytes(), "delay_minutes": minutes.astype(np.float32).tobytes()}
+    return list(histograms.unpack([packed], [histograms.Target(1)]))
+
+
+@pytest.mark.parametrize("sources, groups", [(2, 1), (8, 4)], ids=["dependent", "independent"])
+def test_inputs_that_vary_together_are_tallied_as_one_with_exact_sums(sources, groups):
+    rng = np.random.default_rng(2)
+    bins = (np.tile(rng.integers(32, size=(sources, 100_001)), (8 // sources, 1)) + np.arange(8)[:, None]) % 32
+    minutes = rng.integers(100, size=bins.shape[1])
+    partition = partition_of(bins, minutes)
+    assert len(partition[0]) == groups
+
+    leaves = [Node(*[None] * 5, value, 1.0) for value in (1.0, 2.0)]
+    for threshold in range(1, 32):
+        nodes, right = [Node(3, threshold, 1, 2, None, None, 1.0), *leaves], bins[3] >= threshold
+        level = histograms.Level(histograms.Target(2), nodes, [2, 1])
+        sums, _ = dict(histograms.level_sums(partition, {0: level}, False, 1, 1.0, False))[0]
+        for found, rows in zip(sums[0], (right, ~right), strict=True):
+            assert np.array_equal(found.real, [np.bincount(line[rows], None, 32) for line in bins])
+            assert np.array_equal(found.imag, [np.bincount(line[rows], 2 * minutes[rows], 32) for line in bins])
+        _, *blocks = histograms.add_trees(partition, {0: nodes})
+        assert np.array_equal(np.concatenate([block["margins"][0] for block in blocks]), 1 + right)
