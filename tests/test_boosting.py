@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tarmac.ml import boosting, histograms, scoring
-from tarmac.ml.training import BoostingSettings, TrainingSet
+from tarmac.ml.training import BoostingSettings, TrainingSet, train, train_variants
 from tarmac.ml.tree_math import Node
+from tarmac.operators.features import Lookups
 from tarmac.session import session_settings
 from tests.support import column, rows_of
 
@@ -115,3 +116,15 @@ def test_inputs_that_vary_together_are_tallied_as_one_with_exact_sums(sources, g
             assert np.array_equal(found.imag, [np.bincount(line[rows], 2 * minutes[rows], 32) for line in bins])
         _, *blocks = histograms.add_trees(partition, {0: nodes})
         assert np.array_equal(np.concatenate([block["margins"][0] for block in blocks]), 1 + right)
+
+
+def test_variants_with_other_inputs_share_their_passes_and_equal_those_trained_alone(rows, folder, monkeypatch):
+    passes, level_sums = [], boosting._level_sums
+    monkeypatch.setattr(boosting, "_level_sums", lambda *given: passes.append(1) or level_sums(*given))
+    monkeypatch.setattr(Lookups, "load", lambda place: Lookups(place, "none", None, [], {}))
+    settings = replace(BINNED, convergence_share=0, column_sampling=0.5)
+    variants = {folder / "all": INPUTS, folder / "some": ["z", "y"]}
+    together = train_variants(rows, ["binary"], variants, settings)
+    assert len(passes) <= settings.rounds * settings.max_depth + 1
+    for model, inputs in zip(together, variants.values(), strict=True):
+        assert model.ensembles == train(rows, ["binary"], folder / "alone", settings, inputs).ensembles
