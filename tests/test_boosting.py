@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarmac.ml import boosting, histograms, scoring
@@ -128,3 +129,11 @@ def test_variants_with_other_inputs_share_their_passes_and_equal_those_trained_a
     assert len(passes) <= settings.rounds * settings.max_depth + 1
     for model, inputs in zip(together, variants.values(), strict=True):
         assert model.ensembles == train(rows, ["binary"], folder / "alone", settings, inputs).ensembles
+
+
+def test_inputs_are_binned_from_one_list_per_flight_with_missing_values_lowest():
+    inputs = [[9.0, 9.0], [None, 1.0], [np.nan, 1.5], [np.inf, -np.inf], [0.0, 2.5]]
+    others = dict.fromkeys(["delay_bracket", "delay_minutes", "draw", "set_aside"], [0] * len(inputs))
+    batch = pa.RecordBatch.from_pydict({"inputs": inputs, **others}).slice(1)
+    (packed,) = histograms.pack([batch], [np.array([-1.0, 1.0]), np.array([1.0, 2.0])])
+    assert list(packed["bins"][0].as_py()) == [0, 0, 2, 1, 0, 1, 0, 2]
