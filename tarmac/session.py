@@ -1,12 +1,13 @@
 """Creating a Spark session, and using one from several threads."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,6 +61,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def with_own_settings(df: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """``df`` in a copy of its session with further SQL settings, which jobs in other threads therefore never see."""
+    spark, view = df.sparkSession, f"tarmac_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        yield own.table(f"`{spark.conf.get('spark.sql.globalTempDatabase')}`.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = _MOST_THREADS
 ) -> list[Result]:

@@ -9,7 +9,7 @@ from tarmac.functions.numeric import or_zero, percent
 from tarmac.operators.cleaning import fill_unknown_hour
 from tarmac.operators.relational import union_all
 from tarmac.schemas import DELAY_CAUSES, ddl, require_columns
-from tarmac.session import run_together
+from tarmac.session import run_together, with_own_settings
 from tarmac.storage import Folder, empty_table
 
 # The warehouse's tables with their column types and text limits.
@@ -73,6 +73,9 @@ TABLES = {
 
 _PARTITIONED_BY = {"flights": ["year"]}
 
+# A task keeps a file open per year, instead of sorting all its rows in memory. Beyond this many, it sorts the rest.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+
 _SLOTS = 2
 _LOAD_MARK = "_load_"
 
@@ -189,7 +192,8 @@ class Warehouse:
         """Write the rows to the slot that is not in use, and return the number of this load."""
         load_no = self._last_load(table) + 1
         marked = typed_rows(table, rows).withColumn("fits", fits(table))
-        self._slot(table, load_no).write(marked, partition_by=["fits", *_PARTITIONED_BY.get(table, [])])
+        with with_own_settings(marked, _UNSORTED_WRITE) as unsorted:
+            self._slot(table, load_no).write(unsorted, partition_by=["fits", *_PARTITIONED_BY.get(table, [])])
         return load_no
 
     def _publish(self, table: str, load_no: int) -> None:

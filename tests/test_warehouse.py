@@ -9,6 +9,7 @@ from tarmac.plans.workflow.jobs import database_exchange
 from tarmac.session import session_settings
 from tarmac.sources.database import CONNECTIONS_SETTING, URL_SETTING, Database
 from tarmac.sources.warehouse import TABLES, InvalidLoadError, Warehouse
+from tarmac.storage import Folder
 from tests.support import assert_same_rows, by_sql, column, physical_plan, rows_of
 
 
@@ -46,6 +47,33 @@ def test_a_write_that_fails_midway_leaves_the_old_rows_until_the_tables_are_recr
     assert [warehouse.table(table).count() for table in TABLES] == [0] * 4
 
 
+def test_a_load_sorts_no_rows_and_leaves_the_session_as_it_is(spark, tiny_dir, folder, monkeypatch):
+    warehouse, write, seen = open_warehouse(folder), Folder.write, []
+    warehouse.create_tables()
+
+    def sorts_to_write(session) -> bool:
+        name = f"{warehouse.database}.flights"
+        return "Sort [" in session.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first()[0]
+
+    def watch(slot, rows, partition_by):
+        own = rows.sparkSession
+        seen.append((sorts_to_write(own), sorts_to_write(spark), own.conf.get("spark.sql.session.timeZone")))
+        write(slot, rows, partition_by)
+
+    monkeypatch.setattr(Folder, "write", watch)
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        warehouse.replace("flights", Inputs(spark, tiny_dir).clean_flights)
+    assert seen == [(False, True, "Asia/Tokyo")]
+    assert not spark.catalog.listTables("global_temp", "tarmac_*")
+
+
+def test_a_task_with_more_years_than_open_files_loses_no_flight(spark, tiny_dir, folder):
+    flights = Inputs(spark, tiny_dir).clean_flights.withColumn("year", F.expr("int(1950 + row_id % 60)")).coalesce(1)
+    warehouse = open_warehouse(folder)
+    warehouse.replace("flights", flights)
+    assert_same_rows(warehouse.table("flights").select("row_id", "year"), rows_of(flights.select("row_id", "year")))
+
+
 def test_database_tables_come_back_unchanged_over_several_connections(spark, tiny_dir, folder):
     database, expected = Database.from_session(spark), by_sql(tiny_dir, "loaded_flights")
     for _ in range(2):
