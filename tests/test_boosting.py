@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from tarmac.ml import boosting, histograms, scoring
 from tarmac.ml.training import BoostingSettings, TrainingSet, train, train_variants
@@ -137,3 +138,13 @@ def test_inputs_are_binned_from_one_list_per_flight_with_missing_values_lowest()
     batch = pa.RecordBatch.from_pydict({"inputs": inputs, **others}).slice(1)
     (packed,) = histograms.pack([batch], [np.array([-1.0, 1.0]), np.array([1.0, 2.0])])
     assert list(packed["bins"][0].as_py()) == [0, 0, 2, 1, 0, 1, 0, 2]
+
+
+def test_a_pass_of_few_tasks_needs_no_shuffle_and_gives_the_same_trees(rows, monkeypatch):
+    shuffles, reduce_by_key = [], RDD.reduceByKey
+    monkeypatch.setattr(RDD, "reduceByKey", lambda *given: shuffles.append(1) or reduce_by_key(*given))
+    monkeypatch.setattr(type(rows.sparkSession.sparkContext), "defaultParallelism", 3)
+    direct = rows_of(fit(rows, ["binary"], BINNED))
+    assert not shuffles
+    monkeypatch.setattr(boosting, "_TASKS_WITHOUT_SHUFFLE", 2)
+    assert rows_of(fit(rows, ["binary"], BINNED)) == direct and shuffles
