@@ -148,3 +148,10 @@ def test_a_pass_of_few_tasks_needs_no_shuffle_and_gives_the_same_trees(rows, mon
     assert not shuffles
     monkeypatch.setattr(boosting, "_TASKS_WITHOUT_SHUFFLE", 2)
     assert rows_of(fit(rows, ["binary"], BINNED)) == direct and shuffles
+
+
+def test_unweighted_rows_are_not_counted_a_second_time():
+    partition = partition_of(np.array([[0, 1, 1]]), np.array([5, 6, 7]))
+    level = histograms.Level(histograms.Target(1), [Node(*[None] * 5, 0.0, 1.0)], [0])
+    sums, _ = dict(histograms.level_sums(partition, {0: level}, True, 1, 1.0, counted=True))[0]
+    assert sums[..., :2].tolist() == [[[[1 + 5j, 2 + 13j]]]]
